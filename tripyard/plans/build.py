@@ -166,3 +166,68 @@ def hourly_mart(spark: SparkSession, landing: str) -> DataFrame:
 def trip_tables_end_to_end(spark: SparkSession, landing: str) -> DataFrame:
     """Run the whole build and return the yellow monthly average amounts."""
     return build_all(spark, TableStore.fresh(spark), landing)
+
+
+# Checks after a build ---------------------------------------------------------------------
+
+CHECK_NAMES = (
+    "raw_rows", "kept_plus_rejected", "unified_rows", "cab_type_values",
+    "mart_matches_report", "period_respected",
+)
+
+
+def _input_rows(spark: SparkSession, landing: str, feed: Feed) -> int:
+    from tripyard.sources.files import scan_drifted as scan
+
+    files = list_parquet_files(spark, landing, feed_glob(feed.name))
+    return sum(df.count() for df in scan(spark, files))
+
+
+def invariant_checks(
+    spark: SparkSession, store: TableStore, landing: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Pass or fail per check that the written tables agree with each other and the input."""
+    from pyspark.sql import functions as F
+
+    from tripyard.functions.rules import first_failed_rule, in_period
+
+    feeds = (YELLOW, GREEN)
+    raw_ok = kept_ok = True
+    trusted_total = 0
+    for feed in feeds:
+        raw = store.read(store.raw(feed.name))
+        counts = raw.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(first_failed_rule(feed, period).isNotNull()).alias("rejected"),
+        ).first()
+        trusted = store.read(store.trusted(feed.name)).count()
+        trusted_total += trusted
+        raw_ok &= counts["rows"] == _input_rows(spark, landing, feed)
+        kept_ok &= trusted + counts["rejected"] == counts["rows"]
+    unified = read_unified(store)
+    facts = unified.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.coalesce(F.col("cab_type").isin("yellow", "green"), F.lit(False))).alias("bad_type"),
+        F.count_if(~F.coalesce(in_period("pickup_datetime", period), F.lit(False))).alias("outside"),
+    ).first()
+    mart_may = read_mart(store).where("month = 5").select("hour", "average_count")
+    report_may = reports.hourly_average_passengers(unified, 2023, 5)
+    mart_ok = mart_may.exceptAll(report_may).isEmpty() and report_may.exceptAll(mart_may).isEmpty()
+    results = {
+        "raw_rows": raw_ok,
+        "kept_plus_rejected": kept_ok,
+        "unified_rows": facts["rows"] == trusted_total,
+        "cab_type_values": facts["bad_type"] == 0,
+        "mart_matches_report": mart_ok,
+        "period_respected": facts["outside"] == 0,
+    }
+    return spark.createDataFrame(
+        [(name, bool(results[name])) for name in CHECK_NAMES], "check_name string, passed boolean"
+    )
+
+
+def build_invariant_checks(spark: SparkSession, landing: str) -> DataFrame:
+    """Run the whole build, then check its tables against each other and the input."""
+    store = TableStore.fresh(spark)
+    build_all(spark, store, landing)
+    return invariant_checks(spark, store, landing)

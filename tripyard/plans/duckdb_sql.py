@@ -196,3 +196,106 @@ ranked AS (
 )
 SELECT feed, month, zone_rank, PULocationID, trips FROM ranked WHERE zone_rank <= 5
 """
+
+FILE_ROW_RECONCILIATION = f"""
+WITH {_RAW_TRIPS.strip()}
+SELECT r.feed, r.source_file, count(*) AS input_rows,
+       count(*) FILTER (WHERE coalesce(r.vendor_known AND r.passenger_count > 0
+              AND r.pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00'
+              AND r.pickup_datetime < TIMESTAMP '2023-06-01 00:00:00'
+              AND r.dropoff_datetime > r.pickup_datetime, false)) AS kept_rows,
+       count(*) - count(*) FILTER (WHERE coalesce(r.vendor_known AND r.passenger_count > 0
+              AND r.pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00'
+              AND r.pickup_datetime < TIMESTAMP '2023-06-01 00:00:00'
+              AND r.dropoff_datetime > r.pickup_datetime, false)) AS rejected_rows
+FROM raw_trips r GROUP BY r.feed, r.source_file
+"""
+
+REJECTED_TRIPS = f"""
+WITH {_RAW_TRIPS.strip()},
+ruled AS (
+  SELECT *, CASE
+      WHEN VendorID IS NULL THEN 'F1'
+      WHEN NOT coalesce(vendor_known, false) THEN 'F2'
+      WHEN NOT coalesce(passenger_count > 0, false) THEN 'F3'
+      WHEN NOT coalesce(pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00'
+                        AND pickup_datetime < TIMESTAMP '2023-06-01 00:00:00', false) THEN 'F4'
+      WHEN NOT coalesce(dropoff_datetime > pickup_datetime, false) THEN 'F5'
+    END AS rule
+  FROM raw_trips
+)
+SELECT feed, source_file, VendorID, passenger_count, total_amount, pickup_datetime,
+       dropoff_datetime, rule
+FROM ruled WHERE rule IS NOT NULL
+"""
+
+LATE_TRIP_ROWS = f"""
+WITH {_RAW_TRIPS.strip()},
+tagged AS (
+  SELECT feed, source_file, nullif(regexp_extract(source_file, '([0-9]{{4}}-[0-9]{{2}})', 1), '') AS file_month,
+         strftime(pickup_datetime, '%Y-%m') AS pickup_month
+  FROM raw_trips
+)
+SELECT feed, source_file, file_month, pickup_month, count(*) AS row_count
+FROM tagged WHERE pickup_month IS DISTINCT FROM file_month
+GROUP BY ALL
+"""
+
+VENDOR_CODE_COUNTS = f"""
+WITH {_RAW_TRIPS.strip()}
+SELECT feed, VendorID, count(*) AS row_count, coalesce(bool_or(vendor_known), false) AS valid
+FROM raw_trips GROUP BY feed, VendorID
+"""
+
+PICKUP_MONTH_COVERAGE = f"""
+WITH {_RAW_TRIPS.strip()},
+m AS (SELECT feed, strftime(pickup_datetime, '%Y-%m') AS pickup_month FROM raw_trips)
+SELECT feed, pickup_month, count(*) AS row_count,
+       coalesce(pickup_month BETWEEN '2023-01' AND '2023-05', false) AS in_period
+FROM m GROUP BY feed, pickup_month
+"""
+
+AMOUNT_QUANTILES_EXACT = f"""
+WITH {_RAW_TRIPS.strip()}
+SELECT cab_type, month,
+       quantile_disc(total_amount, 0.5) AS p50,
+       quantile_disc(total_amount, 0.9) AS p90,
+       quantile_disc(total_amount, 0.99) AS p99
+FROM unified GROUP BY cab_type, month
+"""
+
+APPROX_DISTINCT_ROUTES_EXACT = f"""
+WITH {_RAW_TRIPS.strip()}
+SELECT feed, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       count(DISTINCT (PULocationID, DOLocationID)) AS distinct_routes
+FROM kept WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+GROUP BY ALL
+"""
+
+# Every raw column of both feeds, numerics as double, for whole-row comparisons.
+_NUMERIC_YELLOW = (
+    "CAST(VendorID AS DOUBLE) AS VendorID, CAST(passenger_count AS DOUBLE) AS passenger_count, "
+    "CAST(RatecodeID AS DOUBLE) AS RatecodeID, CAST(PULocationID AS DOUBLE) AS PULocationID, "
+    "CAST(DOLocationID AS DOUBLE) AS DOLocationID, CAST(payment_type AS DOUBLE) AS payment_type"
+)
+
+DUPLICATE_TRIP_ROWS = f"""
+WITH full_yellow AS (
+  SELECT * REPLACE ({_NUMERIC_YELLOW}) FROM yellow_trips
+  UNION ALL BY NAME
+  SELECT * REPLACE ({_NUMERIC_YELLOW}) FROM yellow_trips_legacy
+),
+full_green AS (
+  SELECT * REPLACE (CAST(VendorID AS DOUBLE) AS VendorID, CAST(PULocationID AS DOUBLE) AS PULocationID,
+                    CAST(DOLocationID AS DOUBLE) AS DOLocationID)
+  FROM green_trips
+),
+copies AS (
+  SELECT 'yellow' AS feed, source_file, c FROM (SELECT *, count(*) AS c FROM full_yellow GROUP BY ALL)
+  UNION ALL
+  SELECT 'green' AS feed, source_file, c FROM (SELECT *, count(*) AS c FROM full_green GROUP BY ALL)
+)
+SELECT feed, source_file, CAST(sum(c) AS BIGINT) AS row_count, count(*) AS distinct_rows,
+       CAST(sum(c) AS BIGINT) - count(*) AS extra_copies
+FROM copies GROUP BY feed, source_file
+"""
