@@ -299,3 +299,146 @@ SELECT feed, source_file, CAST(sum(c) AS BIGINT) AS row_count, count(*) AS disti
        CAST(sum(c) AS BIGINT) - count(*) AS extra_copies
 FROM copies GROUP BY feed, source_file
 """
+
+# Landing logs -----------------------------------------------------------------------------
+
+# Per file of the copy log: attempt count and last attempt.
+_FILE_STATUS = """
+att AS (SELECT DISTINCT ON (attempt_id) * FROM transfer_attempts ORDER BY attempt_id),
+ranked AS (
+  SELECT *, split_part(url, '?', 1) AS file_url,
+         row_number() OVER (PARTITION BY run_id, split_part(url, '?', 1)
+                            ORDER BY started_at DESC, attempt_id DESC) AS rn,
+         count(*) OVER (PARTITION BY run_id, split_part(url, '?', 1)) AS attempts
+  FROM att
+),
+status AS (
+  SELECT run_id, file_url, attempts, attempt_id AS last_attempt_id, http_status, bytes_written,
+         CASE WHEN finished_at IS NULL THEN 'unfinished'
+              WHEN http_status = 200 AND bytes_written > 0 THEN 'landed'
+              ELSE 'failed' END AS state,
+         split_part(regexp_extract(file_url, '[^/]*$'), '_', 1) AS feed
+  FROM ranked WHERE rn = 1
+)"""
+
+# Requested files of the valid landing requests.
+_REQUESTED = """
+req AS (
+  SELECT run_id, base_url, feeds, start_month, end_month,
+         coalesce(regexp_full_match(start_month, '[0-9]{4}-(0[1-9]|1[0-2]|[1-9])'), false)
+         AND coalesce(regexp_full_match(end_month, '[0-9]{4}-(0[1-9]|1[0-2]|[1-9])'), false) AS valid
+  FROM landing_requests
+),
+req_feeds AS (
+  SELECT run_id, base_url, start_month, end_month,
+         unnest(list_distinct(list_filter(list_transform(feeds, lambda x: lower(trim(x))),
+                                          lambda x: x IN ('fhvhv', 'yellow', 'green', 'fhv')))) AS feed
+  FROM req WHERE valid
+),
+req_months AS (
+  SELECT run_id, base_url, feed,
+         unnest(generate_series(
+           make_date(CAST(split_part(start_month, '-', 1) AS INTEGER), CAST(split_part(start_month, '-', 2) AS INTEGER), 1),
+           make_date(CAST(split_part(end_month, '-', 1) AS INTEGER), CAST(split_part(end_month, '-', 2) AS INTEGER), 1),
+           INTERVAL 1 MONTH)) AS m
+  FROM req_feeds
+),
+requested AS (
+  SELECT run_id, feed, strftime(m, '%Y-%m') AS period,
+         base_url || CASE WHEN ends_with(base_url, '/') THEN '' ELSE '/' END
+           || feed || '_tripdata_' || strftime(m, '%Y-%m') || '.parquet' AS url,
+         feed || '/' || feed || '_tripdata_' || strftime(m, '%Y-%m') || '.parquet' AS landing_key
+  FROM req_months
+),
+classified AS (
+  SELECT r.*, coalesce(s.state, 'never_tried') AS state
+  FROM requested r LEFT JOIN status s ON s.run_id = r.run_id AND s.file_url = r.url
+)"""
+
+LANDING_STATUS = f"""
+WITH {_FILE_STATUS.strip()}
+SELECT feed, state, count(*) AS files, CAST(coalesce(sum(bytes_written), 0) AS BIGINT) AS landed_bytes
+FROM status GROUP BY feed, state ORDER BY feed, state
+"""
+
+TRANSFER_RETRY_SUMMARY = f"""
+WITH {_FILE_STATUS.strip()}
+SELECT feed, count(*) AS files, CAST(sum(attempts) AS BIGINT) AS attempts,
+       count(*) FILTER (WHERE attempts > 1) AS retried_files, max(attempts) AS max_attempts
+FROM status GROUP BY feed ORDER BY feed
+"""
+
+MERGE_LANDING_STATUS = f"""
+WITH {_FILE_STATUS.strip()}
+SELECT run_id, file_url, attempts, last_attempt_id, http_status, bytes_written, state FROM status
+"""
+
+LANDED_FILE_NAMES = """
+WITH att AS (SELECT DISTINCT ON (attempt_id) * FROM transfer_attempts ORDER BY attempt_id),
+named AS (
+  SELECT attempt_id,
+         CASE WHEN coalesce(contains(content_disposition, 'filename='), false)
+              THEN regexp_replace(split_part(content_disposition, 'filename=', 2), '^[''"]+|[''"]+$', '', 'g')
+              WHEN regexp_extract(url, '[^/]*$') = '' THEN 'downloaded_file'
+              ELSE regexp_extract(url, '[^/]*$') END AS file_name
+  FROM att
+)
+SELECT attempt_id, file_name, split_part(file_name, '_', 1) || '/' || file_name AS landing_key FROM named
+"""
+
+LIST_LANDED_FILES = """
+SELECT regexp_extract(path, '^(.*/)', 1) AS folder, name, path, size
+FROM landed_objects WHERE NOT ends_with(path, '/') AND ends_with(name, '.parquet')
+"""
+
+ORPHAN_OBJECTS = """
+SELECT path,
+       CASE WHEN ends_with(path, '/') THEN 'folder' WHEN size = 0 THEN 'empty'
+            WHEN contains(name, '.parquet.part-') THEN 'partial' ELSE 'foreign' END AS kind,
+       size
+FROM landed_objects
+WHERE NOT (size > 0 AND regexp_matches(path,
+  '/runs/[0-9]{13}/(fhvhv/fhvhv|yellow/yellow|green/green|fhv/fhv)_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\\.parquet$'))
+"""
+
+MISSING_LANDED_FILES = f"""
+WITH {_FILE_STATUS.strip()},
+{_REQUESTED.strip()},
+copies AS (
+  SELECT regexp_extract(path, '/runs/([0-9]{{13}})/([^/]+)/([^/]+)$', 1) AS run_folder,
+         regexp_extract(path, '/runs/([0-9]{{13}})/([^/]+)/([^/]+)$', 2) AS feed,
+         regexp_extract(path, '/runs/([0-9]{{13}})/([^/]+)/([^/]+)$', 3) AS file_name,
+         max(size) AS size
+  FROM landed_objects WHERE regexp_matches(path, '/runs/([0-9]{{13}})/([^/]+)/([^/]+)$')
+  GROUP BY ALL
+)
+SELECT r.run_id, r.feed, r.period, CASE WHEN c.size IS NULL THEN 'absent' ELSE 'empty' END AS object_state
+FROM requested r LEFT JOIN copies c
+  ON c.run_folder = lpad(CAST(r.run_id AS VARCHAR), 13, '0') AND c.feed = r.feed
+ AND c.file_name = r.feed || '_tripdata_' || r.period || '.parquet'
+WHERE c.size IS NULL OR c.size = 0
+"""
+
+RESUME_LANDING = f"""
+WITH {_FILE_STATUS.strip()},
+{_REQUESTED.strip()}
+SELECT run_id, feed, period, url, state AS reason FROM classified WHERE state <> 'landed'
+"""
+
+LANDING_RUN_SUMMARY = f"""
+WITH {_FILE_STATUS.strip()},
+{_REQUESTED.strip()}
+SELECT q.run_id, q.valid, count(c.url) AS requested,
+       count(*) FILTER (WHERE c.state = 'landed') AS landed,
+       count(*) FILTER (WHERE c.state = 'failed') AS failed,
+       count(*) FILTER (WHERE c.state = 'unfinished') AS unfinished,
+       count(*) FILTER (WHERE c.state = 'never_tried') AS never_tried
+FROM req q LEFT JOIN classified c ON c.run_id = q.run_id
+GROUP BY q.run_id, q.valid
+"""
+
+REQUESTED_FILES = f"""
+WITH {_FILE_STATUS.strip()},
+{_REQUESTED.strip()}
+SELECT run_id, feed, period, url, landing_key FROM requested
+"""
