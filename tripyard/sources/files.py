@@ -125,3 +125,17 @@ def scan_layout(spark: SparkSession, group: LayoutGroup) -> DataFrame:
 def scan_drifted(spark: SparkSession, paths: list[str] | DataFrame) -> list[DataFrame]:
     """One DataFrame per layout, in order of each layout's smallest path."""
     return [scan_layout(spark, g) for g in group_by_layout(spark, paths)]
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists; a metadata call on the driver."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        filesystem, local = fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    elif "://" not in path:
+        filesystem, local = fs.LocalFileSystem(), path
+    else:
+        uri = "s3://" + path.split("://", 1)[1] if path.startswith(("s3a://", "s3n://")) else path
+        filesystem, local = fs.FileSystem.from_uri(uri)
+    return filesystem.get_file_info(local).type != fs.FileType.NotFound
