@@ -442,3 +442,34 @@ WITH {_FILE_STATUS.strip()},
 {_REQUESTED.strip()}
 SELECT run_id, feed, period, url, landing_key FROM requested
 """
+
+# Raw tables: every row of every layout, numerics as double, in raw column order.
+BUILD_RAW_YELLOW = """
+WITH stacked AS (
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+         RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount,
+         extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+         congestion_surcharge, Airport_fee AS airport_fee, source_file, CAST(NULL AS VARCHAR) AS note
+  FROM yellow_trips
+  UNION ALL BY NAME
+  SELECT * FROM yellow_trips_legacy
+)
+SELECT CAST(VendorID AS DOUBLE) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+       CAST(RatecodeID AS DOUBLE) AS RatecodeID, store_and_fwd_flag,
+       CAST(PULocationID AS DOUBLE) AS PULocationID, CAST(DOLocationID AS DOUBLE) AS DOLocationID,
+       CAST(payment_type AS DOUBLE) AS payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee,
+       source_file, note
+FROM stacked
+"""
+
+BUILD_RAW_GREEN = """
+SELECT CAST(VendorID AS DOUBLE) AS VendorID, lpep_pickup_datetime, lpep_dropoff_datetime,
+       store_and_fwd_flag, CAST(RatecodeID AS DOUBLE) AS RatecodeID,
+       CAST(PULocationID AS DOUBLE) AS PULocationID, CAST(DOLocationID AS DOUBLE) AS DOLocationID,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, fare_amount, extra, mta_tax,
+       tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
+       CAST(payment_type AS DOUBLE) AS payment_type, trip_type, congestion_surcharge, source_file
+FROM green_trips
+"""
