@@ -25,10 +25,10 @@ MART_COLUMNS = ("month", "hour", "average_count")
 
 def raw_rows(spark: SparkSession, folder: str, feed: Feed, name_glob: str = "*.parquet") -> DataFrame | None:
     """The reconciled raw rows of the feed's files in ``folder``; None if there are none."""
-    files = list_parquet_files(spark, folder, name_glob)
-    if files.isEmpty():
+    frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob))
+    if not frames:
         return None
-    return reconcile(scan_drifted(spark, files), feed.numeric_columns)
+    return reconcile(frames, feed.numeric_columns)
 
 
 def feed_raw_rows(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:

@@ -6,7 +6,7 @@ fails or, worse, silently drops or swaps values. So the files are listed,
 their footers are read on the executors, and the files are grouped by
 layout. Each layout is scanned once with Spark's own Parquet reader and the
 scans are stacked by name. The plan grows with the number of layouts, not
-the number of files, and only file paths ever reach the driver.
+the number of files, and only file names and footers reach the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +16,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 
 def list_parquet_files(spark: SparkSession, folder: str, name_glob: str = "*.parquet") -> DataFrame:
@@ -79,9 +95,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
     layout is a JSON list of ``[name, arrow type]`` pairs in file order.
     An unreadable file fails the job with an error naming it.
     """
-    paths = files.select("path")
-    n = max(1, min(paths.rdd.getNumPartitions(), 64))
-    return paths.repartition(n).mapInPandas(_footer_reader(), "path string, layout string")
+    return files.select("path").mapInPandas(_footer_reader(), "path string, layout string")
 
 
 @dataclass(frozen=True)
@@ -91,25 +105,87 @@ class LayoutGroup:
     layout: tuple[tuple[str, str], ...]
     paths: tuple[str, ...]
 
+    def spark_schema(self) -> StructType | None:
+        """The layout as a Spark schema, or None when a type needs Spark's own inference."""
+        fields = []
+        for name, arrow_type in self.layout:
+            spark_type = _spark_type(arrow_type)
+            if spark_type is None:
+                return None
+            fields.append(StructField(name, spark_type, True))
+        return StructType(fields)
+
+
+# Arrow type names, as footers print them, of the column types Spark reads the
+# same way whatever its settings. Other types leave the schema to Spark.
+_SIMPLE_TYPES = {
+    "bool": BooleanType(),
+    "int8": ByteType(),
+    "int16": ShortType(),
+    "int32": IntegerType(),
+    "int64": LongType(),
+    "float": FloatType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "large_string": StringType(),
+    "binary": BinaryType(),
+    "large_binary": BinaryType(),
+    "date32[day]": DateType(),
+    "timestamp[ms]": TimestampNTZType(),
+    "timestamp[us]": TimestampNTZType(),
+}
+
+
+def _spark_type(arrow_type: str):
+    if arrow_type in _SIMPLE_TYPES:
+        return _SIMPLE_TYPES[arrow_type]
+    if arrow_type.startswith("decimal128(") and arrow_type.endswith(")"):
+        precision, scale = (int(x) for x in arrow_type[len("decimal128("):-1].split(","))
+        return DecimalType(precision, scale) if precision <= 38 else None
+    return None
+
+
+# Footers already read, by (path, size, modification time): a file that changes
+# gets a new key. Bounded so a long-lived session cannot grow it without limit.
+_FOOTER_CACHE: dict[tuple, str] = {}
+_FOOTER_CACHE_LIMIT = 200_000
+
+
+def _listing(spark: SparkSession, paths: list[str] | DataFrame) -> list[tuple]:
+    """``(path, length, modification_time)`` per file; sizes unknown for bare paths."""
+    if isinstance(paths, DataFrame):
+        cols = paths.columns
+        if "length" in cols and "modification_time" in cols:
+            return [tuple(r) for r in paths.select("path", "length", "modification_time").collect()]
+        return [(r[0], None, None) for r in paths.select("path").collect()]
+    return [(p, None, None) for p in paths]
+
 
 def group_by_layout(spark: SparkSession, paths: list[str] | DataFrame) -> list[LayoutGroup]:
     """Group files by layout, groups ordered by their smallest path.
 
-    Only one row per distinct layout reaches the driver, holding its paths.
+    The listing (one row per file) is metadata and comes to the driver; the
+    footers of files not seen before are read on the executors in one job.
     """
-    if isinstance(paths, DataFrame):
-        files = paths
-    else:
-        files = spark.createDataFrame([(p,) for p in paths], "path string")
-    grouped = (
-        file_layouts(files)
-        .groupBy("layout")
-        .agg(F.array_sort(F.collect_list("path")).alias("paths"))
-        .collect()
-    )
+    listed = _listing(spark, paths)
+    unknown = [p for p, n, t in listed if n is None or (p, n, t) not in _FOOTER_CACHE]
+    read = {}
+    if unknown:
+        slices = max(1, min(len(unknown), spark.sparkContext.defaultParallelism))
+        files = spark.createDataFrame([(p,) for p in unknown], "path string").repartition(slices)
+        read = {r["path"]: r["layout"] for r in file_layouts(files).collect()}
+        if len(_FOOTER_CACHE) + len(read) > _FOOTER_CACHE_LIMIT:
+            _FOOTER_CACHE.clear()
+        for p, n, t in listed:
+            if n is not None and p in read:
+                _FOOTER_CACHE[(p, n, t)] = read[p]
+    by_layout: dict[str, list[str]] = {}
+    for p, n, t in listed:
+        layout = read[p] if p in read else _FOOTER_CACHE[(p, n, t)]
+        by_layout.setdefault(layout, []).append(p)
     groups = [
-        LayoutGroup(tuple(tuple(x) for x in json.loads(r["layout"])), tuple(r["paths"]))
-        for r in grouped
+        LayoutGroup(tuple(tuple(x) for x in json.loads(layout)), tuple(sorted(ps)))
+        for layout, ps in by_layout.items()
     ]
     return sorted(groups, key=lambda g: g.paths[0])
 
@@ -117,9 +193,14 @@ def group_by_layout(spark: SparkSession, paths: list[str] | DataFrame) -> list[L
 def scan_layout(spark: SparkSession, group: LayoutGroup) -> DataFrame:
     """Scan the files of one layout with Spark's Parquet reader.
 
+    The schema comes from the footers, so Spark need not infer it again.
     Corrupt files are never skipped: a file that cannot be decoded fails the job.
     """
-    return spark.read.option("ignoreCorruptFiles", "false").option("mergeSchema", "false").parquet(*group.paths)
+    reader = spark.read.option("ignoreCorruptFiles", "false").option("mergeSchema", "false")
+    schema = group.spark_schema()
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*group.paths)
 
 
 def scan_drifted(spark: SparkSession, paths: list[str] | DataFrame) -> list[DataFrame]:

@@ -11,6 +11,7 @@ and an interrupted one is rewritten, so every file's rows land exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.feeds import Feed
@@ -24,14 +25,14 @@ BATCH_COLUMN = "batch"
 def arriving_files(
     spark: SparkSession, folder: str, name_glob: str = "*.parquet", max_files_per_trigger: int = 16
 ) -> DataFrame:
-    """A stream of ``(path, length)`` for files arriving directly in ``folder``."""
+    """A stream of ``(path, length, modification_time)`` for files arriving in ``folder``."""
     return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", name_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(folder)
-        .select("path", "length")
+        .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
 
 
@@ -49,7 +50,7 @@ class RawStream:
         target = f"{self.table_path}/{BATCH_COLUMN}={batch_id}"
         if path_exists(f"{target}/_SUCCESS") or files.isEmpty():
             return
-        rows = reconcile(scan_drifted(self.spark, files.select("path")), self.feed.numeric_columns)
+        rows = reconcile(scan_drifted(self.spark, files), self.feed.numeric_columns)
         rows.write.mode("overwrite").parquet(target)
 
     def start(
