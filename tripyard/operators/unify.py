@@ -15,8 +15,11 @@ FACT_COLUMNS = (
 )
 
 
-def label_and_conform(trusted: DataFrame, feed: Feed) -> DataFrame:
-    """Label rows with the feed and give its timestamps the shared names."""
+def label_and_conform(trusted: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label rows with the feed and give its timestamps the shared names.
+
+    ``keep`` names further columns to carry along after the fact columns.
+    """
     return trusted.select(
         "VendorID",
         "passenger_count",
@@ -24,6 +27,7 @@ def label_and_conform(trusted: DataFrame, feed: Feed) -> DataFrame:
         F.col(feed.pickup_col).alias("pickup_datetime"),
         F.col(feed.dropoff_col).alias("dropoff_datetime"),
         F.lit(feed.name).alias("cab_type"),
+        *keep,
     )
 
 

@@ -6,8 +6,8 @@ arrive in any order.
 
 - ``RawIncrement`` keeps a feed's raw table partitioned by source file; a
   batch of whole files overwrites those files' partitions only.
-- ``FactRefresh`` keeps the unified fact partitioned by feed and month and
-  recomputes just the (feed, month) parts a batch touches.
+- ``FactRefresh`` keeps the unified fact partitioned by feed, month and
+  source file and rewrites just the parts of the batch's files.
 - ``LandingStatusTable`` upserts per-file landing status as copy-log rows
   arrive, keeping the attempts seen so far so that copies count once.
 
@@ -17,6 +17,8 @@ a batch's files and moves them into place when the write commits.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ from tripyard.feeds import DEFAULT_PERIOD, FEEDS, Feed, Period
 from tripyard.functions.naming import without_query
 from tripyard.operators import landing as landing_ops
 from tripyard.operators import reports
-from tripyard.operators.clean import clean
+from tripyard.functions.rules import keeps_row
 from tripyard.operators.reconcile import order_columns
-from tripyard.operators.unify import FACT_COLUMNS, unify
+from tripyard.operators.unify import FACT_COLUMNS, add_calendar, label_and_conform
 from tripyard.sources.files import path_exists
 
 FILE_PART = "file_part"
@@ -68,15 +70,17 @@ class RawIncrement:
         df = self.spark.read.option("mergeSchema", "true").parquet(self.path).drop(FILE_PART)
         return order_columns(df, (*self.feed.layout, "source_file"))
 
-    def rows_of_files(self, files: DataFrame) -> DataFrame:
-        """Rows currently stored for the given ``source_file`` values."""
-        if not self.exists():
-            return None
-        return self.read().join(files, "source_file", "left_semi")
-
 
 class FactRefresh:
-    """The unified fact, refreshed part by part as batches of files arrive."""
+    """The unified fact, refreshed part by part as batches of files arrive.
+
+    The fact is partitioned by feed, month and source file. A batch of whole
+    files rewrites only the parts of its own files, so its cost follows the
+    batch, not the table: the rows of a (feed, month) part are the union of
+    its files' parts, which is what a full rebuild gives. A redelivered file
+    replaces its parts; a part it no longer fills is overwritten empty. The
+    mart is recomputed for the touched months only.
+    """
 
     def __init__(self, spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD):
         self.spark = spark
@@ -86,52 +90,63 @@ class FactRefresh:
         self.fact_path = f"{self.root}/trusted/taxi_data_unified"
         self.mart_path = f"{self.root}/trusted/passenger_by_hour"
 
-    def _trips(self, rows_by_feed: dict[str, DataFrame]) -> DataFrame | None:
-        parts = [(FEEDS[n], clean(df, FEEDS[n], self.period)) for n, df in rows_by_feed.items() if df is not None]
-        return unify(parts) if parts else None
+    def _fact_rows(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        kept = rows.where(keeps_row(feed, self.period))
+        return add_calendar(label_and_conform(kept, feed, keep=("source_file",))).withColumnRenamed(
+            "source_file", FILE_PART
+        )
 
-    @staticmethod
-    def _groups(trips: DataFrame | None) -> list[tuple[str, int]]:
-        if trips is None:
+    def _parts_of(self, files_by_feed: dict[str, list[str]]) -> list[tuple[str, int, str, str]]:
+        """``(cab_type, month, file, folder)`` of the fact parts the files fill now."""
+        if not path_exists(self.fact_path):
             return []
-        return [(r["cab_type"], r["month"]) for r in trips.select("cab_type", "month").distinct().collect()]
+        fact = self.spark.read.parquet(self.fact_path)
+        wanted = None
+        for name, files in files_by_feed.items():
+            cond = (F.col("cab_type") == name) & F.col(FILE_PART).isin(files)
+            wanted = cond if wanted is None else wanted | cond
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
+        parts = fact.where(wanted).select("cab_type", "month", FILE_PART, folder.alias("folder")).distinct()
+        return [tuple(r) for r in parts.collect()]
 
     def apply(self, batch_by_feed: dict[str, DataFrame]) -> list[tuple[str, int]]:
         """Load one batch of whole files per feed and refresh the parts it touches.
 
-        A part is touched when the batch's rows, or the earlier rows of the
-        same files, have a kept trip in it. Returns the touched parts.
+        Returns the touched (feed, month) parts, sorted.
         """
-        files = {n: b.select("source_file").distinct() for n, b in batch_by_feed.items()}
-        before = self._groups(self._trips({n: self.raw[n].rows_of_files(f) for n, f in files.items()}))
-        after = self._groups(self._trips(batch_by_feed))
-        touched = sorted(set(before) | set(after))
+        files = {
+            n: sorted(r[0] for r in b.select("source_file").distinct().collect()) for n, b in batch_by_feed.items()
+        }
+        before = self._parts_of(files)
         for name, batch in batch_by_feed.items():
             self.raw[name].load(batch)
-        if touched:
-            self._refresh(touched)
-        self._rebuild_mart()
+        fresh = reduce(
+            DataFrame.unionByName, [self._fact_rows(FEEDS[n], b) for n, b in batch_by_feed.items()]
+        )
+        _overwrite_parts(fresh, self.fact_path, ("cab_type", "month", FILE_PART))
+        now = {tuple(r) for r in fresh.select("cab_type", "month", FILE_PART).distinct().collect()}
+        for cab_type, month, file, folder in before:
+            if (cab_type, month, file) not in now:
+                # The file no longer has trips in this part: overwrite it with no rows.
+                fresh.limit(0).drop("cab_type", "month", FILE_PART).write.mode("overwrite").parquet(folder)
+        touched = sorted({(c, m) for c, m, _, _ in before} | {(c, m) for c, m, _ in now})
+        self._refresh_mart(sorted({m for _, m in touched}))
         return touched
 
-    def _refresh(self, touched: list[tuple[str, int]]) -> None:
-        keys = self.spark.createDataFrame(touched, "cab_type string, month int")
-        current = self._trips({n: r.read() for n, r in self.raw.items() if r.exists()})
-        fresh = current.join(F.broadcast(keys), ["cab_type", "month"], "left_semi")
-        _overwrite_parts(fresh, self.fact_path, ("cab_type", "month"))
-        present = set(self._groups(fresh))
-        for cab_type, month in touched:
-            if (cab_type, month) not in present:
-                # Nothing is left in this part: overwrite it with no rows.
-                empty = fresh.limit(0).drop("cab_type", "month")
-                empty.write.mode("overwrite").parquet(f"{self.fact_path}/cab_type={cab_type}/month={month}")
-
     def read_fact(self) -> DataFrame:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
 
-    def _rebuild_mart(self) -> None:
-        if _path_exists(self.spark, self.fact_path):
-            mart = reports.passengers_by_month_hour(self.read_fact())
-            mart.write.mode("overwrite").parquet(self.mart_path)
+    def _refresh_mart(self, months: list[int]) -> None:
+        """Recompute the mart rows of the touched months and keep the others."""
+        if not months:
+            return
+        fact = self.read_fact().where(F.col("month").isin(months))
+        fresh = reports.passengers_by_month_hour(fact)
+        if path_exists(self.mart_path):
+            kept = self.spark.read.parquet(self.mart_path).where(~F.col("month").isin(months))
+            fresh = kept.unionByName(fresh)
+        # Written from a checkpoint, so the files it was computed from can be replaced.
+        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(self.mart_path)
 
     def read_mart(self) -> DataFrame:
         return self.spark.read.parquet(self.mart_path).orderBy("month", "hour")
