@@ -155,6 +155,15 @@ def transfer_retry_summary(status: DataFrame) -> DataFrame:
     )
 
 
+def copy_summary(statuses: DataFrame) -> DataFrame:
+    """Files and bytes per feed and outcome of one copy run's status rows."""
+    return (
+        statuses.groupBy("feed", "status")
+        .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("n_bytes"))
+        .orderBy("feed", "status")
+    )
+
+
 def landed_file_names(attempts: DataFrame) -> DataFrame:
     """Per attempt, the file name the response chooses and its landing key."""
     named = attempts_once(attempts).select(

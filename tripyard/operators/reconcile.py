@@ -56,8 +56,18 @@ def stack_by_position(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.union(b), frames)
 
 
-def reconcile(frames: list[DataFrame], numeric_columns: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
-    """One DataFrame per layout in, the reconciled raw rows out."""
+def reconcile(
+    frames: list[DataFrame], numeric_columns: tuple[str, ...] = NUMERIC_COLUMNS, by: str = "name"
+) -> DataFrame:
+    """One DataFrame per layout in, the reconciled raw rows out.
+
+    ``by="position"`` stacks by column position instead, taking the names of
+    the first layout, for files whose columns were renamed in place.
+    """
+    if by == "position":
+        return normalize_numeric(conform_names(stack_by_position(frames), canonical_names(frames[:1], numeric_columns)), numeric_columns)
+    if by != "name":
+        raise ValueError(f"stack by 'name' or 'position', not {by!r}")
     names = canonical_names(frames, numeric_columns)
     conformed = [normalize_numeric(conform_names(df, names), numeric_columns) for df in frames]
     return stack_by_name(conformed)

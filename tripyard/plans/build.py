@@ -23,12 +23,14 @@ MART = "passenger_by_hour"
 MART_COLUMNS = ("month", "hour", "average_count")
 
 
-def raw_rows(spark: SparkSession, folder: str, feed: Feed, name_glob: str = "*.parquet") -> DataFrame | None:
+def raw_rows(
+    spark: SparkSession, folder: str, feed: Feed, name_glob: str = "*.parquet", by: str = "name"
+) -> DataFrame | None:
     """The reconciled raw rows of the feed's files in ``folder``; None if there are none."""
     frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob))
     if not frames:
         return None
-    return reconcile(frames, feed.numeric_columns)
+    return reconcile(frames, feed.numeric_columns, by)
 
 
 def feed_raw_rows(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
@@ -53,12 +55,14 @@ def build_raw(
     folder: str,
     name_glob: str = "*.parquet",
     location: str | None = None,
+    by: str = "name",
 ) -> bool:
     """Write ``raw.<feed>`` from the feed's files; with no files write nothing.
 
+    Files are stacked by column name (``by="position"`` for renamed columns).
     Returns whether the table was written.
     """
-    rows = raw_rows(spark, folder, feed, name_glob)
+    rows = raw_rows(spark, folder, feed, name_glob, by)
     if rows is None:
         return False
     store.replace(rows, store.raw(feed.name), location=location)
