@@ -9,7 +9,8 @@ arrive in any order.
 - ``FactRefresh`` keeps the unified fact partitioned by feed, month and
   source file and rewrites just the parts of the batch's files.
 - ``LandingStatusTable`` upserts per-file landing status as copy-log rows
-  arrive, keeping the attempts seen so far so that copies count once.
+  arrive, keeping the attempts seen so far so that copies count once; it
+  reads and rewrites only the runs a batch names.
 
 Parts are swapped with Spark's dynamic partition overwrite, which stages
 a batch's files and moves them into place when the write commits.
@@ -156,7 +157,12 @@ STATUS_COLUMNS = ("run_id", "file_url", "attempts", "last_attempt_id", "http_sta
 
 
 class LandingStatusTable:
-    """Per-file landing status, kept current by merging copy-log batches."""
+    """Per-file landing status, kept current by merging copy-log batches.
+
+    Both the attempts seen so far and the status rows are partitioned by
+    run, and a batch only reads and rewrites the runs it names, so merging
+    costs what the batch's runs cost, whatever the size of the whole log.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -164,28 +170,27 @@ class LandingStatusTable:
         self.seen_path = f"{self.root}/attempts_seen"
         self.status_path = f"{self.root}/file_status"
 
+    def _seen(self, runs: list[int]) -> DataFrame:
+        seen = self.spark.read.parquet(self.seen_path).withColumn("run_id", F.col("run_id").cast("bigint"))
+        return seen.where(F.col("run_id").isin(runs))
+
     def merge(self, batch: DataFrame) -> None:
-        """Upsert the files of ``batch`` (copy-log rows, possibly repeated).
+        """Upsert the files of ``batch`` (copy-log rows, possibly repeated, any order).
 
-        New attempts are appended to the attempts seen so far, partitioned
-        by run; the status of every file the batch names is recomputed from
-        them and replaces that file's earlier row.
+        Attempts not seen before are appended to the seen attempts; the status
+        of every file of the batch's runs is then recomputed from them and
+        replaces those runs' earlier status rows.
         """
-        batch = batch.withColumn("file_url", without_query("url"))
-        have_seen = _path_exists(self.spark, self.seen_path)
+        runs = sorted(r[0] for r in batch.select("run_id").distinct().collect())
+        if not runs:
+            return
         fresh = batch.dropDuplicates(["attempt_id"])
-        if have_seen:
-            fresh = fresh.join(self.spark.read.parquet(self.seen_path).select("attempt_id"), "attempt_id", "left_anti")
+        if path_exists(self.seen_path):
+            fresh = fresh.join(self._seen(runs).select("attempt_id"), "attempt_id", "left_anti")
         fresh.write.mode("append").partitionBy("run_id").parquet(self.seen_path)
-        seen = self.spark.read.parquet(self.seen_path)
-        touched = batch.select("run_id", "file_url").distinct()
-        updated = landing_ops.file_status(seen.join(touched, ["run_id", "file_url"], "left_semi")).select(*STATUS_COLUMNS)
-        if _path_exists(self.spark, self.status_path):
-            kept = self.spark.read.parquet(self.status_path).join(touched, ["run_id", "file_url"], "left_anti")
-            updated = kept.unionByName(updated)
-        # The new status is written from a checkpoint, so the old files it was
-        # computed from can be replaced.
-        updated.checkpoint(eager=True).write.mode("overwrite").parquet(self.status_path)
+        status = landing_ops.file_status(self._seen(runs)).select(*STATUS_COLUMNS)
+        _overwrite_parts(status, self.status_path, ("run_id",))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.status_path).select(*STATUS_COLUMNS)
+        status = self.spark.read.parquet(self.status_path).withColumn("run_id", F.col("run_id").cast("bigint"))
+        return status.select(*STATUS_COLUMNS)
