@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL and hand-written rows."""
+"""Comparing Spark results with DuckDB SQL and hand-written rows."""
 
 from __future__ import annotations
 

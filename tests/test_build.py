@@ -1,4 +1,4 @@
-"""The table build against DuckDB reference SQL, and its laws."""
+"""The table build against DuckDB SQL, and its laws."""
 
 import pytest
 
@@ -24,7 +24,7 @@ SCHEMA_RAW_YELLOW = (
         (build.trip_tables_end_to_end, duckdb_sql.TRIP_TABLES_END_TO_END, True),
     ],
 )
-def test_build_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_build_matches_duckdb_sql(spark, sf001, job, sql, ordered):
     assert_same_bag(job(spark, sf001), sf001, sql, ordered=ordered)
 
 

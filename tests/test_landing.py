@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "__name__", "requested") for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_landing_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_landing_matches_duckdb_sql(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
     assert_same_bag(job(spark, folder), folder, sql)
 

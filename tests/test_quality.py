@@ -1,7 +1,9 @@
-"""Data-quality jobs: reference SQL, brute-force checks and laws."""
+"""Data-quality jobs: DuckDB SQL, brute-force checks and laws."""
 
 import math
+import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -19,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_quality_matches_reference_sql(spark, sf01, job, sql):
+def test_quality_matches_duckdb_sql(spark, sf01, job, sql):
     assert_same_bag(job(spark, sf01), sf01, sql)
 
 
@@ -64,7 +66,9 @@ def test_invariant_checks_all_pass(spark, sf001):
     assert len(rows) == 6 and all(r["passed"] for r in rows), rows
 
 
-def test_quantiles_within_allowed_error(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_allowed_error(spark, data_root, scale):
+    sf01 = os.path.join(data_root, scale)
     got = reports.amount_quantiles_by_month(spark, sf01).collect()
     cols, exact = duck_rows(sf01, duckdb_sql.AMOUNT_QUANTILES_EXACT)
     exact = {(r[0], r[1]): r for r in exact}
@@ -81,7 +85,9 @@ def test_quantiles_within_allowed_error(spark, sf01):
             assert abs(rank - q * n) <= 0.01 * n or abs(est - ex) <= 0.05 * abs(ex)
 
 
-def test_distinct_routes_within_five_percent(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_routes_within_five_percent(spark, data_root, scale):
+    sf01 = os.path.join(data_root, scale)
     got = {(r["feed"], r["month"]): r["distinct_routes"] for r in reports.approx_distinct_routes_by_month(spark, sf01).collect()}
     _, exact = duck_rows(sf01, duckdb_sql.APPROX_DISTINCT_ROUTES_EXACT)
     assert len(got) == len(exact)
@@ -89,7 +95,19 @@ def test_distinct_routes_within_five_percent(spark, sf01):
         assert abs(got[(feed, month)] - n) <= 0.05 * n
 
 
-def test_duration_quantiles_ordered(spark, sf001):
-    rows = reports.duration_quantiles_by_hour(spark, sf001).collect()
-    assert rows and all(r["p50"] <= r["p90"] for r in rows)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duration_quantiles_within_allowed_error(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    rows = reports.duration_quantiles_by_hour(spark, folder).collect()
     assert [r["hour"] for r in rows] == sorted(r["hour"] for r in rows)
+    _, durations = duck_rows(folder, duckdb_sql.TRIP_DURATIONS)
+    df = pd.DataFrame(durations, columns=["hour", "minutes"])
+    assert sorted(df.hour.unique()) == [r["hour"] for r in rows]
+    for r in rows:
+        v = np.sort(df[df.hour == r["hour"]].minutes.to_numpy())
+        n = len(v)
+        assert r["p50"] <= r["p90"]
+        for q, est in [(0.5, r["p50"]), (0.9, r["p90"])]:
+            exact = v[max(0, math.ceil(q * n) - 1)]
+            rank = int((v <= est).sum())
+            assert abs(rank - q * n) <= 0.01 * n or abs(est - exact) <= 0.05 * abs(exact)

@@ -1,4 +1,4 @@
-"""Report jobs against DuckDB reference SQL."""
+"""Report jobs against DuckDB SQL."""
 
 import pytest
 
@@ -21,5 +21,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf01, job, sql, ordered):
+def test_report_matches_duckdb_sql(spark, sf01, job, sql, ordered):
     assert_same_bag(job(spark, sf01), sf01, sql, ordered=ordered)

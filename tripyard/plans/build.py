@@ -8,9 +8,11 @@ earlier tables as they were.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.feeds import DEFAULT_PERIOD, FEEDS, GREEN, YELLOW, Feed, Period
 from tripyard.operators import reports
+from tripyard.functions.rules import first_failed_rule, in_period
 from tripyard.operators.clean import clean
 from tripyard.operators.reconcile import reconcile
 from tripyard.operators.unify import FACT_COLUMNS, unify
@@ -181,20 +183,15 @@ CHECK_NAMES = (
 
 
 def _input_rows(spark: SparkSession, landing: str, feed: Feed) -> int:
-    from tripyard.sources.files import scan_drifted as scan
-
+    """Rows in the feed's landed files, counted straight from each layout's scan."""
     files = list_parquet_files(spark, landing, feed_glob(feed.name))
-    return sum(df.count() for df in scan(spark, files))
+    return sum(df.count() for df in scan_drifted(spark, files))
 
 
 def invariant_checks(
     spark: SparkSession, store: TableStore, landing: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Pass or fail per check that the written tables agree with each other and the input."""
-    from pyspark.sql import functions as F
-
-    from tripyard.functions.rules import first_failed_rule, in_period
-
     feeds = (YELLOW, GREEN)
     raw_ok = kept_ok = True
     trusted_total = 0

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used to test the Spark jobs.
+"""DuckDB SQL, used to test the Spark jobs.
 
 Each constant is a DuckDB query over the landed tables registered as views
 under their file names (``yellow_trips``, ``yellow_trips_legacy``,
@@ -473,3 +473,11 @@ SELECT CAST(VendorID AS DOUBLE) AS VendorID, lpep_pickup_datetime, lpep_dropoff_
        CAST(payment_type AS DOUBLE) AS payment_type, trip_type, congestion_surcharge, source_file
 FROM green_trips
 """
+
+# Exact durations per pickup hour, for checking the sketched quantiles.
+TRIP_DURATIONS = f"""
+WITH {_RAW_TRIPS.strip()}
+SELECT trip_hour AS hour,
+       date_diff('microsecond', pickup_datetime, dropoff_datetime) / 60000000.0 AS minutes
+FROM unified
+"""
