@@ -17,6 +17,8 @@ CASES = [
     (reports.trip_duration_by_month, duckdb_sql.TRIP_DURATION_BY_MONTH, False),
     (reports.amount_anomalies_by_month, duckdb_sql.AMOUNT_ANOMALIES_BY_MONTH, False),
     (reports.top_pickup_zones_by_month, duckdb_sql.TOP_PICKUP_ZONES_BY_MONTH, False),
+    (reports.fare_component_mismatches, duckdb_sql.FARE_COMPONENT_MISMATCHES, False),
+    (reports.payment_mix_by_month, duckdb_sql.PAYMENT_MIX_BY_MONTH, False),
 ]
 
 

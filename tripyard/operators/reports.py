@@ -218,3 +218,48 @@ def top_pickup_zones_by_month(kept: DataFrame, top_n: int = 5) -> DataFrame:
         .select("feed", "month", "zone_rank", "PULocationID", "trips")
         .orderBy("feed", "month", "zone_rank")
     )
+
+
+# The charges that make up a trip's total amount, as the raw tables spell them.
+FARE_COMPONENTS = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "congestion_surcharge", "airport_fee", "ehail_fee",
+)
+
+
+def components_sum(columns: list[str]) -> F.Column:
+    """Sum of the fare components present, a NULL component counting as zero."""
+    present = [c for c in FARE_COMPONENTS if c in columns]
+    return sum((F.coalesce(F.col(c), F.lit(0.0)) for c in present), F.lit(0.0))
+
+
+def fare_component_mismatches(kept: DataFrame) -> DataFrame:
+    """Trips whose total differs by a cent or more from the sum of its charges.
+
+    ``kept`` holds cleaned raw rows with ``feed``, ``pickup_datetime``,
+    ``total_amount`` and a ``components`` column (see ``components_sum``).
+    """
+    gap = F.round(F.col("total_amount") - F.col("components"), 2)
+    return (
+        kept.groupBy("feed", F.month("pickup_datetime").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count("total_amount").alias("with_total"),
+            F.count_if(gap != 0).alias("mismatched"),
+            F.max(F.abs(gap)).alias("max_gap"),
+        )
+        .orderBy("feed", "month")
+    )
+
+
+def payment_mix_by_month(kept: DataFrame) -> DataFrame:
+    """Trips, share of the month's trips and mean tip per payment type, feed and month."""
+    per_type = kept.groupBy("feed", F.month("pickup_datetime").alias("month"), "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("tip_amount").alias("mean_tip")
+    )
+    group = Window.partitionBy("feed", "month")
+    return per_type.select(
+        "feed", "month", "payment_type", "trips",
+        (F.col("trips") / F.sum("trips").over(group)).alias("share"),
+        "mean_tip",
+    ).orderBy("feed", "month", "payment_type")

@@ -481,3 +481,60 @@ SELECT trip_hour AS hour,
        date_diff('microsecond', pickup_datetime, dropoff_datetime) / 60000000.0 AS minutes
 FROM unified
 """
+
+# Cleaned rows of both feeds with their charges; a NULL charge counts as zero.
+_KEPT_CHARGES = """
+charges AS (
+  SELECT 'yellow' AS feed, CAST(VendorID AS DOUBLE) AS VendorID, CAST(passenger_count AS DOUBLE) AS passenger_count,
+         tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, total_amount,
+         CAST(payment_type AS DOUBLE) AS payment_type, tip_amount,
+         coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+           + coalesce(congestion_surcharge, 0) + coalesce(Airport_fee, 0) AS components
+  FROM yellow_trips
+  UNION ALL
+  SELECT 'yellow', CAST(VendorID AS DOUBLE), CAST(passenger_count AS DOUBLE), tpep_pickup_datetime,
+         tpep_dropoff_datetime, total_amount, CAST(payment_type AS DOUBLE), tip_amount,
+         coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+           + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0)
+  FROM yellow_trips_legacy
+  UNION ALL
+  SELECT 'green', CAST(VendorID AS DOUBLE), CAST(passenger_count AS DOUBLE), lpep_pickup_datetime,
+         lpep_dropoff_datetime, total_amount, CAST(payment_type AS DOUBLE), tip_amount,
+         coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+           + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+           + coalesce(congestion_surcharge, 0) + coalesce(ehail_fee, 0)
+  FROM green_trips
+),
+kept_charges AS (
+  SELECT * FROM charges
+  WHERE (CASE WHEN feed = 'yellow' THEN VendorID IN (1, 2, 6, 7) ELSE VendorID IN (1, 2, 6) END)
+    AND passenger_count > 0
+    AND pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00'
+    AND pickup_datetime < TIMESTAMP '2023-06-01 00:00:00'
+    AND dropoff_datetime > pickup_datetime
+)"""
+
+FARE_COMPONENT_MISMATCHES = f"""
+WITH {_KEPT_CHARGES.strip()},
+gaps AS (
+  SELECT feed, CAST(month(pickup_datetime) AS INTEGER) AS month, total_amount,
+         {_round2('total_amount - components')} AS gap
+  FROM kept_charges
+)
+SELECT feed, month, count(*) AS trips, count(total_amount) AS with_total,
+       count(*) FILTER (WHERE gap <> 0) AS mismatched, max(abs(gap)) AS max_gap
+FROM gaps GROUP BY feed, month
+"""
+
+PAYMENT_MIX_BY_MONTH = f"""
+WITH {_KEPT_CHARGES.strip()},
+per_type AS (
+  SELECT feed, CAST(month(pickup_datetime) AS INTEGER) AS month, payment_type, count(*) AS trips,
+         avg(tip_amount) AS mean_tip
+  FROM kept_charges GROUP BY ALL
+)
+SELECT feed, month, payment_type, trips, trips / sum(trips) OVER (PARTITION BY feed, month) AS share, mean_tip
+FROM per_type
+"""

@@ -19,21 +19,26 @@ from tripyard.operators.clean import funnel
 from tripyard.plans.build import feed_raw_rows, unified_trips
 
 
-def kept_raw_rows(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Raw rows of both feeds that pass cleaning, with zones kept.
-
-    Columns: feed, pickup_datetime, PULocationID, DOLocationID.
+def kept_raw_rows(
+    spark: SparkSession,
+    landing: str,
+    columns: tuple[str, ...] = ("PULocationID", "DOLocationID"),
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Raw rows of both feeds that pass cleaning: feed, pickup_datetime and ``columns``.
+
+    The column ``components`` is the sum of the feed's fare components.
     """
 
     def one(feed: Feed) -> DataFrame:
+        raw = feed_raw_rows(spark, landing, feed)
+        extra = {"components": reports.components_sum(raw.columns)}
         return (
-            feed_raw_rows(spark, landing, feed)
-            .where(keeps_row(feed, period))
+            raw.where(keeps_row(feed, period))
             .select(
                 F.lit(feed.name).alias("feed"),
                 F.col(feed.pickup_col).alias("pickup_datetime"),
-                "PULocationID",
-                "DOLocationID",
+                *[extra[c].alias(c) if c in extra else F.col(c) for c in columns],
             )
         )
 
@@ -111,3 +116,13 @@ def cleaning_funnel(spark: SparkSession, landing: str, period: Period = DEFAULT_
         DataFrame.unionByName,
         [funnel(feed_raw_rows(spark, landing, f), f, period) for f in (YELLOW, GREEN)],
     )
+
+
+def fare_component_mismatches(spark: SparkSession, landing: str) -> DataFrame:
+    """Cleaned trips whose total differs from the sum of its charges, per feed and month."""
+    return reports.fare_component_mismatches(kept_raw_rows(spark, landing, ("total_amount", "components")))
+
+
+def payment_mix_by_month(spark: SparkSession, landing: str) -> DataFrame:
+    """Trips, share and mean tip per payment type among cleaned trips, per feed and month."""
+    return reports.payment_mix_by_month(kept_raw_rows(spark, landing, ("payment_type", "tip_amount")))
