@@ -24,7 +24,7 @@ STATUS_SCHEMA = (
 # Bytes read from a response and written to storage at a time.
 CHUNK_BYTES = 16 * 1024 * 1024
 # Seconds each request may wait on the remote side.
-REQUEST_TIMEOUT_S = 60.0
+REQUEST_TIMEOUT_S = 30.0
 
 
 def _copier(root: str, timeout_s: float, chunk_bytes: int):
