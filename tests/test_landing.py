@@ -87,7 +87,7 @@ def test_copy_job_lands_whole_files_and_reports_failures(spark, scratch):
             dest = os.path.join(root, "runs", "0000000000001", r["landing_key"])
             assert filecmp.cmp(dest, os.path.join(src, os.path.basename(dest)), shallow=False)
             assert r["n_bytes"] == os.path.getsize(dest) and r["error"] is None
-    leftovers = [f for _, _, fs in os.walk(root) for f in fs if ".part-" in f]
+    leftovers = [f for _, _, fs in os.walk(os.path.join(root, "runs")) for f in fs if ".part-" in f]
     assert leftovers == []
     assert not os.path.exists(os.path.join(root, "runs", "0000000000001", "fhv"))
 
@@ -101,3 +101,31 @@ def test_empty_body_is_a_failed_copy(spark, scratch):
     rows = landing.land(spark, requests, root, TableStore(spark, os.path.join(scratch, "t")), timeout_s=5).collect()
     assert rows[0]["status"] == "failed" and rows[0]["error"] == "empty body"
     assert not os.path.exists(os.path.join(root, "runs", "0000000000009", "yellow", "yellow_tripdata_2023-01.parquet"))
+
+
+def test_resume_copies_only_what_is_missing(spark, scratch):
+    src = os.path.join(scratch, "publisher")
+    os.makedirs(src)
+    for m in (1, 2):
+        with open(os.path.join(src, f"yellow_tripdata_2023-{m:02d}.parquet"), "wb") as f:
+            f.write(os.urandom(500))
+    requests = _requests(spark, [(3, dt.datetime(2023, 6, 1), ["yellow", "green"], "2023-01", "2023-02", f"file://{src}")])
+    root, log = os.path.join(scratch, "landing"), os.path.join(scratch, "log")
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    first = landing.land(spark, requests, root, store, timeout_s=5, log_path=log).collect()
+    assert sorted(r["status"] for r in first) == ["failed", "failed", "landed", "landed"]
+    yellow_copy = os.path.join(root, "runs", "0000000000003", "yellow", "yellow_tripdata_2023-01.parquet")
+    before = os.stat(yellow_copy).st_mtime_ns
+    # The green files are published late.
+    for m in (1, 2):
+        with open(os.path.join(src, f"green_tripdata_2023-{m:02d}.parquet"), "wb") as f:
+            f.write(os.urandom(700))
+    again = landing.resume(spark, requests, landing.read_copy_log(spark, log), root, store, 5, log).collect()
+    assert sorted((r["feed"], r["status"]) for r in again) == [("green", "landed"), ("green", "landed")]
+    assert os.stat(yellow_copy).st_mtime_ns == before
+    requested = ops.requested_files(requests)
+    left = ops.resume_list(requested, ops.file_status(landing.read_copy_log(spark, log)))
+    assert left.count() == 0
+    log_rows = landing.read_copy_log(spark, log).collect()
+    assert len(log_rows) == 6 and all(r["finished_at"] >= r["started_at"] for r in log_rows)
+    assert {r["http_status"] for r in log_rows if r["error"] is None} == {200}

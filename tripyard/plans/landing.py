@@ -10,15 +10,23 @@ under the final key and a retried task simply copies the file again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripyard.functions.naming import landing_key, trip_file_name
 from tripyard.operators import landing as ops
 from tripyard.session import run_folder
 from tripyard.sources.landed import landed_objects, landing_requests, transfer_attempts
 from tripyard.sources.tables import TableStore
 
-STATUS_SCHEMA = (
+STATUS_COLUMNS = ("run_id", "feed", "period", "url", "landing_key", "status", "n_bytes", "error")
+ATTEMPT_COLUMNS = (
+    "attempt_id", "run_id", "url", "content_disposition", "http_status", "bytes_written",
+    "started_at", "finished_at", "error",
+)
+COPY_SCHEMA = (
     "run_id bigint, feed string, period string, url string, landing_key string, "
-    "status string, n_bytes bigint, error string"
+    "status string, n_bytes bigint, error string, attempt_id bigint, content_disposition string, "
+    "http_status int, started_at timestamp_ntz, finished_at timestamp_ntz"
 )
 
 # Bytes read from a response and written to storage at a time.
@@ -31,6 +39,8 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
     """Build the executor-side copy function; self-contained, needing only pyarrow."""
 
     def copy_batches(batches):
+        import datetime
+        import urllib.error
         import urllib.request
         import uuid
 
@@ -47,12 +57,15 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
             return fs.FileSystem.from_uri(uri)
 
         def copy_one(url, dest):
+            """(status, n_bytes, error, http_status, content_disposition) of one copy."""
             filesystem, path = filesystem_of(dest)
             tmp = f"{path}.part-{uuid.uuid4().hex}"
             written = False
+            code = header = None
             try:
                 with urllib.request.urlopen(url, timeout=timeout_s) as response:
                     code = getattr(response, "status", None)
+                    header = response.headers.get("Content-Disposition") if response.headers else None
                     if code not in (None, 200):
                         raise OSError(f"HTTP status {code}")
                     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
@@ -67,27 +80,41 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
                             n += len(chunk)
                 if n == 0:
                     filesystem.delete_file(tmp)
-                    return "failed", None, "empty body"
+                    return "failed", None, "empty body", code, header
                 filesystem.move(tmp, path)
-                return "landed", n, None
+                return "landed", n, None, code, header
             except Exception as exc:
+                if isinstance(exc, urllib.error.HTTPError):
+                    code = exc.code
                 if written:
                     try:
                         filesystem.delete_file(tmp)
                     except Exception:
                         pass
-                return "failed", None, f"{type(exc).__name__}: {exc}"
+                return "failed", None, f"{type(exc).__name__}: {exc}", code, header
 
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
                 dest = f"{root}/runs/{int(r.run_id):013d}/{r.landing_key}"
-                status, n_bytes, error = copy_one(r.url, dest)
-                rows.append((r.run_id, r.feed, r.period, r.url, r.landing_key, status, n_bytes, error))
+                started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+                status, n_bytes, error, code, header = copy_one(r.url, dest)
+                finished = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+                # A file copied from file:// has no HTTP status; a whole copy counts as 200.
+                if code is None and status == "landed":
+                    code = 200
+                attempt_id = uuid.uuid4().int >> 65
+                rows.append(
+                    (r.run_id, r.feed, r.period, r.url, r.landing_key, status, n_bytes, error,
+                     attempt_id, header, code, started, finished)
+                )
             yield pd.DataFrame(
                 rows,
-                columns=["run_id", "feed", "period", "url", "landing_key", "status", "n_bytes", "error"],
-            ).astype({"n_bytes": "Int64"})
+                columns=[
+                    "run_id", "feed", "period", "url", "landing_key", "status", "n_bytes", "error",
+                    "attempt_id", "content_disposition", "http_status", "started_at", "finished_at",
+                ],
+            ).astype({"n_bytes": "Int64", "http_status": "Int32"})
 
     return copy_batches
 
@@ -102,10 +129,25 @@ def copy_files(
     """Copy every manifest row's URL to ``<root>/runs/<run id>/<landing key>``.
 
     ``manifest`` has ``run_id, feed, period, url, landing_key``. Returns one
-    status row per file (lazily: the copies happen when it is computed).
+    row per file with its status and its attempt (lazily: the copies happen
+    when it is computed, so write it once and read the written rows).
     """
     spread = manifest.repartition(spark.sparkContext.defaultParallelism, "url")
-    return spread.mapInPandas(_copier(root.rstrip("/"), timeout_s, chunk_bytes), STATUS_SCHEMA)
+    return spread.mapInPandas(_copier(root.rstrip("/"), timeout_s, chunk_bytes), COPY_SCHEMA)
+
+
+def _record(spark: SparkSession, results: DataFrame, store: TableStore, log_path: str) -> DataFrame:
+    """Store a copy run's results once; append its attempts to the copy log."""
+    store.replace(results, "landing.file_status")
+    written = store.read("landing.file_status")
+    attempts = written.withColumn("bytes_written", F.col("n_bytes")).select(*ATTEMPT_COLUMNS)
+    attempts.write.mode("append").partitionBy("run_id").parquet(log_path)
+    return written.select(*STATUS_COLUMNS)
+
+
+def read_copy_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The copy log the copy runs appended to, in the landing log's columns."""
+    return spark.read.parquet(log_path).withColumn("run_id", F.col("run_id").cast("bigint")).select(*ATTEMPT_COLUMNS)
 
 
 def land(
@@ -114,17 +156,39 @@ def land(
     root: str,
     store: TableStore,
     timeout_s: float = REQUEST_TIMEOUT_S,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Land every requested file and store the status rows once for the run.
+    """Land every requested file, store the status rows once and log the attempts.
 
     Requests with a malformed or NULL month land nothing; they are stored
-    with their reason in ``landing.rejected_requests``.
+    with their reason in ``landing.rejected_requests``. Attempts are
+    appended to the copy log at ``log_path`` (default ``<root>/copy_log``).
     """
     rejected = ops.request_validity(requests).where("NOT valid").select("run_id", "reason")
     store.replace(rejected, "landing.rejected_requests")
-    statuses = copy_files(spark, ops.requested_files(requests), root, timeout_s)
-    store.replace(statuses, "landing.file_status")
-    return store.read("landing.file_status")
+    results = copy_files(spark, ops.requested_files(requests), root, timeout_s)
+    return _record(spark, results, store, log_path or f"{root.rstrip('/')}/copy_log")
+
+
+def resume(
+    spark: SparkSession,
+    requests: DataFrame,
+    attempts: DataFrame,
+    root: str,
+    store: TableStore,
+    timeout_s: float = REQUEST_TIMEOUT_S,
+    log_path: str | None = None,
+) -> DataFrame:
+    """Copy again exactly the requested files the copy log does not show as landed.
+
+    Landed files are not touched. Returns the status rows of the files copied.
+    """
+    to_copy = ops.resume_list(ops.requested_files(requests), ops.file_status(attempts))
+    manifest = to_copy.select(
+        "run_id", "feed", "period", "url", landing_key(trip_file_name("feed", "period")).alias("landing_key")
+    )
+    results = copy_files(spark, manifest, root, timeout_s)
+    return _record(spark, results, store, log_path or f"{root.rstrip('/')}/copy_log")
 
 
 def land_trip_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -173,16 +237,6 @@ def resume_landing(spark: SparkSession, landing: str) -> DataFrame:
     return ops.resume_list(requested, _status(spark, landing))
 
 
-def resume(spark: SparkSession, to_copy: DataFrame, root: str, timeout_s: float = REQUEST_TIMEOUT_S) -> DataFrame:
-    """Copy the files a resume list names again; landed files are not touched."""
-    from tripyard.functions.naming import landing_key, last_segment
-
-    manifest = to_copy.select(
-        "run_id", "feed", "period", "url", landing_key(last_segment("url")).alias("landing_key")
-    )
-    return copy_files(spark, manifest, root, timeout_s)
-
-
 def landing_run_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Per landing run: files requested, landed, failed, unfinished and never tried."""
     requests = landing_requests(spark, landing)
