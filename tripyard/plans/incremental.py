@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,21 +116,27 @@ class FactRefresh:
 
         Returns the touched (feed, month) parts, sorted.
         """
-        files = {
-            n: sorted(r[0] for r in b.select("source_file").distinct().collect()) for n, b in batch_by_feed.items()
-        }
-        before = self._parts_of(files)
-        for name, batch in batch_by_feed.items():
-            self.raw[name].load(batch)
-        fresh = reduce(
-            DataFrame.unionByName, [self._fact_rows(FEEDS[n], b) for n, b in batch_by_feed.items()]
-        )
-        _overwrite_parts(fresh, self.fact_path, ("cab_type", "month", FILE_PART))
-        now = {tuple(r) for r in fresh.select("cab_type", "month", FILE_PART).distinct().collect()}
-        for cab_type, month, file, folder in before:
-            if (cab_type, month, file) not in now:
-                # The file no longer has trips in this part: overwrite it with no rows.
-                fresh.limit(0).drop("cab_type", "month", FILE_PART).write.mode("overwrite").parquet(folder)
+        batch_by_feed = {n: b.persist(StorageLevel.MEMORY_AND_DISK) for n, b in batch_by_feed.items()}
+        try:
+            files = {
+                n: sorted(r[0] for r in b.select("source_file").distinct().collect())
+                for n, b in batch_by_feed.items()
+            }
+            before = self._parts_of(files)
+            for name, batch in batch_by_feed.items():
+                self.raw[name].load(batch)
+            fresh = reduce(
+                DataFrame.unionByName, [self._fact_rows(FEEDS[n], b) for n, b in batch_by_feed.items()]
+            )
+            _overwrite_parts(fresh, self.fact_path, ("cab_type", "month", FILE_PART))
+            now = {tuple(r) for r in fresh.select("cab_type", "month", FILE_PART).distinct().collect()}
+            for cab_type, month, file, folder in before:
+                if (cab_type, month, file) not in now:
+                    # The file no longer has trips in this part: overwrite it with no rows.
+                    fresh.limit(0).drop("cab_type", "month", FILE_PART).write.mode("overwrite").parquet(folder)
+        finally:
+            for b in batch_by_feed.values():
+                b.unpersist()
         touched = sorted({(c, m) for c, m, _, _ in before} | {(c, m) for c, m, _ in now})
         self._refresh_mart(sorted({m for _, m in touched}))
         return touched
