@@ -122,3 +122,24 @@ def test_changed_file_is_read_again(spark, scratch):
     second = group_by_layout(spark, list_parquet_files(spark, scratch))
     assert first[0].layout != second[0].layout
     assert second[0].layout[0] == ("VendorID", "int32") and second[0].layout[-1] == ("note", "string")
+
+
+def test_zoned_timestamps_become_new_york_wall_clock(spark, scratch):
+    write(scratch, "a.parquet", base())
+    zoned = base()
+    for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        idx = zoned.schema.get_field_index(name)
+        # 13:00 UTC is 08:00 on the New York wall clock in January.
+        instants = pa.array([dt.datetime(2023, 1, 1, 13, 0), dt.datetime(2023, 1, 1, 13, 0)], pa.timestamp("us", tz="UTC"))
+        zoned = zoned.set_column(idx, name, instants)
+    write(scratch, "b.parquet", zoned)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            rows = raw_rows(spark, scratch, YELLOW)
+            assert rows.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
+            hours = sorted(r[0] for r in rows.selectExpr("hour(tpep_pickup_datetime)").collect())
+            assert hours == [8, 8, 8, 8]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

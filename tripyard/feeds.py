@@ -49,6 +49,9 @@ class Feed:
     vendor_ids: tuple[int, ...]
     layout: tuple[str, ...]
     numeric_columns: tuple[str, ...] = field(default=NUMERIC_COLUMNS)
+    # Zone whose wall clock the trips are recorded in; files that store
+    # instants (zone-adjusted timestamps) are converted to it.
+    wall_clock_zone: str = "America/New_York"
 
     @property
     def core_columns(self) -> tuple[str, ...]:

@@ -13,8 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tripyard.feeds import NUMERIC_COLUMNS
+from tripyard.feeds import NUMERIC_COLUMNS, Feed
 
 
 def canonical_names(frames: list[DataFrame], numeric_columns: tuple[str, ...] = NUMERIC_COLUMNS) -> dict[str, str]:
@@ -42,6 +43,23 @@ def normalize_numeric(df: DataFrame, numeric_columns: tuple[str, ...] = NUMERIC_
     return df.withColumns(casts) if casts else df
 
 
+def wall_clock_timestamps(df: DataFrame, zone: str) -> DataFrame:
+    """Turn zone-adjusted timestamp columns into wall-clock ``timestamp_ntz`` in ``zone``.
+
+    The instant's microseconds are first laid on the UTC wall clock and then
+    moved to ``zone``, so the session time zone plays no part.
+    """
+    utc_epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    conversions = {
+        f.name: F.convert_timezone(
+            F.lit("UTC"), F.lit(zone), F.timestamp_add("MICROSECOND", F.unix_micros(F.col(f.name)), utc_epoch)
+        )
+        for f in df.schema.fields
+        if isinstance(f.dataType, TimestampType)
+    }
+    return df.withColumns(conversions) if conversions else df
+
+
 def stack_by_name(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL by column name; a column missing from a frame is NULL there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -57,15 +75,22 @@ def stack_by_position(frames: list[DataFrame]) -> DataFrame:
 
 
 def reconcile(
-    frames: list[DataFrame], numeric_columns: tuple[str, ...] = NUMERIC_COLUMNS, by: str = "name"
+    frames: list[DataFrame],
+    numeric_columns: tuple[str, ...] = NUMERIC_COLUMNS,
+    by: str = "name",
+    wall_clock_zone: str | None = None,
 ) -> DataFrame:
     """One DataFrame per layout in, the reconciled raw rows out.
 
     ``by="position"`` stacks by column position instead, taking the names of
-    the first layout, for files whose columns were renamed in place.
+    the first layout, for files whose columns were renamed in place. With
+    ``wall_clock_zone``, zone-adjusted timestamps become wall-clock ones there.
     """
+    if wall_clock_zone:
+        frames = [wall_clock_timestamps(df, wall_clock_zone) for df in frames]
     if by == "position":
-        return normalize_numeric(conform_names(stack_by_position(frames), canonical_names(frames[:1], numeric_columns)), numeric_columns)
+        stacked = conform_names(stack_by_position(frames), canonical_names(frames[:1], numeric_columns))
+        return normalize_numeric(stacked, numeric_columns)
     if by != "name":
         raise ValueError(f"stack by 'name' or 'position', not {by!r}")
     names = canonical_names(frames, numeric_columns)
@@ -79,3 +104,8 @@ def order_columns(df: DataFrame, layout: tuple[str, ...]) -> DataFrame:
     first = [by_lower[c.lower()] for c in layout if c.lower() in by_lower]
     rest = [c for c in df.columns if c not in first]
     return df.select(*first, *rest)
+
+
+def reconcile_feed(frames: list[DataFrame], feed: Feed, by: str = "name") -> DataFrame:
+    """Reconcile a feed's layouts with its numeric columns and wall-clock zone."""
+    return reconcile(frames, feed.numeric_columns, by, feed.wall_clock_zone)

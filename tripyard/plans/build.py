@@ -14,7 +14,7 @@ from tripyard.feeds import DEFAULT_PERIOD, FEEDS, GREEN, YELLOW, Feed, Period
 from tripyard.operators import reports
 from tripyard.functions.rules import first_failed_rule, in_period
 from tripyard.operators.clean import clean
-from tripyard.operators.reconcile import reconcile
+from tripyard.operators.reconcile import reconcile_feed
 from tripyard.operators.unify import FACT_COLUMNS, unify
 from tripyard.sources.files import list_parquet_files, scan_drifted
 from tripyard.sources.landed import feed_glob
@@ -32,7 +32,7 @@ def raw_rows(
     frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob))
     if not frames:
         return None
-    return reconcile(frames, feed.numeric_columns, by)
+    return reconcile_feed(frames, feed, by)
 
 
 def feed_raw_rows(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:

@@ -11,7 +11,7 @@ from tripyard.feeds import DEFAULT_PERIOD, GREEN, YELLOW, Feed
 from tripyard.operators import quality
 from tripyard.operators.clean import rejected
 from tripyard.operators.drift import drift_report
-from tripyard.operators.reconcile import reconcile
+from tripyard.operators.reconcile import reconcile_feed
 from tripyard.plans.build import feed_raw_rows
 from tripyard.sources.files import group_by_layout, list_parquet_files, scan_layout
 from tripyard.sources.landed import feed_glob
@@ -79,7 +79,7 @@ def feed_drift(spark: SparkSession, folder: str, feed: Feed, name_glob: str) ->
     """
     groups = group_by_layout(spark, list_parquet_files(spark, folder, name_glob))
     frames = [scan_layout(spark, g) for g in groups]
-    raw_schema = reconcile(frames, feed.numeric_columns).schema
+    raw_schema = reconcile_feed(frames, feed).schema
     layouts = [(_layout_name(g.paths), df.schema) for g, df in zip(groups, frames)]
     return drift_report(spark, layouts, raw_schema)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.feeds import Feed
-from tripyard.operators.reconcile import order_columns, reconcile
+from tripyard.operators.reconcile import order_columns, reconcile_feed
 from tripyard.sources.files import path_exists, scan_drifted
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,7 +50,7 @@ class RawStream:
         target = f"{self.table_path}/{BATCH_COLUMN}={batch_id}"
         if path_exists(f"{target}/_SUCCESS") or files.isEmpty():
             return
-        rows = reconcile(scan_drifted(self.spark, files), self.feed.numeric_columns)
+        rows = reconcile_feed(scan_drifted(self.spark, files), self.feed)
         rows.write.mode("overwrite").parquet(target)
 
     def start(
