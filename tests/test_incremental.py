@@ -89,3 +89,14 @@ def test_status_merge_is_order_free_and_counts_copies_once(spark, scratch):
     # Attempts 2 and 3 start together; the greater attempt id is the last one.
     assert yellow["attempts"] == 3 and yellow["last_attempt_id"] == 3 and yellow["state"] == "unfinished"
     assert got[(8, u.replace("yellow", "green"))]["state"] == "failed"
+
+
+def test_batches_may_change_a_column_type(spark, scratch):
+    table = RawIncrement(spark, os.path.join(scratch, "raw"), YELLOW)
+    first = spark.createDataFrame([trip(1.0, "2023-01-05 10:00:00", 5, 1.0, 10.0, "a")], RAW)
+    table.load(first.withColumn("trip_distance", F.lit(3).cast("int")))
+    second = spark.createDataFrame([trip(2.0, "2023-02-05 10:00:00", 5, 1.0, 10.0, "b")], RAW)
+    table.load(second.withColumn("trip_distance", F.lit(2.5)))
+    rows = table.read()
+    assert rows.schema["trip_distance"].dataType.simpleString() == "double"
+    assert bag(rows.select("source_file", "trip_distance").collect()) == bag([("a", 3.0), ("b", 2.5)])

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from tripyard.feeds import DEFAULT_PERIOD, FEEDS, Feed, Period
 from tripyard.functions.naming import without_query
+from tripyard.functions.rules import keeps_row
 from tripyard.operators import landing as landing_ops
 from tripyard.operators import reports
-from tripyard.functions.rules import keeps_row
-from tripyard.operators.reconcile import order_columns
+from tripyard.operators.reconcile import order_columns, reconcile_feed
 from tripyard.operators.unify import FACT_COLUMNS, add_calendar, label_and_conform
-from tripyard.sources.files import path_exists
+from tripyard.sources.files import list_parquet_files, path_exists, scan_drifted
 
 FILE_PART = "file_part"
 
@@ -40,6 +40,12 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(path)
 
 
+def read_batched_table(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read a raw table whose parts were written batch by batch, in raw column order."""
+    frames = scan_drifted(spark, list_parquet_files(spark, path, recursive=True))
+    return order_columns(reconcile_feed(frames, feed), (*feed.layout, "source_file"))
+
+
 def _overwrite_parts(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     (
         df.write.format("parquet")
@@ -68,9 +74,12 @@ class RawIncrement:
         return _path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The table's rows; a column first seen in a later file is NULL for earlier ones."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path).drop(FILE_PART)
-        return order_columns(df, (*self.feed.layout, "source_file"))
+        """The table's rows; a column first seen in a later file is NULL for earlier ones.
+
+        Files written by different batches may differ in layout, so they are
+        read like landed files: grouped by layout and stacked by name.
+        """
+        return read_batched_table(self.spark, self.path, self.feed)
 
 
 class FactRefresh:

@@ -34,18 +34,20 @@ from pyspark.sql.types import (
 )
 
 
-def list_parquet_files(spark: SparkSession, folder: str, name_glob: str = "*.parquet") -> DataFrame:
+def list_parquet_files(
+    spark: SparkSession, folder: str, name_glob: str = "*.parquet", recursive: bool = False
+) -> DataFrame:
     """List the Parquet files directly inside ``folder``.
 
-    The listing is not recursive and the suffix test is case-sensitive, so
-    ``X.PARQUET``, ``notes.txt`` and ``sub/x.parquet`` are not listed.
-    Zero-byte objects hold no rows and are not listed either.
+    The listing is not recursive (unless asked) and the suffix test is
+    case-sensitive, so ``X.PARQUET``, ``notes.txt`` and ``sub/x.parquet`` are
+    not listed. Zero-byte objects hold no rows and are not listed either.
     Returns ``(path string, length bigint, modification_time timestamp)``.
     """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", name_glob)
-        .option("recursiveFileLookup", "false")
+        .option("recursiveFileLookup", str(recursive).lower())
         .load(folder)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )

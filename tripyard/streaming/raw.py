@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.feeds import Feed
-from tripyard.operators.reconcile import order_columns, reconcile_feed
+from tripyard.operators.reconcile import reconcile_feed
+from tripyard.plans.incremental import read_batched_table
 from tripyard.sources.files import path_exists, scan_drifted
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -74,6 +75,5 @@ class RawStream:
         self.start(folder, name_glob, True, max_files_per_trigger).awaitTermination()
 
     def read(self) -> DataFrame:
-        """The raw rows loaded so far."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.table_path).drop(BATCH_COLUMN)
-        return order_columns(df, (*self.feed.layout, "source_file"))
+        """The raw rows loaded so far, batches of any layout stacked by name."""
+        return read_batched_table(self.spark, self.table_path, self.feed)
