@@ -222,3 +222,24 @@ def path_exists(path: str) -> bool:
         uri = "s3://" + path.split("://", 1)[1] if path.startswith(("s3a://", "s3n://")) else path
         filesystem, local = fs.FileSystem.from_uri(uri)
     return filesystem.get_file_info(local).type != fs.FileType.NotFound
+
+
+def move_path(source: str, target: str) -> None:
+    """Rename a file or folder; a metadata call on the driver.
+
+    Atomic where the store renames atomically (HDFS, local disks).
+    """
+    from pyarrow import fs
+
+    def split(path):
+        if path.startswith("file:"):
+            return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+        if "://" not in path:
+            return fs.LocalFileSystem(), path
+        uri = "s3://" + path.split("://", 1)[1] if path.startswith(("s3a://", "s3n://")) else path
+        return fs.FileSystem.from_uri(uri)
+
+    filesystem, src = split(source)
+    _, dst = split(target)
+    filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+    filesystem.move(src, dst)

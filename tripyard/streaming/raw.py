@@ -3,9 +3,10 @@
 The stream's rows are file paths, not file contents: Spark's ``binaryFile``
 source lists new files and the content column is never read. Each
 micro-batch groups its files by layout, scans them with the Parquet reader
-and writes the reconciled rows to its own folder ``batch=<id>`` in the raw
-table. A replayed batch finds its folder already committed and skips it,
-and an interrupted one is rewritten, so every file's rows land exactly once.
+and writes the reconciled rows to a hidden staging folder, which is then
+renamed to ``batch=<id>`` in the raw table. A replayed batch finds its folder
+in place and skips it, and an interrupted one is written again, so every
+file's rows land exactly once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.feeds import Feed
 from tripyard.operators.reconcile import reconcile_feed
 from tripyard.plans.incremental import read_batched_table
-from tripyard.sources.files import path_exists, scan_drifted
+from tripyard.sources.files import move_path, path_exists, scan_drifted
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_COLUMN = "batch"
@@ -47,12 +48,18 @@ class RawStream:
         self.checkpoint = checkpoint
 
     def load_batch(self, files: DataFrame, batch_id: int) -> None:
-        """Reconcile one micro-batch of files into its own folder of the raw table."""
+        """Reconcile one micro-batch of files into its own folder of the raw table.
+
+        The rows are written to a hidden staging folder first and renamed into
+        place, so readers and downstream streams see the whole batch or none.
+        """
         target = f"{self.table_path}/{BATCH_COLUMN}={batch_id}"
-        if path_exists(f"{target}/_SUCCESS") or files.isEmpty():
+        if path_exists(target) or files.isEmpty():
             return
+        staging = f"{self.table_path}/_staging/{BATCH_COLUMN}={batch_id}"
         rows = reconcile_feed(scan_drifted(self.spark, files), self.feed)
-        rows.write.mode("overwrite").parquet(target)
+        rows.write.mode("overwrite").parquet(staging)
+        move_path(staging, target)
 
     def start(
         self,
