@@ -154,19 +154,26 @@ class FactRefresh:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
 
     def _refresh_mart(self, months: list[int]) -> None:
-        """Recompute the mart rows of the touched months and keep the others."""
+        """Recompute the mart rows of the touched months; other months stay.
+
+        The mart is partitioned by month: touched months are overwritten, and
+        a touched month left without trips is overwritten with no rows.
+        """
         if not months:
             return
         fact = self.read_fact().where(F.col("month").isin(months))
-        fresh = reports.passengers_by_month_hour(fact)
-        if path_exists(self.mart_path):
-            kept = self.spark.read.parquet(self.mart_path).where(~F.col("month").isin(months))
-            fresh = kept.unionByName(fresh)
-        # Written from a checkpoint, so the files it was computed from can be replaced.
-        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(self.mart_path)
+        fresh = reports.passengers_by_month_hour(fact).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _overwrite_parts(fresh, self.mart_path, ("month",))
+            present = {r[0] for r in fresh.select("month").distinct().collect()}
+            for month in months:
+                if month not in present and path_exists(f"{self.mart_path}/month={month}"):
+                    fresh.limit(0).drop("month").write.mode("overwrite").parquet(f"{self.mart_path}/month={month}")
+        finally:
+            fresh.unpersist()
 
     def read_mart(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path).orderBy("month", "hour")
+        return self.spark.read.parquet(self.mart_path).select("month", "hour", "average_count").orderBy("month", "hour")
 
 
 STATUS_COLUMNS = ("run_id", "file_url", "attempts", "last_attempt_id", "http_status", "bytes_written", "state")
