@@ -71,6 +71,7 @@ LOG = (
 
 
 def test_status_merge_is_order_free_and_counts_copies_once(spark, scratch):
+    # Made-up copy-log rows for the test.
     u = "https://h/x/yellow_tripdata_2023-01.parquet"
     t0 = ts("2023-06-01 10:00:00")
     rows = [
