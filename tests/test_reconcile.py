@@ -49,7 +49,7 @@ def test_width_case_and_order(spark, scratch):
     write(scratch, "c.parquet", reordered)
     rows = raw_rows(spark, scratch, YELLOW)
     assert [f.name for f in rows.schema.fields] == [
-        "VendorID", "passenger_count", "total_amount", "tpep_pickup_datetime", "tpep_dropoff_datetime", "airport_fee"
+        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "total_amount", "airport_fee"
     ]
     assert all(rows.schema[c].dataType.simpleString() == "double" for c in ("VendorID", "passenger_count"))
     assert rows.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
@@ -143,3 +143,15 @@ def test_zoned_timestamps_become_new_york_wall_clock(spark, scratch):
             assert hours == [8, 8, 8, 8]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_column_order_does_not_depend_on_file_names(spark, scratch):
+    legacy_first = base().select(["tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount",
+                                  "passenger_count", "VendorID", "airport_fee"])
+    write(scratch, "a_old.parquet", legacy_first.append_column("note", pa.array(["x", None])))
+    write(scratch, "b_new.parquet", base())
+    rows = raw_rows(spark, scratch, YELLOW)
+    assert rows.columns == [
+        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
+        "total_amount", "airport_fee", "note",
+    ]

@@ -14,7 +14,7 @@ from tripyard.feeds import DEFAULT_PERIOD, FEEDS, GREEN, YELLOW, Feed, Period
 from tripyard.operators import reports
 from tripyard.functions.rules import first_failed_rule, in_period
 from tripyard.operators.clean import clean
-from tripyard.operators.reconcile import reconcile_feed
+from tripyard.operators.reconcile import order_columns, reconcile_feed
 from tripyard.operators.unify import FACT_COLUMNS, unify
 from tripyard.sources.files import list_parquet_files, scan_drifted
 from tripyard.sources.landed import feed_glob
@@ -28,11 +28,15 @@ MART_COLUMNS = ("month", "hour", "average_count")
 def raw_rows(
     spark: SparkSession, folder: str, feed: Feed, name_glob: str = "*.parquet", by: str = "name"
 ) -> DataFrame | None:
-    """The reconciled raw rows of the feed's files in ``folder``; None if there are none."""
+    """The reconciled raw rows of the feed's files in ``folder``; None if there are none.
+
+    Columns follow the feed's published layout, then ``source_file``, then any
+    other column in order of appearance, whichever file happens to sort first.
+    """
     frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob))
     if not frames:
         return None
-    return reconcile_feed(frames, feed, by)
+    return order_columns(reconcile_feed(frames, feed, by), (*feed.layout, "source_file"))
 
 
 def feed_raw_rows(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
