@@ -129,3 +129,18 @@ def test_resume_copies_only_what_is_missing(spark, scratch):
     log_rows = landing.read_copy_log(spark, log).collect()
     assert len(log_rows) == 6 and all(r["finished_at"] >= r["started_at"] for r in log_rows)
     assert {r["http_status"] for r in log_rows if r["error"] is None} == {200}
+
+
+def test_month_range_and_manifest(spark):
+    def periods(a, b):
+        return [r["period"] for r in ops.month_range(spark, a, b).collect()]
+
+    assert periods("2022-11", "2023-2") == ["2022-11", "2022-12", "2023-01", "2023-02"]
+    assert periods("2023-03", "2023-03") == ["2023-03"]
+    assert periods("2023-05", "2023-01") == []
+    with pytest.raises(ValueError):
+        ops.month_range(spark, "2023-13", "2024-01")
+    manifest = ops.build_manifest(spark, ["fhvhv", "yellow", "green", "fhv"], "2023-01", "2023-05", "https://h/d/")
+    rows = manifest.collect()
+    assert len(rows) == 20 and len({r["url"] for r in rows}) == 20
+    assert {"fhvhv/fhvhv_tripdata_2023-01.parquet", "yellow/yellow_tripdata_2023-05.parquet"} <= {r["landing_key"] for r in rows}

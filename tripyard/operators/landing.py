@@ -8,11 +8,13 @@ operator here is a grouped aggregate or an equi-join on file keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.feeds import LANDING_FEEDS
-from tripyard.functions.calendar import month_start, months_between_inclusive, valid_month
+from tripyard.functions.calendar import MONTH_PATTERN, month_start, months_between_inclusive, valid_month
 from tripyard.functions.naming import (
     feed_of_url,
     landing_key,
@@ -272,3 +274,31 @@ def orphan_objects(objects: DataFrame) -> DataFrame:
         .otherwise(F.lit("foreign"))
     )
     return objects.where(~F.coalesce(complete, F.lit(False))).select("path", kind.alias("kind"), "size")
+
+
+# Ad-hoc manifests -------------------------------------------------------------------------
+
+
+def month_range(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """Every month from ``start`` to ``end`` inclusive as ``period`` 'YYYY-MM'.
+
+    Empty when start is after end; a malformed month raises.
+    """
+    for text in (start, end):
+        if not isinstance(text, str) or not re.fullmatch(MONTH_PATTERN, text):
+            raise ValueError(f"malformed month {text!r}: write four digits, '-', and a month 1-12")
+    bounds = spark.createDataFrame([(start, end)], "start_month string, end_month string")
+    months = months_between_inclusive(month_start("start_month"), month_start("end_month"))
+    return bounds.select(F.explode(months).alias("m")).select(F.date_format("m", "yyyy-MM").alias("period"))
+
+
+def build_manifest(
+    spark: SparkSession, feeds: list[str], start: str, end: str, base_url: str, run_id: int = 0
+) -> DataFrame:
+    """The files of ``feeds`` for every month in the range, as a copy manifest."""
+    month_range(spark, start, end)
+    request = spark.createDataFrame(
+        [(run_id, list(feeds), start, end, base_url)],
+        "run_id bigint, feeds array<string>, start_month string, end_month string, base_url string",
+    )
+    return requested_files(request)
