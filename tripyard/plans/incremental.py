@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.feeds import DEFAULT_PERIOD, FEEDS, Feed, Period
-from tripyard.functions.naming import without_query
 from tripyard.functions.rules import keeps_row
 from tripyard.operators import landing as landing_ops
 from tripyard.operators import reports
