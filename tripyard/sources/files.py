@@ -173,8 +173,8 @@ def group_by_layout(spark: SparkSession, paths: list[str] | DataFrame) -> list[L
     unknown = [p for p, n, t in listed if n is None or (p, n, t) not in _FOOTER_CACHE]
     read = {}
     if unknown:
-        slices = max(1, min(len(unknown), spark.sparkContext.defaultParallelism))
-        files = spark.createDataFrame([(p,) for p in unknown], "path string").repartition(slices)
+        # A local list is spread over the default parallelism without a shuffle.
+        files = spark.createDataFrame([(p,) for p in unknown], "path string")
         read = {r["path"]: r["layout"] for r in file_layouts(files).collect()}
         if len(_FOOTER_CACHE) + len(read) > _FOOTER_CACHE_LIMIT:
             _FOOTER_CACHE.clear()
