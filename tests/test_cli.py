@@ -15,3 +15,35 @@ def test_report_to_parquet(spark, sf001, scratch):
 def test_build(spark, sf001, scratch, capsys):
     main(["build", "--landing", sf001, "--warehouse", os.path.join(scratch, "wh")])
     assert "average_amount" in capsys.readouterr().out
+
+
+def test_land_and_stream_raw(spark, sf001, scratch):
+    import datetime as dt
+    import shutil
+
+    src = os.path.join(scratch, "publisher")
+    os.makedirs(src)
+    # Made-up bytes: the copy moves files without looking inside them.
+    with open(os.path.join(src, "green_tripdata_2023-01.parquet"), "wb") as f:
+        f.write(b"PAR1 made-up bytes for the copy")
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    spark.createDataFrame(
+        [(5, dt.datetime(2023, 6, 1), ["green"], "2023-01", "2023-01", f"file://{src}/")],
+        "run_id bigint, requested_at timestamp_ntz, feeds array<string>, start_month string, end_month string, base_url string",
+    ).write.parquet(os.path.join(scratch, "req"))
+    for name in os.listdir(os.path.join(scratch, "req")):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(scratch, "req", name), os.path.join(landing_dir, "landing_requests.parquet"))
+    root = os.path.join(scratch, "landed")
+    main(["land", "--landing", landing_dir, "--root", root, "--warehouse", os.path.join(scratch, "wh")])
+    assert os.path.exists(os.path.join(root, "runs", "0000000000005", "green", "green_tripdata_2023-01.parquet"))
+
+    shutil.copy(os.path.join(sf001, "green_trips.parquet"), landing_dir)
+    table = os.path.join(scratch, "raw_green")
+    main(["stream-raw", "green", "--landing", landing_dir, "--table", table,
+          "--checkpoint", os.path.join(scratch, "ck"), "--once"])
+    from tripyard.feeds import GREEN
+    from tripyard.plans.incremental import read_batched_table
+
+    assert read_batched_table(spark, table, GREEN).count() == spark.read.parquet(os.path.join(sf001, "green_trips.parquet")).count()
