@@ -21,8 +21,15 @@ TRANSFER_LOG_SCHEMA = (
 )
 
 
-def copy_log_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet") -> DataFrame:
-    return spark.readStream.schema(TRANSFER_LOG_SCHEMA).option("pathGlobFilter", name_glob).parquet(folder)
+def copy_log_stream(
+    spark: SparkSession, folder: str, name_glob: str = "*.parquet", max_files_per_trigger: int = 256
+) -> DataFrame:
+    return (
+        spark.readStream.schema(TRANSFER_LOG_SCHEMA)
+        .option("pathGlobFilter", name_glob)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(folder)
+    )
 
 
 def file_state_stream(log: DataFrame) -> DataFrame:

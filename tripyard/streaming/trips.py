@@ -21,13 +21,20 @@ from tripyard.operators.clean import clean
 from tripyard.operators.unify import FACT_COLUMNS, unify
 
 
-def raw_row_stream(spark: SparkSession, feed: Feed, raw_path: str) -> DataFrame:
+# Raw-table files one micro-batch reads at most, so a backlog is worked off in
+# bounded steps instead of one huge batch.
+MAX_FILES_PER_TRIGGER = 256
+
+
+def raw_row_stream(
+    spark: SparkSession, feed: Feed, raw_path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """The core columns of a raw table as a stream of rows."""
     schema = (
         f"VendorID double, passenger_count double, total_amount double, "
         f"{feed.pickup_col} timestamp_ntz, {feed.dropoff_col} timestamp_ntz, source_file string"
     )
-    return spark.readStream.schema(schema).parquet(raw_path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(raw_path)
 
 
 def unified_stream(spark: SparkSession, raw_paths: dict[str, str], period: Period = DEFAULT_PERIOD) -> DataFrame:
