@@ -142,8 +142,9 @@ def amount_anomalies_by_month(trips: DataFrame) -> DataFrame:
     )
 
 
-# Rank accuracy of the quantile sketches: rank error at most n / 10000.
-QUANTILE_ACCURACY = 10000
+# Rank accuracy of the quantile sketches: rank error at most n / 1000, a tenth of
+# what the reports allow, with partial sketches small enough to shuffle per task.
+QUANTILE_ACCURACY = 1000
 
 
 def amount_quantiles_by_month(trips: DataFrame) -> DataFrame:
@@ -178,7 +179,9 @@ def duration_quantiles_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++): 1%,
+# so the 5% the report allows is five deviations away. Each partial sketch is
+# about 16 KB per task and group.
 DISTINCT_RSD = 0.01
 
 
