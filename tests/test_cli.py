@@ -31,7 +31,7 @@ def test_land_and_stream_raw(spark, sf001, scratch):
     spark.createDataFrame(
         [(5, dt.datetime(2023, 6, 1), ["green"], "2023-01", "2023-01", f"file://{src}/")],
         "run_id bigint, requested_at timestamp_ntz, feeds array<string>, start_month string, end_month string, base_url string",
-    ).write.parquet(os.path.join(scratch, "req"))
+    ).coalesce(1).write.parquet(os.path.join(scratch, "req"))
     for name in os.listdir(os.path.join(scratch, "req")):
         if name.endswith(".parquet"):
             shutil.copy(os.path.join(scratch, "req", name), os.path.join(landing_dir, "landing_requests.parquet"))
@@ -47,3 +47,10 @@ def test_land_and_stream_raw(spark, sf001, scratch):
     from tripyard.plans.incremental import read_batched_table
 
     assert read_batched_table(spark, table, GREEN).count() == spark.read.parquet(os.path.join(sf001, "green_trips.parquet")).count()
+
+
+def test_report_with_a_shorter_period(spark, sf001, scratch):
+    out = os.path.join(scratch, "out")
+    main(["report", "monthly_average_amount", "--landing", sf001, "--output", out,
+          "--start", "2023-02-01 00:00:00", "--end", "2023-04-01 00:00:00"])
+    assert [r["month"] for r in spark.read.parquet(out).orderBy("month").collect()] == [2, 3]

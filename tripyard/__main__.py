@@ -13,10 +13,11 @@ The session comes from the environment (spark-submit settings); set
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
-from tripyard.feeds import FEEDS
+from tripyard.feeds import DEFAULT_PERIOD, FEEDS, Period
 from tripyard.plans import build, landing, quality, reports
 from tripyard.sources.landed import feed_glob, landing_requests
 from tripyard.sources.tables import TableStore
@@ -58,6 +59,11 @@ REPORTS = {
 }
 
 
+def _period_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--start", default=DEFAULT_PERIOD.start, help="first pickup kept, wall clock")
+    parser.add_argument("--end", default=DEFAULT_PERIOD.end, help="first pickup no longer kept")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripyard", description="Trip-feed jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -66,11 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--landing", required=True)
     b.add_argument("--warehouse", required=True)
     b.add_argument("--format", default="parquet")
+    _period_arguments(b)
 
     r = sub.add_parser("report", help="run one report straight from the landed files")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--landing", required=True)
     r.add_argument("--output", help="write the rows as Parquet here instead of printing them")
+    _period_arguments(r)
 
     lnd = sub.add_parser("land", help="copy every file the landing requests name")
     lnd.add_argument("--landing", required=True, help="folder holding landing_requests.parquet")
@@ -91,9 +99,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
     if args.command == "build":
         store = TableStore(spark, args.warehouse, table_format=args.format)
-        build.build_all(spark, store, args.landing).show()
+        build.build_all(spark, store, args.landing, Period(args.start, args.end)).show()
     elif args.command == "report":
-        df = REPORTS[args.name](spark, args.landing)
+        job = REPORTS[args.name]
+        if "period" in inspect.signature(job).parameters:
+            df = job(spark, args.landing, period=Period(args.start, args.end))
+        else:
+            df = job(spark, args.landing)
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         else:

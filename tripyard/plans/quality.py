@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.feeds import DEFAULT_PERIOD, GREEN, YELLOW, Feed
+from tripyard.feeds import DEFAULT_PERIOD, GREEN, YELLOW, Feed, Period
 from tripyard.operators import quality
 from tripyard.operators.clean import rejected
 from tripyard.operators.drift import drift_report
@@ -25,9 +25,9 @@ def _per_feed(spark: SparkSession, landing: str, fn) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def file_row_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
+def file_row_reconciliation(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per landed file: rows read, kept by cleaning and rejected."""
-    return _per_feed(spark, landing, quality.file_row_reconciliation)
+    return _per_feed(spark, landing, lambda raw, f: quality.file_row_reconciliation(raw, f, period))
 
 
 def late_trip_rows(spark: SparkSession, landing: str) -> DataFrame:
@@ -50,21 +50,23 @@ def vendor_code_counts(spark: SparkSession, landing: str) -> DataFrame:
     return _per_feed(spark, landing, quality.vendor_code_counts)
 
 
-def pickup_month_coverage(spark: SparkSession, landing: str) -> DataFrame:
+def pickup_month_coverage(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Rows per feed and pickup month, marking the cleaned period."""
-    return _per_feed(spark, landing, quality.pickup_month_coverage)
+    return _per_feed(spark, landing, lambda raw, f: quality.pickup_month_coverage(raw, f, period))
 
 
-def quarantine_rejected(spark: SparkSession, store: TableStore, landing: str) -> None:
+def quarantine_rejected(
+    spark: SparkSession, store: TableStore, landing: str, period: Period = DEFAULT_PERIOD
+) -> None:
     """Write every rejected row of both feeds, with its first failed rule."""
-    rows = _per_feed(spark, landing, lambda raw, f: rejected(raw, f, DEFAULT_PERIOD))
+    rows = _per_feed(spark, landing, lambda raw, f: rejected(raw, f, period))
     store.replace(rows, store.trusted(QUARANTINE))
 
 
-def rejected_trips(spark: SparkSession, landing: str) -> DataFrame:
+def rejected_trips(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Quarantine the rejected rows beside the trusted tables and return them."""
     store = TableStore.fresh(spark)
-    quarantine_rejected(spark, store, landing)
+    quarantine_rejected(spark, store, landing, period)
     return store.read(store.trusted(QUARANTINE))
 
 

@@ -45,69 +45,71 @@ def kept_raw_rows(
     return one(YELLOW).unionByName(one(GREEN))
 
 
-def monthly_average_amount(spark: SparkSession, landing: str) -> DataFrame:
+def monthly_average_amount(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Mean total amount per cleaned yellow trip by pickup month."""
-    return reports.monthly_average_amount(unified_trips(spark, landing))
+    return reports.monthly_average_amount(unified_trips(spark, landing, period))
 
 
-def hourly_average_passengers(spark: SparkSession, landing: str, year: int = 2023, month: int = 5) -> DataFrame:
+def hourly_average_passengers(
+    spark: SparkSession, landing: str, year: int = 2023, month: int = 5, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Mean passenger count per trip by pickup hour in one month, feeds pooled."""
-    return reports.hourly_average_passengers(unified_trips(spark, landing), year, month)
+    return reports.hourly_average_passengers(unified_trips(spark, landing, period), year, month)
 
 
-def monthly_average_amount_by_feed(spark: SparkSession, landing: str) -> DataFrame:
+def monthly_average_amount_by_feed(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Mean total amount per trip by feed and pickup month."""
-    return reports.monthly_average_amount_by_feed(unified_trips(spark, landing))
+    return reports.monthly_average_amount_by_feed(unified_trips(spark, landing, period))
 
 
-def hourly_average_passengers_by_feed(spark: SparkSession, landing: str) -> DataFrame:
+def hourly_average_passengers_by_feed(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Mean passenger count per trip by feed, pickup month and hour."""
-    return reports.hourly_average_passengers_by_feed(unified_trips(spark, landing))
+    return reports.hourly_average_passengers_by_feed(unified_trips(spark, landing, period))
 
 
-def monthly_trip_counts(spark: SparkSession, landing: str) -> DataFrame:
+def monthly_trip_counts(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trip counts and the sums behind the monthly means."""
-    return reports.monthly_trip_counts(unified_trips(spark, landing))
+    return reports.monthly_trip_counts(unified_trips(spark, landing, period))
 
 
-def daily_trip_counts(spark: SparkSession, landing: str) -> DataFrame:
+def daily_trip_counts(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trips and mean amount per feed and pickup date."""
-    return reports.daily_trip_counts(unified_trips(spark, landing))
+    return reports.daily_trip_counts(unified_trips(spark, landing, period))
 
 
-def vendor_share_by_month(spark: SparkSession, landing: str) -> DataFrame:
+def vendor_share_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each vendor's share of cleaned trips per feed and month."""
-    return reports.vendor_share_by_month(unified_trips(spark, landing))
+    return reports.vendor_share_by_month(unified_trips(spark, landing, period))
 
 
-def trip_duration_by_month(spark: SparkSession, landing: str) -> DataFrame:
+def trip_duration_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Mean and longest trip duration per feed and month."""
-    return reports.trip_duration_by_month(unified_trips(spark, landing))
+    return reports.trip_duration_by_month(unified_trips(spark, landing, period))
 
 
-def amount_anomalies_by_month(spark: SparkSession, landing: str) -> DataFrame:
+def amount_anomalies_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Missing, zero and negative amounts among cleaned trips."""
-    return reports.amount_anomalies_by_month(unified_trips(spark, landing))
+    return reports.amount_anomalies_by_month(unified_trips(spark, landing, period))
 
 
-def amount_quantiles_by_month(spark: SparkSession, landing: str) -> DataFrame:
+def amount_quantiles_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Estimated amount quantiles per feed and month."""
-    return reports.amount_quantiles_by_month(unified_trips(spark, landing))
+    return reports.amount_quantiles_by_month(unified_trips(spark, landing, period))
 
 
-def duration_quantiles_by_hour(spark: SparkSession, landing: str) -> DataFrame:
+def duration_quantiles_by_hour(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Estimated duration quantiles per pickup hour."""
-    return reports.duration_quantiles_by_hour(unified_trips(spark, landing))
+    return reports.duration_quantiles_by_hour(unified_trips(spark, landing, period))
 
 
-def approx_distinct_routes_by_month(spark: SparkSession, landing: str) -> DataFrame:
+def approx_distinct_routes_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Estimated distinct zone pairs per feed and month."""
-    return reports.approx_distinct_routes_by_month(kept_raw_rows(spark, landing))
+    return reports.approx_distinct_routes_by_month(kept_raw_rows(spark, landing, period=period))
 
 
-def top_pickup_zones_by_month(spark: SparkSession, landing: str) -> DataFrame:
+def top_pickup_zones_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Five busiest pickup zones per feed and month."""
-    return reports.top_pickup_zones_by_month(kept_raw_rows(spark, landing))
+    return reports.top_pickup_zones_by_month(kept_raw_rows(spark, landing, period=period))
 
 
 def cleaning_funnel(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -118,11 +120,11 @@ def cleaning_funnel(spark: SparkSession, landing: str, period: Period = DEFAULT_
     )
 
 
-def fare_component_mismatches(spark: SparkSession, landing: str) -> DataFrame:
+def fare_component_mismatches(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Cleaned trips whose total differs from the sum of its charges, per feed and month."""
-    return reports.fare_component_mismatches(kept_raw_rows(spark, landing, ("total_amount", "components")))
+    return reports.fare_component_mismatches(kept_raw_rows(spark, landing, ("total_amount", "components"), period))
 
 
-def payment_mix_by_month(spark: SparkSession, landing: str) -> DataFrame:
+def payment_mix_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trips, share and mean tip per payment type among cleaned trips, per feed and month."""
-    return reports.payment_mix_by_month(kept_raw_rows(spark, landing, ("payment_type", "tip_amount")))
+    return reports.payment_mix_by_month(kept_raw_rows(spark, landing, ("payment_type", "tip_amount"), period))
