@@ -144,3 +144,13 @@ def test_month_range_and_manifest(spark):
     rows = manifest.collect()
     assert len(rows) == 20 and len({r["url"] for r in rows}) == 20
     assert {"fhvhv/fhvhv_tripdata_2023-01.parquet", "yellow/yellow_tripdata_2023-05.parquet"} <= {r["landing_key"] for r in rows}
+
+
+def test_month_with_line_break_is_malformed(spark):
+    t = dt.datetime(2023, 6, 1)
+    rows = [(1, t, ["yellow"], "2023-01\n", "2023-02", "http://h/x/"), (2, t, ["yellow"], "2023-01", "2023-02\r\n", "http://h/x/")]
+    requests = _requests(spark, rows)
+    assert ops.requested_files(requests).count() == 0
+    assert [r["valid"] for r in ops.request_validity(requests).orderBy("run_id").collect()] == [False, False]
+    with pytest.raises(ValueError):
+        ops.month_range(spark, "2023-01\n", "2023-02")

@@ -21,12 +21,15 @@ def duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column:
 
 
 # A month written as four digits, '-', and 1-9 or 01-12, with no blanks.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2]|[1-9])$"
+MONTH_PATTERN = r"[0-9]{4}-(0[1-9]|1[0-2]|[1-9])"
 
 
 def valid_month(text: str | Column) -> Column:
-    """True when the text is a well-formed month; NULL text is not."""
-    return F.coalesce(_col(text).rlike(MONTH_PATTERN), F.lit(False))
+    """True when the whole text is a well-formed month; NULL text is not.
+
+    Anchored at the very end of the text, so a trailing line break does not pass.
+    """
+    return F.coalesce(_col(text).rlike(f"^(?:{MONTH_PATTERN})\\z"), F.lit(False))
 
 
 def month_start(text: str | Column) -> Column:
