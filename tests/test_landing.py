@@ -154,3 +154,18 @@ def test_month_with_line_break_is_malformed(spark):
     assert [r["valid"] for r in ops.request_validity(requests).orderBy("run_id").collect()] == [False, False]
     with pytest.raises(ValueError):
         ops.month_range(spark, "2023-01\n", "2023-02")
+
+
+def test_land_months(spark, scratch):
+    src = os.path.join(scratch, "publisher")
+    os.makedirs(src)
+    with open(os.path.join(src, "fhv_tripdata_2023-12.parquet"), "wb") as f:
+        f.write(os.urandom(64))
+    root = os.path.join(scratch, "landing")
+    rows = landing.land_months(
+        spark, ["fhv"], "2023-12", "2024-01", f"file://{src}", root, TableStore(spark, os.path.join(scratch, "t")), run_id=42
+    ).collect()
+    assert sorted((r["period"], r["status"]) for r in rows) == [("2023-12", "landed"), ("2024-01", "failed")]
+    assert os.path.exists(os.path.join(root, "runs", "0000000000042", "fhv", "fhv_tripdata_2023-12.parquet"))
+    with pytest.raises(ValueError):
+        landing.land_months(spark, ["fhv"], "2023-1-", "2024-01", f"file://{src}", root, TableStore(spark, scratch))

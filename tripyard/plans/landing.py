@@ -170,6 +170,26 @@ def land(
     return _record(spark, results, store, log_path or f"{root.rstrip('/')}/copy_log")
 
 
+def land_months(
+    spark: SparkSession,
+    feeds: list[str],
+    start: str,
+    end: str,
+    base_url: str,
+    root: str,
+    store: TableStore,
+    run_id: int = 0,
+    timeout_s: float = REQUEST_TIMEOUT_S,
+) -> DataFrame:
+    """Land every file of ``feeds`` for the months ``start`` to ``end`` as one run.
+
+    A malformed month raises before anything is copied.
+    """
+    manifest = ops.build_manifest(spark, feeds, start, end, base_url, run_id)
+    results = copy_files(spark, manifest, root, timeout_s)
+    return _record(spark, results, store, f"{root.rstrip('/')}/copy_log")
+
+
 def resume(
     spark: SparkSession,
     requests: DataFrame,
