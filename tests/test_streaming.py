@@ -90,3 +90,10 @@ def test_landing_stream_counts_redelivered_rows_once(spark, sf001, scratch):
     landing_stream.start_landing_status(spark, src, out, ck, available_now=True).awaitTermination()
     expected = landing_jobs.landing_status(spark, sf001)
     assert bag(spark.read.parquet(out).collect()) == bag(expected.collect())
+
+
+def test_stream_mart_keeps_catalog_table_current(spark, sf001):
+    jobs.stream_hourly_mart(spark, sf001)
+    rows = spark.table("trusted.passenger_by_hour").orderBy("month", "hour").collect()
+    _, expected = duck_rows(sf001, duckdb_sql.HOURLY_MART)
+    assert [tuple(r) for r in rows] == [tuple(r) for r in expected]

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.naming import without_query
 from tripyard.operators import landing as ops
+from tripyard.streaming.trips import overwrite_output
 
 TRANSFER_LOG_SCHEMA = (
     "attempt_id bigint, run_id bigint, url string, content_disposition string, http_status int, "
@@ -62,13 +63,10 @@ def start_landing_status(
 ) -> StreamingQuery:
     """Keep ``(feed, state, files, landed_bytes)`` current at ``out_path``."""
 
-    def write(per_file: DataFrame, batch_id: int) -> None:
-        _summary(per_file).write.mode("overwrite").parquet(out_path)
-
     writer = (
         file_state_stream(copy_log_stream(spark, folder, name_glob))
         .writeStream.outputMode("complete")
-        .foreachBatch(write)
+        .foreachBatch(overwrite_output(out_path, _summary))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

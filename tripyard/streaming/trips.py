@@ -71,26 +71,47 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
 
-def _overwrite_with(path: str, finish):
+def overwrite_output(path: str, finish=None, table: str | None = None):
+    """A micro-batch writer that replaces the output with the batch's rows.
+
+    With ``table`` the output is also the catalog table of that name, kept at
+    ``path``; its namespace is created beside it when missing.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(path)
+        rows = finish(batch) if finish else batch
+        writer = rows.write.format("parquet").mode("overwrite")
+        if table:
+            namespace = table.split(".")[0]
+            beside = path.rstrip("/").rsplit("/", 1)[0]
+            batch.sparkSession.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{beside}/{namespace}.db'")
+            writer.option("path", path).saveAsTable(table)
+        else:
+            writer.save(path)
 
     return write
 
 
-def _start_complete(aggregate: DataFrame, path: str, checkpoint: str, finish, available_now: bool) -> StreamingQuery:
+def _start_complete(
+    aggregate: DataFrame, path: str, checkpoint: str, finish, available_now: bool, table: str | None = None
+) -> StreamingQuery:
     writer = (
         aggregate.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_with(path, finish))
+        .foreachBatch(overwrite_output(path, finish, table))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
 
 
 def start_hourly_mart(
-    spark: SparkSession, raw_paths: dict[str, str], mart_path: str, checkpoint: str, available_now: bool = False
+    spark: SparkSession,
+    raw_paths: dict[str, str],
+    mart_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    table: str | None = "trusted.passenger_by_hour",
 ) -> StreamingQuery:
-    """Keep the month-by-hour mean passenger count current."""
+    """Keep the month-by-hour mean passenger count current, as ``table`` at ``mart_path``."""
     agg = (
         unified_stream(spark, raw_paths)
         .groupBy(F.month("pickup_datetime").alias("month"), F.hour("pickup_datetime").alias("hour"))
@@ -98,9 +119,9 @@ def start_hourly_mart(
     )
 
     def finish(df: DataFrame) -> DataFrame:
-        return df.select("month", "hour", F.round("mean", 2).alias("average_count"))
+        return df.select("month", "hour", F.round("mean", 2).alias("average_count")).orderBy("month", "hour")
 
-    return _start_complete(agg, mart_path, checkpoint, finish, available_now)
+    return _start_complete(agg, mart_path, checkpoint, finish, available_now, table)
 
 
 def start_monthly_average_amount(
