@@ -34,6 +34,7 @@ def spark():
         .appName("tripyard-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tripyard-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
