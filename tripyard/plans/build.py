@@ -7,6 +7,8 @@ earlier tables as they were.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ from tripyard.sources.files import list_parquet_files, scan_drifted
 from tripyard.sources.landed import feed_glob
 from tripyard.sources.tables import TableStore
 
+def side_by_side(*jobs):
+    """Run independent jobs from separate threads so Spark can schedule them together.
+
+    Each feed's stage is its own Spark job; submitted together they share the
+    cluster instead of queueing. Returns the results in order; the first
+    error is raised.
+    """
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 UNIFIED = "taxi_data_unified"
 MART = "passenger_by_hour"
 MART_COLUMNS = ("month", "hour", "average_count")
@@ -47,11 +63,15 @@ def feed_raw_rows(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     return rows
 
 
+def raw_by_feed(spark: SparkSession, landing: str, feeds: tuple[Feed, ...] = (YELLOW, GREEN)) -> list[DataFrame]:
+    """Raw rows of each feed; the feeds' listings and footers are read side by side."""
+    return side_by_side(*[lambda f=f: feed_raw_rows(spark, landing, f) for f in feeds])
+
+
 def unified_trips(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The unified fact computed straight from the landed files, without writing."""
-    return unify(
-        [(feed, clean(feed_raw_rows(spark, landing, feed), feed, period)) for feed in (YELLOW, GREEN)]
-    )
+    feeds = (YELLOW, GREEN)
+    return unify([(f, clean(raw, f, period)) for f, raw in zip(feeds, raw_by_feed(spark, landing, feeds))])
 
 
 def build_raw(
@@ -108,11 +128,12 @@ def build_all(
 ) -> DataFrame:
     """Run every stage in order and return the yellow monthly average amounts."""
     globs = globs or {name: feed_glob(name) for name in FEEDS}
-    for feed in (YELLOW, GREEN):
-        if not build_raw(spark, store, feed, landing, globs[feed.name]) and not store.exists(store.raw(feed.name)):
+    feeds = (YELLOW, GREEN)
+    written = side_by_side(*[lambda f=f: build_raw(spark, store, f, landing, globs[f.name]) for f in feeds])
+    for feed, ok in zip(feeds, written):
+        if not ok and not store.exists(store.raw(feed.name)):
             raise FileNotFoundError(f"no {feed.name} files in {landing} and no earlier raw table")
-    for feed in (YELLOW, GREEN):
-        build_trusted(store, feed, period)
+    side_by_side(*[lambda f=f: build_trusted(store, f, period) for f in feeds])
     build_unified(store)
     build_hourly_mart(store)
     return reports.monthly_average_amount(read_unified(store))
@@ -154,9 +175,12 @@ def clean_green(spark: SparkSession, landing: str) -> DataFrame:
 
 def _through_unified(spark: SparkSession, landing: str) -> TableStore:
     store = TableStore.fresh(spark)
-    for feed in (YELLOW, GREEN):
+
+    def feed_tables(feed: Feed) -> None:
         build_raw(spark, store, feed, landing, feed_glob(feed.name))
         build_trusted(store, feed)
+
+    side_by_side(*[lambda f=f: feed_tables(f) for f in (YELLOW, GREEN)])
     build_unified(store)
     return store
 
@@ -197,18 +221,22 @@ def invariant_checks(
 ) -> DataFrame:
     """Pass or fail per check that the written tables agree with each other and the input."""
     feeds = (YELLOW, GREEN)
-    raw_ok = kept_ok = True
-    trusted_total = 0
-    for feed in feeds:
+
+    def feed_counts(feed: Feed) -> tuple[int, int, int, int]:
         raw = store.read(store.raw(feed.name))
         counts = raw.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(first_failed_rule(feed, period).isNotNull()).alias("rejected"),
         ).first()
         trusted = store.read(store.trusted(feed.name)).count()
+        return counts["rows"], counts["rejected"], trusted, _input_rows(spark, landing, feed)
+
+    raw_ok = kept_ok = True
+    trusted_total = 0
+    for rows, rejected_rows, trusted, input_rows in side_by_side(*[lambda f=f: feed_counts(f) for f in feeds]):
         trusted_total += trusted
-        raw_ok &= counts["rows"] == _input_rows(spark, landing, feed)
-        kept_ok &= trusted + counts["rejected"] == counts["rows"]
+        raw_ok &= rows == input_rows
+        kept_ok &= trusted + rejected_rows == rows
     unified = read_unified(store)
     facts = unified.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -12,7 +12,7 @@ from tripyard.operators import quality
 from tripyard.operators.clean import rejected
 from tripyard.operators.drift import drift_report
 from tripyard.operators.reconcile import reconcile_feed
-from tripyard.plans.build import feed_raw_rows
+from tripyard.plans.build import raw_by_feed, side_by_side
 from tripyard.sources.files import group_by_layout, list_parquet_files, scan_layout
 from tripyard.sources.landed import feed_glob
 from tripyard.sources.tables import TableStore
@@ -21,7 +21,8 @@ QUARANTINE = "rejected_trips"
 
 
 def _per_feed(spark: SparkSession, landing: str, fn) -> DataFrame:
-    frames = [fn(feed_raw_rows(spark, landing, f), f) for f in (YELLOW, GREEN)]
+    feeds = (YELLOW, GREEN)
+    frames = [fn(raw, f) for f, raw in zip(feeds, raw_by_feed(spark, landing, feeds))]
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -88,7 +89,5 @@ def feed_drift(spark: SparkSession, folder: str, feed: Feed, name_glob: str) ->
 
 def schema_drift_report(spark: SparkSession, landing: str) -> DataFrame:
     """Per layout and raw column: renamed, retyped or missing."""
-    return reduce(
-        DataFrame.unionByName,
-        [feed_drift(spark, landing, f, feed_glob(f.name)) for f in (YELLOW, GREEN)],
-    )
+    drifts = side_by_side(*[lambda f=f: feed_drift(spark, landing, f, feed_glob(f.name)) for f in (YELLOW, GREEN)])
+    return reduce(DataFrame.unionByName, drifts)

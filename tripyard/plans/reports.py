@@ -16,7 +16,7 @@ from tripyard.feeds import DEFAULT_PERIOD, GREEN, YELLOW, Feed, Period
 from tripyard.functions.rules import keeps_row
 from tripyard.operators import reports
 from tripyard.operators.clean import funnel
-from tripyard.plans.build import feed_raw_rows, unified_trips
+from tripyard.plans.build import raw_by_feed, unified_trips
 
 
 def kept_raw_rows(
@@ -30,8 +30,7 @@ def kept_raw_rows(
     The column ``components`` is the sum of the feed's fare components.
     """
 
-    def one(feed: Feed) -> DataFrame:
-        raw = feed_raw_rows(spark, landing, feed)
+    def one(feed: Feed, raw: DataFrame) -> DataFrame:
         extra = {"components": reports.components_sum(raw.columns)}
         return (
             raw.where(keeps_row(feed, period))
@@ -42,7 +41,8 @@ def kept_raw_rows(
             )
         )
 
-    return one(YELLOW).unionByName(one(GREEN))
+    yellow, green = raw_by_feed(spark, landing, (YELLOW, GREEN))
+    return one(YELLOW, yellow).unionByName(one(GREEN, green))
 
 
 def monthly_average_amount(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -114,9 +114,10 @@ def top_pickup_zones_by_month(spark: SparkSession, landing: str, period: Period
 
 def cleaning_funnel(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Rows left after each cleaning rule, per feed."""
+    feeds = (YELLOW, GREEN)
     return reduce(
         DataFrame.unionByName,
-        [funnel(feed_raw_rows(spark, landing, f), f, period) for f in (YELLOW, GREEN)],
+        [funnel(raw, f, period) for f, raw in zip(feeds, raw_by_feed(spark, landing, feeds))],
     )
 
 

@@ -19,11 +19,13 @@ from tripyard.streaming.raw import RawStream
 
 
 def _raw_streams(spark: SparkSession, landing: str, root: str, feeds=("yellow", "green")) -> dict[str, RawStream]:
-    streams = {}
-    for name in feeds:
-        stream = RawStream(spark, FEEDS[name], f"{root}/raw/{name}", f"{root}/checkpoints/raw_{name}")
-        stream.run_available(landing, feed_glob(name))
-        streams[name] = stream
+    """Run the feeds' raw streams together on what has arrived, then stop them."""
+    streams = {
+        name: RawStream(spark, FEEDS[name], f"{root}/raw/{name}", f"{root}/checkpoints/raw_{name}") for name in feeds
+    }
+    running = [s.start(landing, feed_glob(name), available_now=True) for name, s in streams.items()]
+    for query in running:
+        query.awaitTermination()
     return streams
 
 
