@@ -210,17 +210,24 @@ def scan_drifted(spark: SparkSession, paths: list[str] | DataFrame) -> list[Data
     return [scan_layout(spark, g) for g in group_by_layout(spark, paths)]
 
 
+def arrow_filesystem(path: str):
+    """``(pyarrow filesystem, path within it)`` for a local path or a storage URI."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    if path.startswith(("s3a://", "s3n://")):
+        path = "s3://" + path.split("://", 1)[1]
+    return fs.FileSystem.from_uri(path)
+
+
 def path_exists(path: str) -> bool:
     """Whether a file or folder exists; a metadata call on the driver."""
     from pyarrow import fs
 
-    if path.startswith("file:"):
-        filesystem, local = fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    elif "://" not in path:
-        filesystem, local = fs.LocalFileSystem(), path
-    else:
-        uri = "s3://" + path.split("://", 1)[1] if path.startswith(("s3a://", "s3n://")) else path
-        filesystem, local = fs.FileSystem.from_uri(uri)
+    filesystem, local = arrow_filesystem(path)
     return filesystem.get_file_info(local).type != fs.FileType.NotFound
 
 
@@ -229,17 +236,7 @@ def move_path(source: str, target: str) -> None:
 
     Atomic where the store renames atomically (HDFS, local disks).
     """
-    from pyarrow import fs
-
-    def split(path):
-        if path.startswith("file:"):
-            return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-        if "://" not in path:
-            return fs.LocalFileSystem(), path
-        uri = "s3://" + path.split("://", 1)[1] if path.startswith(("s3a://", "s3n://")) else path
-        return fs.FileSystem.from_uri(uri)
-
-    filesystem, src = split(source)
-    _, dst = split(target)
+    filesystem, src = arrow_filesystem(source)
+    _, dst = arrow_filesystem(target)
     filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
     filesystem.move(src, dst)
