@@ -17,6 +17,8 @@ CASES = [
     (quality.vendor_code_counts, duckdb_sql.VENDOR_CODE_COUNTS),
     (quality.pickup_month_coverage, duckdb_sql.PICKUP_MONTH_COVERAGE),
     (quality.duplicate_trip_rows, duckdb_sql.DUPLICATE_TRIP_ROWS),
+    (quality.schema_drift_report, duckdb_sql.SCHEMA_DRIFT_REPORT),
+    (quality.raw_column_profile, duckdb_sql.RAW_COLUMN_PROFILE),
 ]
 
 

@@ -538,3 +538,88 @@ per_type AS (
 SELECT feed, month, payment_type, trips, trips / sum(trips) OVER (PARTITION BY feed, month) AS share, mean_tip
 FROM per_type
 """
+
+# Raw table columns and Spark types, per feed, in raw column order.
+_RAW_COLUMNS = """
+raw_columns(feed, position, raw_column, raw_type) AS (
+  VALUES
+    ('yellow', 1, 'VendorID', 'double'), ('yellow', 2, 'tpep_pickup_datetime', 'timestamp_ntz'),
+    ('yellow', 3, 'tpep_dropoff_datetime', 'timestamp_ntz'), ('yellow', 4, 'passenger_count', 'double'),
+    ('yellow', 5, 'trip_distance', 'double'), ('yellow', 6, 'RatecodeID', 'double'),
+    ('yellow', 7, 'store_and_fwd_flag', 'string'), ('yellow', 8, 'PULocationID', 'double'),
+    ('yellow', 9, 'DOLocationID', 'double'), ('yellow', 10, 'payment_type', 'double'),
+    ('yellow', 11, 'fare_amount', 'double'), ('yellow', 12, 'extra', 'double'),
+    ('yellow', 13, 'mta_tax', 'double'), ('yellow', 14, 'tip_amount', 'double'),
+    ('yellow', 15, 'tolls_amount', 'double'), ('yellow', 16, 'improvement_surcharge', 'double'),
+    ('yellow', 17, 'total_amount', 'double'), ('yellow', 18, 'congestion_surcharge', 'double'),
+    ('yellow', 19, 'airport_fee', 'double'), ('yellow', 20, 'source_file', 'string'),
+    ('yellow', 21, 'note', 'string'),
+    ('green', 1, 'VendorID', 'double'), ('green', 2, 'lpep_pickup_datetime', 'timestamp_ntz'),
+    ('green', 3, 'lpep_dropoff_datetime', 'timestamp_ntz'), ('green', 4, 'store_and_fwd_flag', 'string'),
+    ('green', 5, 'RatecodeID', 'double'), ('green', 6, 'PULocationID', 'double'),
+    ('green', 7, 'DOLocationID', 'double'), ('green', 8, 'passenger_count', 'double'),
+    ('green', 9, 'trip_distance', 'double'), ('green', 10, 'fare_amount', 'double'),
+    ('green', 11, 'extra', 'double'), ('green', 12, 'mta_tax', 'double'),
+    ('green', 13, 'tip_amount', 'double'), ('green', 14, 'tolls_amount', 'double'),
+    ('green', 15, 'ehail_fee', 'double'), ('green', 16, 'improvement_surcharge', 'double'),
+    ('green', 17, 'total_amount', 'double'), ('green', 18, 'payment_type', 'double'),
+    ('green', 19, 'trip_type', 'double'), ('green', 20, 'congestion_surcharge', 'double'),
+    ('green', 21, 'source_file', 'string')
+)"""
+
+SCHEMA_DRIFT_REPORT = f"""
+WITH {_RAW_COLUMNS.strip()},
+layouts(layout, feed) AS (
+  VALUES ('yellow_trips', 'yellow'), ('yellow_trips_legacy', 'yellow'), ('green_trips', 'green')
+),
+file_columns AS (
+  SELECT table_name AS layout, column_name,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        ELSE lower(data_type) END AS type_in_file
+  FROM information_schema.columns
+  WHERE table_name IN ('yellow_trips', 'yellow_trips_legacy', 'green_trips')
+)
+SELECT l.layout, r.raw_column, f.column_name AS column_in_file, f.type_in_file, r.raw_type,
+       coalesce(f.column_name <> r.raw_column, false) AS renamed,
+       coalesce(f.type_in_file <> r.raw_type, false) AS retyped,
+       f.column_name IS NULL AS missing
+FROM layouts l
+JOIN raw_columns r ON r.feed = l.feed
+LEFT JOIN file_columns f ON f.layout = l.layout AND lower(f.column_name) = lower(r.raw_column)
+"""
+
+_YELLOW_DOUBLES = (
+    "VendorID", "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
+)
+_GREEN_DOUBLES = (
+    "VendorID", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+    "improvement_surcharge", "total_amount", "payment_type", "trip_type", "congestion_surcharge",
+)
+
+
+def _long(feed: str, table: str, columns: tuple[str, ...]) -> str:
+    return "\n  UNION ALL\n  ".join(
+        f"SELECT '{feed}' AS feed, '{c}' AS column_name, {c} AS v FROM {table}" for c in columns
+    )
+
+
+RAW_COLUMN_PROFILE = f"""
+WITH raw_yellow_full AS ({BUILD_RAW_YELLOW.strip()}),
+raw_green_full AS ({BUILD_RAW_GREEN.strip()}),
+long AS (
+  {_long('yellow', 'raw_yellow_full', _YELLOW_DOUBLES)}
+  UNION ALL
+  {_long('green', 'raw_green_full', _GREEN_DOUBLES)}
+)
+SELECT feed, column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(v)) AS nans,
+       count(*) FILTER (WHERE v < 0) AS negatives,
+       min(v) FILTER (WHERE NOT isnan(v)) AS min_value,
+       max(v) FILTER (WHERE NOT isnan(v)) AS max_value
+FROM long GROUP BY feed, column_name
+"""
