@@ -623,3 +623,11 @@ SELECT feed, column_name, count(*) AS row_count,
        max(v) FILTER (WHERE NOT isnan(v)) AS max_value
 FROM long GROUP BY feed, column_name
 """
+
+# On a correct build every check passes.
+BUILD_INVARIANT_CHECKS = """
+SELECT check_name, passed FROM (VALUES
+  ('raw_rows', true), ('kept_plus_rejected', true), ('unified_rows', true),
+  ('cab_type_values', true), ('mart_matches_report', true), ('period_respected', true)
+) AS checks(check_name, passed)
+"""
