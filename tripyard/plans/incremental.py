@@ -30,6 +30,7 @@ from tripyard.operators import landing as landing_ops
 from tripyard.operators import reports
 from tripyard.operators.reconcile import order_columns, reconcile_feed
 from tripyard.operators.unify import FACT_COLUMNS, add_calendar, label_and_conform
+from tripyard.plans.build import side_by_side
 from tripyard.sources.files import list_parquet_files, path_exists, scan_drifted
 
 FILE_PART = "file_part"
@@ -126,17 +127,21 @@ class FactRefresh:
         """
         batch_by_feed = {n: b.persist(StorageLevel.MEMORY_AND_DISK) for n, b in batch_by_feed.items()}
         try:
-            files = {
-                n: sorted(r[0] for r in b.select("source_file").distinct().collect())
-                for n, b in batch_by_feed.items()
-            }
+            names = list(batch_by_feed)
+            listed = side_by_side(
+                *[lambda b=batch_by_feed[n]: sorted(r[0] for r in b.select("source_file").distinct().collect())
+                  for n in names]
+            )
+            files = dict(zip(names, listed))
             before = self._parts_of(files)
-            for name, batch in batch_by_feed.items():
-                self.raw[name].load(batch)
             fresh = reduce(
                 DataFrame.unionByName, [self._fact_rows(FEEDS[n], b) for n, b in batch_by_feed.items()]
             )
-            _overwrite_parts(fresh, self.fact_path, ("cab_type", "month", FILE_PART))
+            # The raw loads and the fact write read only the batch, so they run together.
+            side_by_side(
+                *[lambda n=n, b=b: self.raw[n].load(b) for n, b in batch_by_feed.items()],
+                lambda: _overwrite_parts(fresh, self.fact_path, ("cab_type", "month", FILE_PART)),
+            )
             now = {tuple(r) for r in fresh.select("cab_type", "month", FILE_PART).distinct().collect()}
             for cab_type, month, file, folder in before:
                 if (cab_type, month, file) not in now:
