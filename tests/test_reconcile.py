@@ -155,3 +155,13 @@ def test_column_order_does_not_depend_on_file_names(spark, scratch):
         "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
         "total_amount", "airport_fee", "note",
     ]
+
+
+def test_partition_style_subfolders_are_not_listed(spark, scratch):
+    write(scratch, "a.parquet", base())
+    os.makedirs(os.path.join(scratch, "year=2023"))
+    write(os.path.join(scratch, "year=2023"), "b.parquet", base())
+    names = [os.path.basename(r["path"]) for r in list_parquet_files(spark, scratch).collect()]
+    assert names == ["a.parquet"]
+    deep = sorted(os.path.basename(r["path"]) for r in list_parquet_files(spark, scratch, recursive=True).collect())
+    assert deep == ["a.parquet", "b.parquet"]

@@ -44,13 +44,19 @@ def list_parquet_files(
     not listed. Zero-byte objects hold no rows and are not listed either.
     Returns ``(path string, length bigint, modification_time timestamp)``.
     """
-    return (
+    # Recursive lookup turns Spark's partition discovery off, which would otherwise
+    # hide the folder's own files as soon as a key=value subfolder exists.
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", name_glob)
-        .option("recursiveFileLookup", str(recursive).lower())
+        .option("recursiveFileLookup", "true")
         .load(folder)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
+    if recursive:
+        return files
+    tail = folder.split("://", 1)[-1].removeprefix("file:").rstrip("/")
+    return files.where(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).endswith(tail))
 
 
 def _footer_reader():
