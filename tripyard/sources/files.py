@@ -53,8 +53,11 @@ def list_parquet_files(
         .load(folder)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
-    if recursive:
-        return files
+    return files if recursive else directly_in(files, folder)
+
+
+def directly_in(files: DataFrame, folder: str) -> DataFrame:
+    """Keep the listed files whose parent folder is ``folder`` itself."""
     tail = folder.split("://", 1)[-1].removeprefix("file:").rstrip("/")
     return files.where(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).endswith(tail))
 

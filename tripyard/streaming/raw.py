@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.feeds import Feed
 from tripyard.operators.reconcile import reconcile_feed
 from tripyard.plans.incremental import read_batched_table
-from tripyard.sources.files import move_path, path_exists, scan_drifted
+from tripyard.sources.files import directly_in, move_path, path_exists, scan_drifted
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_COLUMN = "batch"
@@ -27,15 +27,21 @@ BATCH_COLUMN = "batch"
 def arriving_files(
     spark: SparkSession, folder: str, name_glob: str = "*.parquet", max_files_per_trigger: int = 16
 ) -> DataFrame:
-    """A stream of ``(path, length, modification_time)`` for files arriving in ``folder``."""
-    return (
+    """A stream of ``(path, length, modification_time)`` for files arriving directly in ``folder``.
+
+    As in ``list_parquet_files``, lookup is recursive (so partition discovery
+    cannot hide files) and only the folder's own files are kept.
+    """
+    files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", name_glob)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(folder)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
+    return directly_in(files, folder)
 
 
 class RawStream:
