@@ -97,3 +97,10 @@ def test_stream_mart_keeps_catalog_table_current(spark, sf001):
     rows = spark.table("trusted.passenger_by_hour").orderBy("month", "hour").collect()
     _, expected = duck_rows(sf001, duckdb_sql.HOURLY_MART)
     assert [tuple(r) for r in rows] == [tuple(r) for r in expected]
+
+
+def test_stream_fact_is_the_catalog_table(spark, sf001):
+    rows = jobs.stream_unified_trips(spark, sf001)
+    table = spark.table("trusted.taxi_data_unified")
+    assert table.count() == rows.count() == len(duck_rows(sf001, duckdb_sql.UNIFY_TRIPS)[1])
+    assert table.where("cab_type = 'green'").count() > 0

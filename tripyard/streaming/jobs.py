@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.feeds import FEEDS
+from tripyard.operators.unify import FACT_COLUMNS
 from tripyard.sources.landed import TRANSFER_ATTEMPTS, feed_glob
 from tripyard.session import run_folder
 from tripyard.streaming import landing as landing_stream
@@ -49,7 +50,8 @@ def stream_unified_trips(spark: SparkSession, landing: str) -> DataFrame:
     paths = _raw_paths(_raw_streams(spark, landing, root))
     fact = f"{root}/trusted/taxi_data_unified"
     trips.start_unified(spark, paths, fact, f"{root}/checkpoints/unified", available_now=True).awaitTermination()
-    return trips.read_fact(spark, fact)
+    trips.register_sink_table(spark, "trusted.taxi_data_unified", fact)
+    return spark.table("trusted.taxi_data_unified").select(*FACT_COLUMNS)
 
 
 def stream_hourly_mart(spark: SparkSession, landing: str) -> DataFrame:

@@ -71,6 +71,21 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
 
+def register_sink_table(spark: SparkSession, table: str, path: str) -> None:
+    """Point catalog table ``table`` at a file sink's folder.
+
+    Reads through the catalog then follow the sink's commit log, so they see
+    whole micro-batches only, and filters on the partition columns prune
+    folders. Call it once the sink has committed a batch. An earlier table of
+    that name is dropped from the catalog first; its files stay where they are.
+    """
+    namespace = table.split(".")[0]
+    beside = path.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{beside}/{namespace}.db'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
 def overwrite_output(path: str, finish=None, table: str | None = None):
     """A micro-batch writer that replaces the output with the batch's rows.
 
