@@ -169,3 +169,18 @@ def test_land_months(spark, scratch):
     assert os.path.exists(os.path.join(root, "runs", "0000000000042", "fhv", "fhv_tripdata_2023-12.parquet"))
     with pytest.raises(ValueError):
         landing.land_months(spark, ["fhv"], "2023-1-", "2024-01", f"file://{src}", root, TableStore(spark, scratch))
+
+
+def test_unresolvable_host_fails_every_file_quickly(spark, scratch):
+    import time
+
+    root = os.path.join(scratch, "landing")
+    start = time.monotonic()
+    # A made-up host under the reserved .invalid domain, which never resolves.
+    rows = landing.land_months(
+        spark, ["yellow", "green"], "2023-01", "2023-03", "http://trip-files.invalid/data/", root,
+        TableStore(spark, os.path.join(scratch, "t")), run_id=7, timeout_s=5,
+    ).collect()
+    assert len(rows) == 6 and all(r["status"] == "failed" and r["error"] for r in rows)
+    assert time.monotonic() - start < 60
+    assert not os.path.exists(os.path.join(root, "runs"))

@@ -40,7 +40,10 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
 
     def copy_batches(batches):
         import datetime
+        import socket
+        import threading
         import urllib.error
+        import urllib.parse
         import urllib.request
         import uuid
 
@@ -56,8 +59,39 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
                 return fs.LocalFileSystem(), uri
             return fs.FileSystem.from_uri(uri)
 
+        unreachable = {}
+
+        def host_error(url):
+            """Why the URL's host cannot be resolved within the time limit, or None.
+
+            Socket timeouts do not cover name resolution, so each host is
+            resolved once per task under the same limit.
+            """
+            parts = urllib.parse.urlsplit(url)
+            if not parts.hostname:
+                return None
+            if parts.hostname not in unreachable:
+                outcome = {}
+
+                def resolve():
+                    try:
+                        socket.getaddrinfo(parts.hostname, parts.port or 443)
+                    except Exception as exc:
+                        outcome["error"] = f"{type(exc).__name__}: {exc}"
+
+                probe = threading.Thread(target=resolve, daemon=True)
+                probe.start()
+                probe.join(timeout_s)
+                if probe.is_alive():
+                    outcome["error"] = f"TimeoutError: resolving {parts.hostname} took over {timeout_s} s"
+                unreachable[parts.hostname] = outcome.get("error")
+            return unreachable[parts.hostname]
+
         def copy_one(url, dest):
             """(status, n_bytes, error, http_status, content_disposition) of one copy."""
+            reason = host_error(url)
+            if reason:
+                return "failed", None, reason, None, None
             filesystem, path = filesystem_of(dest)
             tmp = f"{path}.part-{uuid.uuid4().hex}"
             written = False
