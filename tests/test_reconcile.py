@@ -165,3 +165,13 @@ def test_partition_style_subfolders_are_not_listed(spark, scratch):
     assert names == ["a.parquet"]
     deep = sorted(os.path.basename(r["path"]) for r in list_parquet_files(spark, scratch, recursive=True).collect())
     assert deep == ["a.parquet", "b.parquet"]
+
+
+def test_publisher_file_names_are_picked_by_feed(spark, scratch):
+    from tripyard.sources.landed import feed_glob
+
+    write(scratch, "yellow_tripdata_2023-01.parquet", base())
+    write(scratch, "green_tripdata_2023-01.parquet", base())
+    write(scratch, "fhv_tripdata_2023-01.parquet", base())
+    names = [os.path.basename(r["path"]) for r in list_parquet_files(spark, scratch, feed_glob("yellow")).collect()]
+    assert names == ["yellow_tripdata_2023-01.parquet"]

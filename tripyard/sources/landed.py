@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# File-name patterns of each feed's landed trip files.
-FEED_FILE_GLOBS = {"yellow": "yellow_trips*.parquet", "green": "green_trips*.parquet"}
+# File-name patterns of each feed's landed trip files: they match the publisher's
+# monthly files (yellow_tripdata_2023-01.parquet) and files that gather several
+# months (yellow_trips.parquet, yellow_trips_legacy.parquet) alike.
+FEED_FILE_GLOBS = {"yellow": "yellow_trip*.parquet", "green": "green_trip*.parquet"}
 
 # The landing logs: requests typed by users, the copy log and the storage listing.
 LANDING_REQUESTS = "landing_requests.parquet"
