@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.feeds import DEFAULT_PERIOD, FEEDS, GREEN, YELLOW, Feed, Period
+from tripyard.feeds import DEFAULT_PERIOD, GREEN, YELLOW, Feed, Period
 from tripyard.operators import reports
 from tripyard.functions.rules import first_failed_rule, in_period
 from tripyard.operators.clean import clean
@@ -119,17 +119,32 @@ def read_mart(store: TableStore) -> DataFrame:
     return store.read(store.trusted(MART), MART_COLUMNS).orderBy("month", "hour")
 
 
+def feed_folder(landing: str | dict[str, str], feed: Feed) -> tuple[str, str]:
+    """``(folder, file pattern)`` of a feed's files.
+
+    ``landing`` is either one folder holding every feed's files, picked by
+    name, or a folder per feed (as the copy job lands them,
+    ``runs/<run id>/<feed>/``) whose Parquet files all belong to the feed.
+    """
+    if isinstance(landing, dict):
+        return landing[feed.name], "*.parquet"
+    return landing, feed_glob(feed.name)
+
+
 def build_all(
     spark: SparkSession,
     store: TableStore,
-    landing: str,
+    landing: str | dict[str, str],
     period: Period = DEFAULT_PERIOD,
-    globs: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Run every stage in order and return the yellow monthly average amounts."""
-    globs = globs or {name: feed_glob(name) for name in FEEDS}
+    """Run every stage in order and return the yellow monthly average amounts.
+
+    ``landing`` is one folder for all feeds or a folder per feed name.
+    """
     feeds = (YELLOW, GREEN)
-    written = side_by_side(*[lambda f=f: build_raw(spark, store, f, landing, globs[f.name]) for f in feeds])
+    written = side_by_side(
+        *[lambda f=f: build_raw(spark, store, f, *feed_folder(landing, f)) for f in feeds]
+    )
     for feed, ok in zip(feeds, written):
         if not ok and not store.exists(store.raw(feed.name)):
             raise FileNotFoundError(f"no {feed.name} files in {landing} and no earlier raw table")
@@ -210,14 +225,14 @@ CHECK_NAMES = (
 )
 
 
-def _input_rows(spark: SparkSession, landing: str, feed: Feed) -> int:
+def _input_rows(spark: SparkSession, landing: str | dict[str, str], feed: Feed) -> int:
     """Rows in the feed's landed files, counted straight from each layout's scan."""
-    files = list_parquet_files(spark, landing, feed_glob(feed.name))
+    files = list_parquet_files(spark, *feed_folder(landing, feed))
     return sum(df.count() for df in scan_drifted(spark, files))
 
 
 def invariant_checks(
-    spark: SparkSession, store: TableStore, landing: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, store: TableStore, landing: str | dict[str, str], period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Pass or fail per check that the written tables agree with each other and the input."""
     feeds = (YELLOW, GREEN)
