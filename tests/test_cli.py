@@ -54,3 +54,16 @@ def test_report_with_a_shorter_period(spark, sf001, scratch):
     main(["report", "monthly_average_amount", "--landing", sf001, "--output", out,
           "--start", "2023-02-01 00:00:00", "--end", "2023-04-01 00:00:00"])
     assert [r["month"] for r in spark.read.parquet(out).orderBy("month").collect()] == [2, 3]
+
+
+def test_build_from_feed_folders(spark, sf001, scratch, capsys):
+    import shutil
+
+    for feed, tables in {"yellow": ("yellow_trips", "yellow_trips_legacy"), "green": ("green_trips",)}.items():
+        os.makedirs(os.path.join(scratch, feed))
+        for t in tables:
+            shutil.copy(os.path.join(sf001, f"{t}.parquet"), os.path.join(scratch, feed, f"{t}.parquet"))
+    main(["build", "--warehouse", os.path.join(scratch, "wh"),
+          "--feed-folder", f"yellow={os.path.join(scratch, 'yellow')}",
+          "--feed-folder", f"green={os.path.join(scratch, 'green')}"])
+    assert "average_amount" in capsys.readouterr().out

@@ -69,7 +69,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
 
     b = sub.add_parser("build", help="raw -> trusted -> unified -> mart, then the yellow monthly means")
-    b.add_argument("--landing", required=True)
+    b.add_argument("--landing", help="one folder holding every feed's files")
+    b.add_argument(
+        "--feed-folder", action="append", default=[], metavar="FEED=FOLDER",
+        help="a folder per feed instead, e.g. yellow=s3://b/runs/0000000000001/yellow",
+    )
     b.add_argument("--warehouse", required=True)
     b.add_argument("--format", default="parquet")
     _period_arguments(b)
@@ -99,7 +103,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
     if args.command == "build":
         store = TableStore(spark, args.warehouse, table_format=args.format)
-        build.build_all(spark, store, args.landing, Period(args.start, args.end)).show()
+        folders = dict(item.split("=", 1) for item in args.feed_folder)
+        if not folders and not args.landing:
+            raise SystemExit("give --landing or one --feed-folder per feed")
+        build.build_all(spark, store, folders or args.landing, Period(args.start, args.end)).show()
     elif args.command == "report":
         job = REPORTS[args.name]
         if "period" in inspect.signature(job).parameters:
