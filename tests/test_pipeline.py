@@ -37,3 +37,17 @@ def test_land_then_build_then_report(spark, sf001, scratch):
     assert_same_bag(build.read_mart(store), sf001, duckdb_sql.HOURLY_MART, ordered=True)
     checks = build.invariant_checks(spark, store, folders).collect()
     assert all(r["passed"] for r in checks), checks
+
+
+def test_reports_read_per_feed_folders(spark, sf001, scratch):
+    import shutil
+
+    from tripyard.plans import reports
+
+    folders = {}
+    for feed, tables in {"yellow": ("yellow_trips", "yellow_trips_legacy"), "green": ("green_trips",)}.items():
+        folders[feed] = os.path.join(scratch, feed)
+        os.makedirs(folders[feed])
+        for t in tables:
+            shutil.copy(os.path.join(sf001, f"{t}.parquet"), folders[feed])
+    assert_same_bag(reports.hourly_average_passengers(spark, folders), sf001, duckdb_sql.HOURLY_AVERAGE_PASSENGERS, ordered=True)

@@ -55,11 +55,24 @@ def raw_rows(
     return order_columns(reconcile_feed(frames, feed, by), (*feed.layout, "source_file"))
 
 
-def feed_raw_rows(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    """Raw rows of one feed in a shared landing folder."""
-    rows = raw_rows(spark, landing, feed, feed_glob(feed.name))
+def feed_folder(landing: str | dict[str, str], feed: Feed) -> tuple[str, str]:
+    """``(folder, file pattern)`` of a feed's files.
+
+    ``landing`` is either one folder holding every feed's files, picked by
+    name, or a folder per feed (as the copy job lands them,
+    ``runs/<run id>/<feed>/``) whose Parquet files all belong to the feed.
+    """
+    if isinstance(landing, dict):
+        return landing[feed.name], "*.parquet"
+    return landing, feed_glob(feed.name)
+
+
+def feed_raw_rows(spark: SparkSession, landing: str | dict[str, str], feed: Feed) -> DataFrame:
+    """Raw rows of one feed, from a shared landing folder or the feed's own folder."""
+    folder, pattern = feed_folder(landing, feed)
+    rows = raw_rows(spark, folder, feed, pattern)
     if rows is None:
-        raise FileNotFoundError(f"no {feed.name} files in {landing}")
+        raise FileNotFoundError(f"no {feed.name} files in {folder}")
     return rows
 
 
@@ -119,18 +132,6 @@ def read_mart(store: TableStore) -> DataFrame:
     return store.read(store.trusted(MART), MART_COLUMNS).orderBy("month", "hour")
 
 
-def feed_folder(landing: str | dict[str, str], feed: Feed) -> tuple[str, str]:
-    """``(folder, file pattern)`` of a feed's files.
-
-    ``landing`` is either one folder holding every feed's files, picked by
-    name, or a folder per feed (as the copy job lands them,
-    ``runs/<run id>/<feed>/``) whose Parquet files all belong to the feed.
-    """
-    if isinstance(landing, dict):
-        return landing[feed.name], "*.parquet"
-    return landing, feed_glob(feed.name)
-
-
 def build_all(
     spark: SparkSession,
     store: TableStore,
