@@ -12,9 +12,8 @@ from tripyard.operators import quality
 from tripyard.operators.clean import rejected
 from tripyard.operators.drift import drift_report
 from tripyard.operators.reconcile import reconcile_feed
-from tripyard.plans.build import raw_by_feed, side_by_side
+from tripyard.plans.build import feed_folder, raw_by_feed, side_by_side
 from tripyard.sources.files import group_by_layout, list_parquet_files, scan_layout
-from tripyard.sources.landed import feed_glob
 from tripyard.sources.tables import TableStore
 
 QUARANTINE = "rejected_trips"
@@ -87,7 +86,12 @@ def feed_drift(spark: SparkSession, folder: str, feed: Feed, name_glob: str) ->
     return drift_report(spark, layouts, raw_schema)
 
 
-def schema_drift_report(spark: SparkSession, landing: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, landing: str | dict[str, str]) -> DataFrame:
     """Per layout and raw column: renamed, retyped or missing."""
-    drifts = side_by_side(*[lambda f=f: feed_drift(spark, landing, f, feed_glob(f.name)) for f in (YELLOW, GREEN)])
+
+    def one(feed: Feed) -> DataFrame:
+        folder, pattern = feed_folder(landing, feed)
+        return feed_drift(spark, folder, feed, pattern)
+
+    drifts = side_by_side(*[lambda f=f: one(f) for f in (YELLOW, GREEN)])
     return reduce(DataFrame.unionByName, drifts)
