@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.feeds import FEEDS
 from tripyard.operators.unify import FACT_COLUMNS
-from tripyard.sources.landed import TRANSFER_ATTEMPTS, feed_glob
+from tripyard.plans.build import feed_folder
+from tripyard.sources.landed import TRANSFER_ATTEMPTS
 from tripyard.session import run_folder
 from tripyard.streaming import landing as landing_stream
 from tripyard.streaming import trips
 from tripyard.streaming.raw import RawStream
 
 
-def _raw_streams(spark: SparkSession, landing: str, root: str, feeds=("yellow", "green")) -> dict[str, RawStream]:
+def _raw_streams(spark: SparkSession, landing: str | dict[str, str], root: str, feeds=("yellow", "green")) -> dict[str, RawStream]:
     """Run the feeds' raw streams together on what has arrived, then stop them."""
     streams = {
         name: RawStream(spark, FEEDS[name], f"{root}/raw/{name}", f"{root}/checkpoints/raw_{name}") for name in feeds
     }
-    running = [s.start(landing, feed_glob(name), available_now=True) for name, s in streams.items()]
+    running = [s.start(*feed_folder(landing, FEEDS[name]), available_now=True) for name, s in streams.items()]
     for query in running:
         query.awaitTermination()
     return streams
