@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
     r = sub.add_parser("report", help="run one report straight from the landed files")
     r.add_argument("name", choices=sorted(REPORTS))
-    r.add_argument("--landing", required=True)
+    r.add_argument("--landing", required=True, help="folder of every feed's files and the landing logs")
     r.add_argument("--output", help="write the rows as Parquet here instead of printing them")
     _period_arguments(r)
 
