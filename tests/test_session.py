@@ -10,3 +10,13 @@ def test_runs_live_under_the_checkpoint_folder(spark):
     first, second = run_folder(spark, "warehouse"), run_folder(spark, "warehouse")
     assert first.startswith(f"{root}/tripyard/warehouse/") and first != second
     assert TableStore.fresh(spark).root.startswith(f"{root}/tripyard/warehouse/")
+
+
+def test_locations_with_quotes_are_escaped(spark, scratch):
+    import os
+
+    # A made-up folder name with a quote, to exercise the SQL literal escaping.
+    root = os.path.join(scratch, "it's here")
+    store = TableStore(spark, root, raw_namespace="raw_quote", trusted_namespace="trusted_quote")
+    store.replace(spark.range(3), "raw_quote.numbers")
+    assert store.read("raw_quote.numbers").count() == 3

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.session import run_folder
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal of ``text``, quotes and backslashes escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class TableStore:
     """Reads and replaces the catalog tables of one deployment."""
 
@@ -48,9 +53,8 @@ class TableStore:
         return f"{self.root}/{namespace}/{table}"
 
     def ensure_namespace(self, namespace: str) -> None:
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{self.root}/{namespace}.db'"
-        )
+        location = sql_string(f"{self.root}/{namespace}.db")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
 
     def replace(
         self,

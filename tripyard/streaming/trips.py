@@ -19,6 +19,7 @@ from tripyard.feeds import DEFAULT_PERIOD, FEEDS, Feed, Period
 from tripyard.functions.rules import cleaning_rules, passes
 from tripyard.operators.clean import clean
 from tripyard.operators.unify import FACT_COLUMNS, unify
+from tripyard.sources.tables import sql_string
 
 
 # Raw-table files one micro-batch reads at most, so a backlog is worked off in
@@ -81,9 +82,9 @@ def register_sink_table(spark: SparkSession, table: str, path: str) -> None:
     """
     namespace = table.split(".")[0]
     beside = path.rstrip("/").rsplit("/", 1)[0]
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{beside}/{namespace}.db'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_string(f'{beside}/{namespace}.db')}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {sql_string(path)}")
 
 
 def overwrite_output(path: str, finish=None, table: str | None = None):
@@ -99,7 +100,8 @@ def overwrite_output(path: str, finish=None, table: str | None = None):
         if table:
             namespace = table.split(".")[0]
             beside = path.rstrip("/").rsplit("/", 1)[0]
-            batch.sparkSession.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{beside}/{namespace}.db'")
+            location = sql_string(f"{beside}/{namespace}.db")
+            batch.sparkSession.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
             writer.option("path", path).saveAsTable(table)
         else:
             writer.save(path)
