@@ -56,7 +56,7 @@ def response_file_name(url: str | Column, content_disposition: str | Column) ->
     """
     header = _col(content_disposition)
     from_header = F.regexp_replace(
-        F.element_at(F.split(header, "filename=", -1), 2), r"^['\"]+|['\"]+$", ""
+        F.element_at(F.split(header, "filename=", -1), 2), r"^['\"]+|['\"]+\z", ""
     )
     from_url = last_segment(url)
     return F.when(F.coalesce(header.contains("filename="), F.lit(False)), from_header).otherwise(

@@ -219,11 +219,11 @@ def run_summary(requests: DataFrame, requested: DataFrame, status: DataFrame) ->
 COMPLETE_TRIP_FILE = (
     r"/runs/[0-9]{13}/("
     + "|".join(f"{f}/{f}" for f in LANDING_FEEDS)
-    + r")_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$"
+    + r")_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet\z"
 )
 
 # Run id, feed folder and file name of an object under 'runs/<13-digit run id>/'.
-RUN_OBJECT = r"/runs/([0-9]{13})/([^/]+)/([^/]+)$"
+RUN_OBJECT = r"/runs/([0-9]{13})/([^/]+)/([^/]+)\z"
 
 
 def list_landed_files(objects: DataFrame) -> DataFrame:
