@@ -184,3 +184,66 @@ def test_unresolvable_host_fails_every_file_quickly(spark, scratch):
     assert len(rows) == 6 and all(r["status"] == "failed" and r["error"] for r in rows)
     assert time.monotonic() - start < 60
     assert not os.path.exists(os.path.join(root, "runs"))
+
+
+def _one_file(tmp):
+    import pandas as pd
+
+    return pd.DataFrame(
+        [(1, "yellow", "2023-01", "file:///made-up/yellow_tripdata_2023-01.parquet", "yellow/yellow_tripdata_2023-01.parquet")],
+        columns=["run_id", "feed", "period", "url", "landing_key"],
+    )
+
+
+def test_copier_retries_passing_failures(monkeypatch, tmp_path):
+    import urllib.request
+
+    import pandas as pd
+
+    from tripyard.plans.landing import _copier
+
+    calls = []
+
+    class Response:
+        status = 200
+        headers = {}
+
+        def __init__(self):
+            self.chunks = [b"abc", b""]
+
+        def read(self, n):
+            return self.chunks.pop(0)
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def flaky(url, timeout):
+        calls.append(url)
+        if len(calls) < 3:
+            raise TimeoutError("made-up slow response")
+        return Response()
+
+    monkeypatch.setattr(urllib.request, "urlopen", flaky)
+    out = pd.concat(list(_copier(str(tmp_path), 5, 1024, retries=2, backoff_s=0)(iter([_one_file(tmp_path)]))))
+    assert list(out["status"]) == ["failed", "failed", "landed"]
+    assert list(out["is_last"]) == [False, False, True]
+    assert (tmp_path / "runs" / "0000000000001" / "yellow" / "yellow_tripdata_2023-01.parquet").read_bytes() == b"abc"
+
+
+def test_copier_does_not_retry_missing_files(monkeypatch, tmp_path):
+    import urllib.error
+    import urllib.request
+
+    import pandas as pd
+
+    from tripyard.plans.landing import _copier
+
+    def missing(url, timeout):
+        raise urllib.error.HTTPError(url, 404, "Not Found", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", missing)
+    out = pd.concat(list(_copier(str(tmp_path), 5, 1024, retries=2, backoff_s=0)(iter([_one_file(tmp_path)]))))
+    assert list(out["status"]) == ["failed"] and list(out["http_status"]) == [404] and list(out["is_last"]) == [True]

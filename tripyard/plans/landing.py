@@ -26,22 +26,32 @@ ATTEMPT_COLUMNS = (
 COPY_SCHEMA = (
     "run_id bigint, feed string, period string, url string, landing_key string, "
     "status string, n_bytes bigint, error string, attempt_id bigint, content_disposition string, "
-    "http_status int, started_at timestamp_ntz, finished_at timestamp_ntz"
+    "http_status int, started_at timestamp_ntz, finished_at timestamp_ntz, is_last boolean"
 )
 
+# Tries after the first for a copy that failed for a passing reason, and the first wait.
+RETRIES = 2
+BACKOFF_S = 1.0
+
 # Bytes read from a response and written to storage at a time.
 CHUNK_BYTES = 16 * 1024 * 1024
 # Seconds each request may wait on the remote side.
 REQUEST_TIMEOUT_S = 30.0
 
 
-def _copier(root: str, timeout_s: float, chunk_bytes: int):
-    """Build the executor-side copy function; self-contained, needing only pyarrow."""
+def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, backoff_s: float = 1.0):
+    """Build the executor-side copy function; self-contained, needing only pyarrow.
+
+    A copy that fails for a passing reason (a timeout, a dropped connection,
+    HTTP 429 or 5xx) is tried again up to ``retries`` times, waiting
+    ``backoff_s`` and then twice as long each time; every try is one attempt row.
+    """
 
     def copy_batches(batches):
         import datetime
         import socket
         import threading
+        import time
         import urllib.error
         import urllib.parse
         import urllib.request
@@ -87,11 +97,19 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
                 unreachable[parts.hostname] = outcome.get("error")
             return unreachable[parts.hostname]
 
+        def passing(exc, code):
+            """Whether a failure may go away when the copy is tried again."""
+            if code is not None:
+                return code == 429 or code >= 500
+            if isinstance(exc, urllib.error.URLError) and not isinstance(exc, urllib.error.HTTPError):
+                exc = exc.reason
+            return isinstance(exc, (TimeoutError, socket.timeout, ConnectionError))
+
         def copy_one(url, dest):
-            """(status, n_bytes, error, http_status, content_disposition) of one copy."""
+            """(status, n_bytes, error, http_status, content_disposition, passing) of one copy."""
             reason = host_error(url)
             if reason:
-                return "failed", None, reason, None, None
+                return "failed", None, reason, None, None, False
             filesystem, path = filesystem_of(dest)
             tmp = f"{path}.part-{uuid.uuid4().hex}"
             written = False
@@ -114,9 +132,9 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
                             n += len(chunk)
                 if n == 0:
                     filesystem.delete_file(tmp)
-                    return "failed", None, "empty body", code, header
+                    return "failed", None, "empty body", code, header, False
                 filesystem.move(tmp, path)
-                return "landed", n, None, code, header
+                return "landed", n, None, code, header, False
             except Exception as exc:
                 if isinstance(exc, urllib.error.HTTPError):
                     code = exc.code
@@ -125,28 +143,36 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int):
                         filesystem.delete_file(tmp)
                     except Exception:
                         pass
-                return "failed", None, f"{type(exc).__name__}: {exc}", code, header
+                return "failed", None, f"{type(exc).__name__}: {exc}", code, header, passing(exc, code)
+
+        def now():
+            return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
 
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
                 dest = f"{root}/runs/{int(r.run_id):013d}/{r.landing_key}"
-                started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                status, n_bytes, error, code, header = copy_one(r.url, dest)
-                finished = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                # A file copied from file:// has no HTTP status; a whole copy counts as 200.
-                if code is None and status == "landed":
-                    code = 200
-                attempt_id = uuid.uuid4().int >> 65
-                rows.append(
-                    (r.run_id, r.feed, r.period, r.url, r.landing_key, status, n_bytes, error,
-                     attempt_id, header, code, started, finished)
-                )
+                for attempt in range(retries + 1):
+                    started = now()
+                    status, n_bytes, error, code, header, again = copy_one(r.url, dest)
+                    finished = now()
+                    # A file copied from file:// has no HTTP status; a whole copy counts as 200.
+                    if code is None and status == "landed":
+                        code = 200
+                    last = not again or attempt == retries
+                    rows.append(
+                        (r.run_id, r.feed, r.period, r.url, r.landing_key, status, n_bytes, error,
+                         uuid.uuid4().int >> 65, header, code, started, finished, last)
+                    )
+                    if last:
+                        break
+                    time.sleep(backoff_s * 2**attempt)
             yield pd.DataFrame(
                 rows,
                 columns=[
                     "run_id", "feed", "period", "url", "landing_key", "status", "n_bytes", "error",
                     "attempt_id", "content_disposition", "http_status", "started_at", "finished_at",
+                    "is_last",
                 ],
             ).astype({"n_bytes": "Int64", "http_status": "Int32"})
 
@@ -159,24 +185,29 @@ def copy_files(
     root: str,
     timeout_s: float = REQUEST_TIMEOUT_S,
     chunk_bytes: int = CHUNK_BYTES,
+    retries: int = RETRIES,
+    backoff_s: float = BACKOFF_S,
 ) -> DataFrame:
     """Copy every manifest row's URL to ``<root>/runs/<run id>/<landing key>``.
 
     ``manifest`` has ``run_id, feed, period, url, landing_key``. Returns one
-    row per file with its status and its attempt (lazily: the copies happen
-    when it is computed, so write it once and read the written rows).
+    row per attempt, ``is_last`` marking the one that decides the file
+    (lazily: the copies happen when it is computed, so write it once and
+    read the written rows).
     """
     spread = manifest.repartition(spark.sparkContext.defaultParallelism, "url")
-    return spread.mapInPandas(_copier(root.rstrip("/"), timeout_s, chunk_bytes), COPY_SCHEMA)
+    copier = _copier(root.rstrip("/"), timeout_s, chunk_bytes, retries, backoff_s)
+    return spread.mapInPandas(copier, COPY_SCHEMA)
 
 
 def _record(spark: SparkSession, results: DataFrame, store: TableStore, log_path: str) -> DataFrame:
-    """Store a copy run's results once; append its attempts to the copy log."""
-    store.replace(results, "landing.file_status")
-    written = store.read("landing.file_status")
+    """Store a copy run's attempts once, then its per-file status; extend the copy log."""
+    store.replace(results, "landing.copy_attempts")
+    written = store.read("landing.copy_attempts")
+    store.replace(written.where("is_last").select(*STATUS_COLUMNS), "landing.file_status")
     attempts = written.withColumn("bytes_written", F.col("n_bytes")).select(*ATTEMPT_COLUMNS)
     attempts.write.mode("append").partitionBy("run_id").parquet(log_path)
-    return written.select(*STATUS_COLUMNS)
+    return store.read("landing.file_status")
 
 
 def read_copy_log(spark: SparkSession, log_path: str) -> DataFrame:
