@@ -195,7 +195,10 @@ def copy_files(
     (lazily: the copies happen when it is computed, so write it once and
     read the written rows).
     """
-    spread = manifest.repartition(spark.sparkContext.defaultParallelism, "url")
+    # One task per file up to the cluster's cores: the manifest is small, so
+    # counting it is cheap, and tasks without files are not worth scheduling.
+    files = manifest.count()
+    spread = manifest.repartition(max(1, min(files, spark.sparkContext.defaultParallelism)), "url")
     copier = _copier(root.rstrip("/"), timeout_s, chunk_bytes, retries, backoff_s)
     return spread.mapInPandas(copier, COPY_SCHEMA)
 
