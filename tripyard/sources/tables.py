@@ -3,7 +3,8 @@
 Every table is external: its files live at an explicit path under the root,
 so replacing it never trips over a leftover managed-table folder, and the
 catalog entry only points at the files. Parquet is the default format; a
-table format such as Delta can be named where it is installed.
+table format such as Delta can be named where it is installed, per store or
+for the whole session with ``spark.tripyard.tableFormat``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.session import run_folder
 
 
+# Session setting that chooses the table format when a store names none.
+TABLE_FORMAT_SETTING = "spark.tripyard.tableFormat"
+
+
 def sql_string(text: str) -> str:
     """A SQL string literal of ``text``, quotes and backslashes escaped."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -29,13 +34,14 @@ class TableStore:
         root: str,
         raw_namespace: str = "raw",
         trusted_namespace: str = "trusted",
-        table_format: str = "parquet",
+        table_format: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_namespace = raw_namespace
         self.trusted_namespace = trusted_namespace
-        self.table_format = table_format
+        # A deployment picks the format once, e.g. --conf spark.tripyard.tableFormat=delta.
+        self.table_format = table_format or spark.conf.get(TABLE_FORMAT_SETTING, "parquet")
 
     @classmethod
     def fresh(cls, spark: SparkSession, **kwargs) -> "TableStore":
