@@ -36,10 +36,6 @@ from tripyard.sources.files import list_parquet_files, path_exists, scan_drifted
 FILE_PART = "file_part"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(path)
-
-
 def read_batched_table(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Read a raw table whose parts were written batch by batch, in raw column order."""
     frames = scan_drifted(spark, list_parquet_files(spark, path, recursive=True))
@@ -71,7 +67,7 @@ class RawIncrement:
         _overwrite_parts(batch.withColumn(FILE_PART, F.col("source_file")), self.path, (FILE_PART,))
 
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.path)
+        return path_exists(self.path)
 
     def read(self) -> DataFrame:
         """The table's rows; a column first seen in a later file is NULL for earlier ones.
