@@ -67,3 +67,19 @@ def test_build_from_feed_folders(spark, sf001, scratch, capsys):
           "--feed-folder", f"yellow={os.path.join(scratch, 'yellow')}",
           "--feed-folder", f"green={os.path.join(scratch, 'green')}"])
     assert "average_amount" in capsys.readouterr().out
+
+
+def test_stream_trips_once(spark, sf001, scratch):
+    from tripyard.feeds import GREEN, YELLOW
+    from tripyard.streaming.raw import RawStream
+
+    raw = {}
+    for feed in (YELLOW, GREEN):
+        stream = RawStream(spark, feed, os.path.join(scratch, f"raw_{feed.name}"), os.path.join(scratch, f"ck_{feed.name}"))
+        stream.run_available(sf001, f"{feed.name}_trip*.parquet")
+        raw[feed.name] = stream.table_path
+    fact, mart = os.path.join(scratch, "fact"), os.path.join(scratch, "mart")
+    main(["stream-trips", "--raw", f"yellow={raw['yellow']}", "--raw", f"green={raw['green']}",
+          "--fact", fact, "--mart", mart, "--checkpoints", os.path.join(scratch, "ck"), "--once"])
+    assert spark.read.parquet(mart).count() > 0
+    assert spark.table("trusted.taxi_data_unified").count() == spark.read.parquet(fact).count()

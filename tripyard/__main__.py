@@ -5,6 +5,8 @@
     python -m tripyard land --landing s3://b/landing --root s3://b/landed --warehouse s3://b/warehouse
     python -m tripyard stream-raw yellow --landing s3://b/landing --table s3://b/raw/yellow \\
         --checkpoint s3://b/checkpoints/raw_yellow [--once]
+    python -m tripyard stream-trips --raw yellow=s3://b/raw/yellow --raw green=s3://b/raw/green \\
+        --fact s3://b/trusted/fact --mart s3://b/trusted/mart --checkpoints s3://b/checkpoints [--once]
 
 The session comes from the environment (spark-submit settings); set
 ``spark.checkpoint.dir`` to a shared folder.
@@ -21,6 +23,7 @@ from tripyard.feeds import DEFAULT_PERIOD, FEEDS, Period
 from tripyard.plans import build, landing, quality, reports
 from tripyard.sources.landed import feed_glob, landing_requests
 from tripyard.sources.tables import TableStore
+from tripyard.streaming import trips
 from tripyard.streaming.raw import RawStream
 
 # Jobs of (session, landing folder) that return a report.
@@ -95,6 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--table", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--once", action="store_true", help="load what has arrived, then stop")
+    t = sub.add_parser("stream-trips", help="keep the fact table and the hourly mart current from raw tables")
+    t.add_argument("--raw", action="append", required=True, metavar="FEED=FOLDER", help="a raw table per feed")
+    t.add_argument("--fact", required=True, help="folder of the fact table")
+    t.add_argument("--mart", required=True, help="folder of the hourly mart")
+    t.add_argument("--checkpoints", required=True, help="folder for the two streams' checkpoints")
+    t.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     return parser
 
 
@@ -120,6 +129,19 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "land":
         store = TableStore(spark, args.warehouse)
         landing.land(spark, landing_requests(spark, args.landing), args.root, store).show(1000, truncate=False)
+    elif args.command == "stream-trips":
+        raw = dict(item.split("=", 1) for item in args.raw)
+        base = args.checkpoints.rstrip("/")
+        fact = trips.start_unified(spark, raw, args.fact, f"{base}/unified", available_now=args.once)
+        mart = trips.start_hourly_mart(spark, raw, args.mart, f"{base}/mart", available_now=args.once)
+        if args.once:
+            fact.awaitTermination()
+        else:
+            fact.processAllAvailable()
+        # The catalog table can point at the fact once its first batch is committed.
+        trips.register_sink_table(spark, "trusted.taxi_data_unified", args.fact)
+        fact.awaitTermination()
+        mart.awaitTermination()
     elif args.command == "stream-raw":
         stream = RawStream(spark, FEEDS[args.feed], args.table, args.checkpoint)
         if args.once:
