@@ -247,3 +247,17 @@ def test_copier_does_not_retry_missing_files(monkeypatch, tmp_path):
     monkeypatch.setattr(urllib.request, "urlopen", missing)
     out = pd.concat(list(_copier(str(tmp_path), 5, 1024, retries=2, backoff_s=0)(iter([_one_file(tmp_path)]))))
     assert list(out["status"]) == ["failed"] and list(out["http_status"]) == [404] and list(out["is_last"]) == [True]
+
+
+def test_copy_summary(spark):
+    rows = [
+        (1, "yellow", "2023-01", "u1", "k1", "landed", 10, None),
+        (1, "yellow", "2023-02", "u2", "k2", "landed", 5, None),
+        (1, "yellow", "2023-03", "u3", "k3", "failed", None, "HTTPError"),
+        (1, "fhv", "2023-01", "u4", "k4", "failed", None, "HTTPError"),
+    ]
+    statuses = spark.createDataFrame(
+        rows, "run_id bigint, feed string, period string, url string, landing_key string, status string, n_bytes bigint, error string"
+    )
+    got = [tuple(r) for r in ops.copy_summary(statuses).collect()]
+    assert got == [("fhv", "failed", 1, 0), ("yellow", "failed", 1, 0), ("yellow", "landed", 2, 15)]
