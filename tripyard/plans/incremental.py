@@ -204,13 +204,17 @@ class LandingStatusTable:
         of every file of the batch's runs is then recomputed from them and
         replaces those runs' earlier status rows.
         """
-        runs = sorted(r[0] for r in batch.select("run_id").distinct().collect())
-        if not runs:
-            return
-        fresh = batch.dropDuplicates(["attempt_id"])
-        if path_exists(self.seen_path):
-            fresh = fresh.join(self._seen(runs).select("attempt_id"), "attempt_id", "left_anti")
-        fresh.write.mode("append").partitionBy("run_id").parquet(self.seen_path)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            runs = sorted(r[0] for r in batch.select("run_id").distinct().collect())
+            if not runs:
+                return
+            fresh = batch.dropDuplicates(["attempt_id"])
+            if path_exists(self.seen_path):
+                fresh = fresh.join(self._seen(runs).select("attempt_id"), "attempt_id", "left_anti")
+            fresh.write.mode("append").partitionBy("run_id").parquet(self.seen_path)
+        finally:
+            batch.unpersist()
         status = landing_ops.file_status(self._seen(runs)).select(*STATUS_COLUMNS)
         _overwrite_parts(status, self.status_path, ("run_id",))
 
