@@ -22,7 +22,7 @@ def expected(url_text, cd):
     return name, name.split("_")[0] + "/" + name
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(url, header), min_size=1, max_size=50))
 def test_names_match_direct_reading(spark, rows):
     df = spark.createDataFrame(rows, "url string, cd string")

@@ -37,7 +37,7 @@ def write_layout(folder, index, spec):
     pq.write_table(pa.table(columns), os.path.join(folder, f"f{index}.parquet"))
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(layout, min_size=1, max_size=3))
 def test_reconcile_returns_every_value(spark, specs):
     folder = tempfile.mkdtemp(prefix="tripyard-drift-")

@@ -39,7 +39,7 @@ request = st.tuples(
 )
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(request, min_size=1, max_size=20))
 def test_expansion_matches_direct_reading(spark, requests):
     rows = [(i, dt.datetime(2023, 6, 1), feeds, s, e, b) for i, (s, e, feeds, b) in enumerate(requests)]

@@ -37,7 +37,7 @@ def expected_rule(feed, vendor, passengers, pickup, minutes):
     return None
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(row, min_size=1, max_size=40), st.sampled_from([YELLOW, GREEN]))
 def test_first_failed_rule_matches_python(spark, rows, feed):
     data = []

@@ -35,7 +35,7 @@ def expected(rows):
     return out
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(attempt, min_size=1, max_size=40))
 def test_last_attempt_decides(spark, rows):
     # An attempt id always names the same attempt: later rows with the id repeat the first.
