@@ -8,6 +8,7 @@ earlier tables as they were.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,7 +230,8 @@ CHECK_NAMES = (
 def _input_rows(spark: SparkSession, landing: str | dict[str, str], feed: Feed) -> int:
     """Rows in the feed's landed files, counted straight from each layout's scan."""
     files = list_parquet_files(spark, *feed_folder(landing, feed))
-    return sum(df.count() for df in scan_drifted(spark, files))
+    counts = [df.select(F.lit(1).alias("one")) for df in scan_drifted(spark, files)]
+    return reduce(DataFrame.union, counts).count() if counts else 0
 
 
 def invariant_checks(
@@ -261,7 +263,7 @@ def invariant_checks(
     ).first()
     mart_may = read_mart(store).where("month = 5").select("hour", "average_count")
     report_may = reports.hourly_average_passengers(unified, 2023, 5)
-    mart_ok = mart_may.exceptAll(report_may).isEmpty() and report_may.exceptAll(mart_may).isEmpty()
+    mart_ok = mart_may.exceptAll(report_may).union(report_may.exceptAll(mart_may)).isEmpty()
     results = {
         "raw_rows": raw_ok,
         "kept_plus_rejected": kept_ok,
