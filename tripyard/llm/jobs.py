@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, decontaminate, exact_copies, quality, simhash
+from tripyard.llm import byte_pairs, decontaminate, exact_copies, licenses, quality, simhash, warc
+from tripyard.session import run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,34 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted"),
     )
+
+
+def license_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels of every document and where plain licence phrases stand."""
+    found = licenses.with_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    every = F.col("licenses.detections")
+    phrases, kept = F.filter(every, lambda d: d["phrase"]), F.filter(every, lambda d: d["kept"])
+
+    def labels(detections):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        F.col("licenses.n_words").alias("n_words"),
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda d: d["first"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda d: d["first"])).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(kept).alias("labels"),
+        # How sure the strongest detection is.
+        F.coalesce(F.array_max(F.transform(kept, lambda d: d["strength"])) / 10, F.lit(0.0)).alias("score"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and list the records that are read back."""
+    archives = run_folder(spark, "warc")
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives, payloads=False).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
