@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NEVER = 1 << 60
 # Distinct pieces kept per task; a full cache is emptied, which changes no result.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -72,7 +72,7 @@ class PrefixEncoder:
         automaton.make_automaton()
         self.automaton = automaton
         self.longest = max(map(len, self.ranks))
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
 
     def _merge_down(self, token: bytes, below: int) -> list[int]:
         """Merge a token's bytes by the ranks under its own."""
@@ -92,7 +92,7 @@ class PrefixEncoder:
         each moment the two pieces that touch must not have merged before one
         of them went into a longer piece.
         """
-        key, answer = (left, right), True
+        key, answer = left << 32 | right, True
         left_until = right_until = NEVER
         while True:
             joint = self.ranks.get(self.tokens[left] + self.tokens[right])
@@ -105,7 +105,7 @@ class PrefixEncoder:
                 right_until, right = right, self.parts[right][0]
             else:
                 break
-        if len(self._apart) > 2 * CACHED_PIECES:
+        if len(self._apart) > CACHED_PIECES:
             self._apart.clear()
         self._apart[key] = answer
         return answer
@@ -122,7 +122,7 @@ class PrefixEncoder:
                 length, token = match
                 before = done - length
                 if before >= 0:
-                    apart = known((state[before], token))
+                    apart = known(state[before] << 32 | token)
                     if apart is None:
                         apart = self.apart(state[before], token)
                     if not apart:

@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_pairs, decontaminate, exact_copies, licenses, quality, simhash, warc
+from tripyard.llm import (
+    byte_pairs,
+    context_mixing,
+    decontaminate,
+    exact_copies,
+    licenses,
+    main_text,
+    quality,
+    simhash,
+    warc,
+)
+from tripyard.llm.batches import crc_remainder
 from tripyard.session import run_folder
 
 
@@ -97,3 +108,26 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives, payloads=False).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = crc_remainder("doc_id", 7) == 2
+    scored = context_mixing.with_scores(table(spark, folder, "documents"), ~held_out)
+    return scored.select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("token_score").alias("base_score"),
+        (-F.col("bits") * F.log10(F.lit(2.0))).alias("score"),
+        (F.col("bits") / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+    )
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.with_main_text(table(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long")
+    )

@@ -33,8 +33,8 @@ from tripyard.sources.files import arrow_filesystem
 
 # Payloads below this many bytes are always stored in full.
 REVISIT_BYTES = 100
-SHARD_BYTES = 256 << 20
-FILE_BYTES = 64 << 20
+SHARD_BYTES = 64 << 20
+FILE_BYTES = 16 << 20
 # The tables hold no fetch times; every record carries this one unless told otherwise.
 DATE = "1970-01-01T00:00:00Z"
 # Keys sampled for each range of the sort.
