@@ -18,6 +18,7 @@ from tripyard.llm import (
     licenses,
     main_text,
     quality,
+    repeats,
     simhash,
     warc,
 )
@@ -131,3 +132,16 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.with_main_text(table(spark, folder, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long")
     )
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand anywhere earlier."""
+    cut = repeats.without_repeats(table(spark, folder, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
