@@ -225,12 +225,18 @@ def _candidates(splitters: list[bytes], length: int):
         rows, seen = [], set()
         for number, (place, block, text) in enumerate(zip(own["place"], own["block"], own["content"])):
             hashes, at, first, last = segments(text, length)
-            due = np.flatnonzero(np.isin(hashes, known)) if len(known) else []
+            place_in = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+            due = np.flatnonzero(known[place_in] == hashes) if len(known) else []
+            covered = None
             for a, b, c in zip(at[due].tolist(), first[due].tolist(), last[due].tolist()):
                 part = text[b : c + length]
                 name = (a - b, part)
                 if name in seen:  # earlier in this block: all its windows are repeats
-                    rows.append((-1, place, block, number, b, c - b, None))
+                    if covered and b <= covered[4] + covered[5] + length:
+                        covered[5] = c - covered[4]
+                    else:
+                        covered = [-1, place, block, number, b, c - b, None]
+                        rows.append(covered)
                 else:
                     seen.add(name)
                     rows.append((0, place, block, number, b, a - b, part))
