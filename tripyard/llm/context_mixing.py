@@ -3,8 +3,8 @@
 A text is coded byte by byte; a byte is a path of yes-or-no decisions in a
 fixed binary tree with short paths for common characters. Several predictors
 look at different contexts (the last one, two or three bytes, the word so far).
-Each has a table, addressed by a hash of context and decision, of how often the
-corpus decided yes and no there. Their predictions are combined in the logistic
+Each has a table, addressed by a hash of its context, of how often the corpus
+took each decision there. Their predictions are combined in the logistic
 domain with weights chosen by how much the longer contexts know. The weights
 start equal for every text and are refined as the text goes on, each block of
 decisions by the errors in the one before. The sum of the decisions' costs is
@@ -18,6 +18,7 @@ ones are sent to every task, the rest meet their texts in a join.
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,19 +31,23 @@ from pyspark.sql import functions as F
 from tripyard.llm.batches import checkpointed, slices, utf8
 
 PREDICTORS = 4
-SLOT_BITS = 18
-SLOTS = 1 << SLOT_BITS
+CONTEXT_BITS = 13
+CONTEXTS = 1 << CONTEXT_BITS
 END = 256
+SYMBOLS = 257
+# Log-odds are kept as whole numbers of this step.
+STEP = np.float32(1 / 12)
 # The tables are cut into so many shares, each summed by a task of its own.
 SHARES = 32
 # Bytes before a text, so that its first contexts are empty.
 BEFORE = 4
-CHUNK = 1 << 19
+# Texts are worked on so many bytes at a time, which keeps the arrays in the processor's cache.
+CHUNK = 1 << 15
 RATE = np.float32(0.8)
 BLOCKS = (1024, 3072, 8192)
-FREQUENT_TOKENS = 200_000
+FREQUENT_TOKENS = 100_000
 # Tokens counted in a task before they are handed on.
-HELD_TOKENS = 500_000
+HELD_TOKENS = 300_000
 END_TOKEN = b" "
 
 # Characters from common to rare in European text; other bytes follow in their natural order.
@@ -64,11 +69,11 @@ def _code() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         heapq.heappush(heap, (a + b, name, left + right))
     lengths = np.array([len(paths[s]) for s in range(257)])
     flat = np.array([step for s in range(257) for step in reversed(paths[s])])
-    return np.cumsum(lengths) - lengths, lengths, flat[:, 0].astype(np.uint32), flat[:, 1].astype(np.int64)
+    return (np.cumsum(lengths) - lengths).astype(np.int32), lengths.astype(np.int32), flat[:, 0].astype(np.int32), flat[:, 1].astype(np.int8)
 
 
 _START, _LENGTH, _NODE, _YES = _code()
-_ODD = np.uint32(0x9E3779B1)
+_ODD, _MIX = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 _POWERS = np.cumprod(np.full(CHUNK + (1 << 12), 0x01000193, np.uint32), dtype=np.uint32)
 _BACK = np.cumprod(np.full(CHUNK + (1 << 12), pow(0x01000193, -1, 1 << 32), np.uint32), dtype=np.uint32)
 
@@ -83,11 +88,10 @@ def _words_so_far(data: np.ndarray) -> np.ndarray:
     return ((sums - sums[start]) * _BACK[start])[:-1]
 
 
-def decisions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table slots (a row per predictor), decisions, and where each text's decisions end.
+def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte and text end: its context in each predictor's table, and the symbol itself.
 
-    ``texts`` hold about ``CHUNK`` bytes in all at most, or are one piece of a
-    longer text; see ``pieces``.
+    ``texts`` hold about ``CHUNK`` bytes in all at most; see ``pieces``.
     """
     data = np.frombuffer(b"".join(b"\0" * BEFORE + t + b"\0" for t in texts), np.uint8).astype(np.uint32)
     sizes = np.array([len(t) for t in texts])
@@ -95,28 +99,19 @@ def decisions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     coded = np.ones(len(data), bool)
     for k in range(BEFORE):
         coded[ends - sizes - 1 - BEFORE + k] = False
-    symbols = data.astype(np.int64)
+    symbols = data.astype(np.int32)
     symbols[ends - 1] = END
-    at = np.flatnonzero(coded)
-    symbols = symbols[at]
     one = np.zeros(len(data), np.uint32)
     one[1:] = data[:-1]
     two, three = one.copy(), one.copy()
     two[2:] |= data[:-2] << np.uint32(8)
     three[3:] = two[3:] | data[:-3] << np.uint32(16)
-    contexts = [one, two, three, _words_so_far(data)]
-    lengths = _LENGTH[symbols]
-    stops = np.cumsum(lengths)
-    step = np.repeat(_START[symbols] - (stops - lengths), lengths) + np.arange(stops[-1])
-    node = _NODE[step] * np.uint32(0x85EBCA6B)
-    slots = np.empty((PREDICTORS, len(step)), np.int64)
-    for k, context in enumerate(contexts):
-        spread = (context[at] + np.uint32(k + 1)) * _ODD
-        spread = np.repeat(spread ^ (spread >> np.uint32(15)), lengths)
-        spread += node
-        spread *= _ODD
-        np.right_shift(spread, np.uint32(32 - SLOT_BITS), out=slots[k], casting="unsafe")
-    return slots, _YES[step], stops[np.cumsum(sizes + 1) - 1]
+    places = np.empty((PREDICTORS, int(coded.sum())), np.int32)
+    for k, context in enumerate([one, two, three, _words_so_far(data)]):
+        spread = (context[coded] + np.uint32(k + 1)) * _ODD
+        spread ^= spread >> np.uint32(15)
+        places[k] = (spread * _MIX) >> np.uint32(32 - CONTEXT_BITS)
+    return places, symbols[coded]
 
 
 def pieces(texts: list[bytes]) -> list[list[int]]:
@@ -138,42 +133,62 @@ def parts_of(text: bytes) -> list[bytes]:
     return [text[i : i + limit] for i in range(0, len(text), limit)] or [b""]
 
 
-def count_decisions(texts: list[bytes], counts: np.ndarray) -> None:
-    """Add the texts' decisions to the tables ``counts[predictor, 2 * slot + decision]``."""
+def count_symbols(texts: list[bytes], counts: np.ndarray) -> None:
+    """Add the texts to the tables ``counts[predictor, context * SYMBOLS + symbol]``."""
     parts = [part for text in texts for part in parts_of(text)]
-    for group in pieces(parts):
-        slots, yes, _ = decisions([parts[i] for i in group])
-        for k in range(PREDICTORS):
-            counts[k] += np.bincount(2 * slots[k] + yes, minlength=2 * SLOTS)
+    found = [contexts([parts[i] for i in group]) for group in pieces(parts)]
+    symbols = np.concatenate([symbols for _, symbols in found])
+    for k in range(PREDICTORS):
+        places = np.concatenate([places[k] for places, _ in found])
+        counts[k] += np.bincount(places * np.int32(SYMBOLS) + symbols, minlength=counts.shape[1])
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:
-    """Tables of log-odds from tables of counts; a slot never seen says nothing."""
-    no, yes = counts[:, ::2] + 0.4, counts[:, 1::2] + 0.4
-    return np.log(yes / no).astype(np.float32)
+    """Tables of log-odds ``[predictor, context * 256 + node]`` in units of ``STEP``.
+
+    A decision's counts are those of the symbols below it on either side. One
+    that was never seen in a context says nothing.
+    """
+    sides = np.zeros((2, SYMBOLS, 256), np.float32)
+    symbol = np.repeat(np.arange(SYMBOLS), _LENGTH)
+    sides[_YES, symbol, _NODE] = 1
+    made = np.empty((PREDICTORS, CONTEXTS * 256), np.int8)
+    for k in range(PREDICTORS):
+        no, yes = (counts[k].reshape(CONTEXTS, SYMBOLS).astype(np.float32) @ side + np.float32(0.4) for side in sides)
+        made[k] = np.clip(np.rint(np.log(yes / no) / STEP), -127, 127).ravel()
+    return made
 
 
 class Mixer:
-    """Weights of one text, refined block by block."""
+    """Weights of one text, refined block by block.
+
+    There are two sets: the first for decisions that the word so far says
+    nothing about, its sum with the second for the others.
+    """
 
     def __init__(self):
-        self.weights = np.full((4, PREDICTORS), 1.4 / PREDICTORS, np.float32)
+        self.weights = np.zeros((2, PREDICTORS), np.float32)
+        self.weights[0] = 1.4 / PREDICTORS
         self.block = 0
 
     def cost(self, inputs: np.ndarray, yes: np.ndarray) -> float:
         """Natural-log cost of decisions given the predictors' log-odds."""
         total, at = 0.0, 0
-        sides = np.where(yes == 1, np.float32(-1), np.float32(1))
-        known = (inputs[2] != 0) + 2 * (inputs[3] != 0).astype(np.int8)
-        gates = (known == np.arange(4, dtype=np.int8)[:, None]).astype(np.float32)
         while at < len(yes):
             part = slice(at, at + BLOCKS[min(self.block, len(BLOCKS) - 1)])
-            x, side, gate = inputs[:, part], sides[part], gates[:, part]
-            mixed = np.einsum("gn,gn->n", self.weights @ x, gate)
-            odds = np.exp(np.minimum(mixed * side, np.float32(60)))
-            total += float(np.log(1 + odds).sum(dtype=np.float64))
-            wrong = -side * odds / (1 + odds)
-            self.weights += RATE * (gate * wrong) @ x.T / np.maximum(1, gate.sum(axis=1, keepdims=True))
+            x, side = inputs[:, part], 1 - 2 * yes[part].astype(np.float32)
+            gate = (x[3] != 0).astype(np.float32)
+            plain, known = self.weights @ x
+            known *= gate
+            plain += known
+            plain *= side
+            odds = np.exp(np.minimum(plain, np.float32(60), out=plain), out=plain)
+            above = odds + 1
+            wrong = odds / above
+            wrong *= side
+            total += float(np.log(above, out=above).sum(dtype=np.float64))
+            self.weights[0] -= RATE * (x @ wrong) / len(side)
+            self.weights[1] -= RATE * (x @ (wrong * gate)) / len(side)
             at, self.block = at + len(side), self.block + 1
         return total
 
@@ -187,8 +202,17 @@ def text_costs(texts: list[bytes], tables: np.ndarray) -> list[float]:
         owner += [i] * len(own)
     mixers, costs = [None] * len(texts), [0.0] * len(texts)
     for group in pieces(parts):
-        slots, yes, ends = decisions([parts[i] for i in group])
-        inputs = np.stack([tables[k][slots[k]] for k in range(PREDICTORS)])
+        places, symbols = contexts([parts[i] for i in group])
+        lengths = _LENGTH[symbols]
+        stops = np.cumsum(lengths, dtype=np.int32)
+        byte = np.repeat(np.arange(len(symbols)), lengths)
+        step = (_START[symbols] - (stops - lengths)).take(byte)
+        step += np.arange(len(byte), dtype=np.int32)
+        node, yes = _NODE.take(step), _YES.take(step)
+        inputs = np.empty((PREDICTORS, len(byte)), np.float32)
+        for k in range(PREDICTORS):
+            np.multiply(tables[k].take((places[k] * 256).take(byte) + node), STEP, out=inputs[k])
+        ends = stops[np.cumsum([len(parts[i]) + 1 for i in group]) - 1]
         start = 0
         for i, end in zip(group, ends.tolist()):
             text = owner[i]
@@ -200,14 +224,14 @@ def text_costs(texts: list[bytes], tables: np.ndarray) -> list[float]:
 
 def _gather(batches):
     """Counts of one task's training texts: tokens, and the predictors' tables."""
-    tokens, tables = Counter(), np.zeros((PREDICTORS, 2 * SLOTS), np.int64)
+    tokens, tables = Counter(), np.zeros((PREDICTORS, CONTEXTS * SYMBOLS), np.int64)
 
     def counted():
         return pd.DataFrame({"token": list(tokens.keys()), "count": list(tokens.values()), "share": -1, "table": None})
 
     for batch in slices(batches, "content"):
         texts = [t.lower() for t in utf8(batch.column("content"))]
-        count_decisions(texts, tables)
+        count_symbols(texts, tables)
         for text in texts:
             tokens.update(text.split())
         tokens[END_TOKEN] += len(texts)
@@ -216,7 +240,7 @@ def _gather(batches):
             tokens.clear()
     yield pa.RecordBatch.from_pandas(counted(), _GATHERED, preserve_index=False)
     for k, table in enumerate(tables.reshape(SHARES, -1)):
-        data = pd.DataFrame({"token": [None], "count": [0], "share": [k], "table": [table.tobytes()]})
+        data = pd.DataFrame({"token": [None], "count": [0], "share": [k], "table": [zlib.compress(table.tobytes(), 1)]})
         yield pa.RecordBatch.from_pandas(data, _GATHERED, preserve_index=False)
 
 
@@ -225,11 +249,11 @@ _GATHERED = pa.schema({"token": pa.binary(), "count": pa.int64(), "share": pa.in
 
 def _add_tables(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum one share of the tables over all tasks, one at a time."""
-    total = np.zeros(PREDICTORS * 2 * SLOTS // SHARES, np.int64)
+    total = np.zeros(PREDICTORS * CONTEXTS * SYMBOLS // SHARES, np.int64)
     for batch in batches:
         for table in batch.column("table"):
-            total += np.frombuffer(table.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_pydict({"share": pa.array([key[0].as_py()], pa.int32()), "table": [total.tobytes()]})
+            total += np.frombuffer(zlib.decompress(table.as_buffer()), np.int64)
+    yield pa.RecordBatch.from_pydict({"share": pa.array([key[0].as_py()], pa.int32()), "table": [zlib.compress(total.tobytes(), 1)]})
 
 
 def with_scores(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -249,13 +273,13 @@ def with_scores(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     counts = checkpointed(gathered.where("share < 0").groupBy("token").agg(F.sum("count").alias("count")))
     size, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     summed = gathered.where("share >= 0").groupBy("share").applyInArrow(_add_tables, "share int, table binary")
-    shares = np.zeros((SHARES, PREDICTORS * 2 * SLOTS // SHARES), np.int64)
+    shares = np.zeros((SHARES, PREDICTORS * CONTEXTS * SYMBOLS // SHARES), np.int64)
     for row in summed.collect():
-        shares[row["share"]] = np.frombuffer(row["table"], np.int64)
-    tables = shares.reshape(PREDICTORS, 2 * SLOTS)
-    frequent = counts.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).collect()
+        shares[row["share"]] = np.frombuffer(zlib.decompress(row["table"]), np.int64)
+    tables = shares.reshape(PREDICTORS, -1)
+    frequent = counts.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (predictions(tables), {bytes(r["token"]): r["count"] for r in frequent})
+        (predictions(tables), dict(zip(frequent["token"].to_pylist(), frequent["count"].to_pylist())))
     )
 
     def score(batches):
