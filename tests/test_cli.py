@@ -2,6 +2,7 @@
 
 import os
 
+from tripyard.sources.landed import feed_glob
 from tripyard.__main__ import main
 
 
@@ -76,7 +77,7 @@ def test_stream_trips_once(spark, sf001, scratch):
     raw = {}
     for feed in (YELLOW, GREEN):
         stream = RawStream(spark, feed, os.path.join(scratch, f"raw_{feed.name}"), os.path.join(scratch, f"ck_{feed.name}"))
-        stream.run_available(sf001, f"{feed.name}_trip*.parquet")
+        stream.run_available(sf001, feed_glob(feed.name))
         raw[feed.name] = stream.table_path
     fact, mart = os.path.join(scratch, "fact"), os.path.join(scratch, "mart")
     main(["stream-trips", "--raw", f"yellow={raw['yellow']}", "--raw", f"green={raw['green']}",

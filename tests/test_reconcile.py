@@ -49,7 +49,7 @@ def test_width_case_and_order(spark, scratch):
     write(scratch, "c.parquet", reordered)
     rows = raw_rows(spark, scratch, YELLOW)
     assert [f.name for f in rows.schema.fields] == [
-        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "total_amount", "airport_fee"
+        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "total_amount", "airport_fee", "source_file",
     ]
     assert all(rows.schema[c].dataType.simpleString() == "double" for c in ("VendorID", "passenger_count"))
     assert rows.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
@@ -153,7 +153,7 @@ def test_column_order_does_not_depend_on_file_names(spark, scratch):
     rows = raw_rows(spark, scratch, YELLOW)
     assert rows.columns == [
         "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
-        "total_amount", "airport_fee", "note",
+        "total_amount", "airport_fee", "source_file", "note",
     ]
 
 

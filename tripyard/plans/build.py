@@ -50,7 +50,7 @@ def raw_rows(
     Columns follow the feed's published layout, then ``source_file``, then any
     other column in order of appearance, whichever file happens to sort first.
     """
-    frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob))
+    frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob), name_files=True)
     if not frames:
         return None
     return order_columns(reconcile_feed(frames, feed, by), (*feed.layout, "source_file"))

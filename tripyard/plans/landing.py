@@ -39,6 +39,10 @@ CHUNK_BYTES = 16 * 1024 * 1024
 REQUEST_TIMEOUT_S = 30.0
 
 
+# Files that one task of the copy job fetches, about.
+FILES_PER_TASK = 16
+
+
 def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, backoff_s: float = 1.0):
     """Build the executor-side copy function; self-contained, needing only pyarrow.
 
@@ -130,6 +134,10 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, bac
                                 break
                             out.write(chunk)
                             n += len(chunk)
+                    # A connection that closes early reads like a normal end.
+                    promised = response.headers.get("Content-Length") if response.headers else None
+                    if promised is not None and n != int(promised):
+                        raise ConnectionError(f"the body ended after {n} of {promised} bytes")
                 if n == 0:
                     filesystem.delete_file(tmp)
                     return "failed", None, "empty body", code, header, False
@@ -195,10 +203,9 @@ def copy_files(
     (lazily: the copies happen when it is computed, so write it once and
     read the written rows).
     """
-    # One task per file up to the cluster's cores: the manifest is small, so
-    # counting it is cheap, and tasks without files are not worth scheduling.
-    files = manifest.count()
-    spread = manifest.repartition(max(1, min(files, spark.sparkContext.defaultParallelism)), "url")
+    # Rows are dealt out evenly: many runs may ask for the same file. The number of tasks
+    # follows the manifest, not the cores that happen to be there now.
+    spread = manifest.repartition(1 + manifest.count() // FILES_PER_TASK)
     copier = _copier(root.rstrip("/"), timeout_s, chunk_bytes, retries, backoff_s)
     return spread.mapInPandas(copier, COPY_SCHEMA)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +42,42 @@ def list_parquet_files(
 
     The listing is not recursive (unless asked) and the suffix test is
     case-sensitive, so ``X.PARQUET``, ``notes.txt`` and ``sub/x.parquet`` are
-    not listed. Zero-byte objects hold no rows and are not listed either.
+    not listed. Zero-byte files are: a failed copy leaves them, and reading one
+    fails with its name instead of losing a month. ``folder`` may be a glob.
     Returns ``(path string, length bigint, modification_time timestamp)``.
     """
+    if not recursive:
+        found = _files_in(spark, folder, name_glob)
+        return spark.createDataFrame(found, "path string, length long, modification_time timestamp")
     # Recursive lookup turns Spark's partition discovery off, which would otherwise
     # hide the folder's own files as soon as a key=value subfolder exists.
-    files = (
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", name_glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
-    return files if recursive else directly_in(files, folder)
+
+
+def _files_in(spark: SparkSession, folder: str, name_glob: str) -> list[tuple]:
+    """Files directly in the folders that ``folder`` matches, by the storage's own listing."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(folder)
+    filesystem = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not filesystem.globStatus(place):
+        raise FileNotFoundError(f"no such folder: {folder}")
+    found = []
+    for status in filesystem.globStatus(hadoop.Path(place, name_glob)) or ():
+        if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+            changed = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+            found.append((status.getPath().toString(), status.getLen(), changed))
+    return found
+
+
+def empty_files(spark: SparkSession, folder: str, name_glob: str = "*.parquet") -> list[str]:
+    """Paths of zero-byte files directly in ``folder``."""
+    return [path for path, length, _ in _files_in(spark, folder, name_glob) if length == 0]
 
 
 def directly_in(files: DataFrame, folder: str) -> DataFrame:
@@ -179,21 +203,21 @@ def group_by_layout(spark: SparkSession, paths: list[str] | DataFrame) -> list[L
     footers of files not seen before are read on the executors in one job.
     """
     listed = _listing(spark, paths)
-    unknown = [p for p, n, t in listed if n is None or (p, n, t) not in _FOOTER_CACHE]
-    read = {}
+    # What this call needs stays in its own dict, whatever happens to the cache meanwhile.
+    known = {key[0]: _FOOTER_CACHE.get(key) for key in listed if key[1] is not None}
+    layouts = {p: layout for p, layout in known.items() if layout is not None}
+    unknown = [p for p, _, _ in listed if p not in layouts]
     if unknown:
         # A local list is spread over the default parallelism without a shuffle.
         files = spark.createDataFrame([(p,) for p in unknown], "path string")
         read = {r["path"]: r["layout"] for r in file_layouts(files).collect()}
         if len(_FOOTER_CACHE) + len(read) > _FOOTER_CACHE_LIMIT:
             _FOOTER_CACHE.clear()
-        for p, n, t in listed:
-            if n is not None and p in read:
-                _FOOTER_CACHE[(p, n, t)] = read[p]
+        _FOOTER_CACHE.update({key: read[key[0]] for key in listed if key[1] is not None and key[0] in read})
+        layouts |= read
     by_layout: dict[str, list[str]] = {}
-    for p, n, t in listed:
-        layout = read[p] if p in read else _FOOTER_CACHE[(p, n, t)]
-        by_layout.setdefault(layout, []).append(p)
+    for p, _, _ in listed:
+        by_layout.setdefault(layouts[p], []).append(p)
     groups = [
         LayoutGroup(tuple(tuple(x) for x in json.loads(layout)), tuple(sorted(ps)))
         for layout, ps in by_layout.items()
@@ -214,9 +238,20 @@ def scan_layout(spark: SparkSession, group: LayoutGroup) -> DataFrame:
     return reader.parquet(*group.paths)
 
 
-def scan_drifted(spark: SparkSession, paths: list[str] | DataFrame) -> list[DataFrame]:
-    """One DataFrame per layout, in order of each layout's smallest path."""
-    return [scan_layout(spark, g) for g in group_by_layout(spark, paths)]
+def scan_drifted(spark: SparkSession, paths: list[str] | DataFrame, name_files: bool = False) -> list[DataFrame]:
+    """One DataFrame per layout, in order of each layout's smallest path.
+
+    The publisher's files do not name themselves: with ``name_files``, a layout
+    without a ``source_file`` column gets one, filled from the file's name.
+    """
+    frames = [scan_layout(spark, g) for g in group_by_layout(spark, paths)]
+    return [_named(df) for df in frames] if name_files else frames
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    if any(c.lower() == "source_file" for c in rows.columns):
+        return rows
+    return rows.select("*", F.col("_metadata.file_name").alias("source_file"))
 
 
 def arrow_filesystem(path: str):

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 # File-name patterns of each feed's landed trip files: they match the publisher's
 # monthly files (yellow_tripdata_2023-01.parquet) and files that gather several
 # months (yellow_trips.parquet, yellow_trips_legacy.parquet) alike.
-FEED_FILE_GLOBS = {"yellow": "yellow_trip*.parquet", "green": "green_trip*.parquet"}
+# Files beside them that only begin alike (green_trips_renamed.parquet) are not the feed's.
+FEED_FILE_GLOBS = {
+    "yellow": "yellow_trip{data*,s,s_legacy}.parquet",
+    "green": "green_trip{data*,s,s_legacy}.parquet",
+}
 
 # The landing logs: requests typed by users, the copy log and the storage listing.
 LANDING_REQUESTS = "landing_requests.parquet"

@@ -9,6 +9,7 @@ for the whole session with ``spark.tripyard.tableFormat``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +70,24 @@ class TableStore:
         partition_by: Sequence[str] = (),
         location: str | None = None,
     ) -> None:
-        """Fully replace table ``name`` with the rows of ``df``."""
+        """Fully replace table ``name`` with the rows of ``df``.
+
+        The rows go to a new folder below the table's location. Only when all
+        are written does the name point there, so a failed job leaves the old
+        table as it was. Folders of earlier versions stay for their readers.
+        """
         self.ensure_namespace(name.split(".")[0])
-        writer = (
-            df.write.format(self.table_format)
-            .mode("overwrite")
-            .option("path", location or self.location(name))
-        )
+        folder = f"{location or self.location(name)}/version={uuid.uuid4().hex}"
+        writer = df.write.format(self.table_format)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+        writer.save(folder)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.table_format} {parts} LOCATION {sql_string(folder)}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name)

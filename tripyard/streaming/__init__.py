@@ -7,3 +7,7 @@ the hourly mart, the monthly averages and the cleaning funnel current;
 ``landing`` keeps the landing summary current as copy-log rows arrive.
 Progress and aggregation state live in each query's checkpoint folder.
 """
+
+# By default a file stream skips files dated a week or more before the newest one it has
+# seen. Copies keep their old dates, so no file may be too old.
+NEVER_TOO_OLD = "36500d"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.streaming import NEVER_TOO_OLD
 from tripyard.functions.naming import without_query
 from tripyard.operators import landing as ops
 from tripyard.streaming.trips import overwrite_output
@@ -29,6 +30,7 @@ def copy_log_stream(
         spark.readStream.schema(TRANSFER_LOG_SCHEMA)
         .option("pathGlobFilter", name_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NEVER_TOO_OLD)
         .parquet(folder)
     )
 

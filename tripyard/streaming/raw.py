@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.streaming import NEVER_TOO_OLD
 from tripyard.feeds import Feed
 from tripyard.operators.reconcile import reconcile_feed
 from tripyard.plans.incremental import read_batched_table
-from tripyard.sources.files import directly_in, move_path, path_exists, scan_drifted
+from tripyard.sources.files import directly_in, empty_files, move_path, path_exists, scan_drifted
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_COLUMN = "batch"
@@ -38,6 +39,7 @@ def arriving_files(
         .option("pathGlobFilter", name_glob)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NEVER_TOO_OLD)
         .load(folder)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
@@ -52,6 +54,7 @@ class RawStream:
         self.feed = feed
         self.table_path = table_path.rstrip("/")
         self.checkpoint = checkpoint
+        self.source: tuple[str, str] | None = None
 
     def load_batch(self, files: DataFrame, batch_id: int) -> None:
         """Reconcile one micro-batch of files into its own folder of the raw table.
@@ -59,11 +62,15 @@ class RawStream:
         The rows are written to a hidden staging folder first and renamed into
         place, so readers and downstream streams see the whole batch or none.
         """
+        # Spark's file source passes over zero-byte files and counts them as seen. Failing the
+        # batch keeps them unseen, so a restart reads the good copy.
+        if self.source and (empty := empty_files(self.spark, *self.source)):
+            raise ValueError(f"zero-byte files, copy them again: {', '.join(empty)}")
         target = f"{self.table_path}/{BATCH_COLUMN}={batch_id}"
         if path_exists(target) or files.isEmpty():
             return
         staging = f"{self.table_path}/_staging/{BATCH_COLUMN}={batch_id}"
-        rows = reconcile_feed(scan_drifted(self.spark, files), self.feed)
+        rows = reconcile_feed(scan_drifted(self.spark, files, name_files=True), self.feed)
         rows.write.mode("overwrite").parquet(staging)
         move_path(staging, target)
 
@@ -74,7 +81,14 @@ class RawStream:
         available_now: bool = False,
         max_files_per_trigger: int = 16,
     ) -> StreamingQuery:
-        """Start the stream; with ``available_now`` it stops after the files present now."""
+        """Start the stream; with ``available_now`` it stops after the files present now.
+
+        Batches are told by their numbers, which start again with a new
+        checkpoint. A table that has rows is therefore refused without its own.
+        """
+        if path_exists(self.table_path) and not path_exists(self.checkpoint):
+            raise ValueError(f"{self.table_path} was loaded with another checkpoint than {self.checkpoint}")
+        self.source = (folder, name_glob)
         writer = (
             arriving_files(self.spark, folder, name_glob, max_files_per_trigger)
             .writeStream.foreachBatch(self.load_batch)

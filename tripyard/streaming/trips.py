@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.streaming import NEVER_TOO_OLD
 from tripyard.feeds import DEFAULT_PERIOD, FEEDS, Feed, Period
 from tripyard.functions.rules import cleaning_rules, passes
 from tripyard.operators.clean import clean
@@ -35,7 +36,8 @@ def raw_row_stream(
         f"VendorID double, passenger_count double, total_amount double, "
         f"{feed.pickup_col} timestamp_ntz, {feed.dropoff_col} timestamp_ntz, source_file string"
     )
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(raw_path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(raw_path)
 
 
 def unified_stream(spark: SparkSession, raw_paths: dict[str, str], period: Period = DEFAULT_PERIOD) -> DataFrame:
