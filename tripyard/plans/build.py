@@ -50,7 +50,7 @@ def raw_rows(
     Columns follow the feed's published layout, then ``source_file``, then any
     other column in order of appearance, whichever file happens to sort first.
     """
-    frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob), name_files=True)
+    frames = scan_drifted(spark, list_parquet_files(spark, folder, name_glob), name_files=by == "name")
     if not frames:
         return None
     return order_columns(reconcile_feed(frames, feed, by), (*feed.layout, "source_file"))
@@ -166,6 +166,11 @@ def build_raw_yellow(spark: SparkSession, landing: str) -> DataFrame:
     return store.read(store.raw("yellow"))
 
 
+def stack_renamed_green(spark: SparkSession, landing: str) -> DataFrame:
+    """Green trips of the first files and of later ones whose columns were renamed in place."""
+    return raw_rows(spark, landing, GREEN, "green_trips{,_renamed}.parquet", by="position")
+
+
 def build_raw_green(spark: SparkSession, landing: str) -> DataFrame:
     """Normalise the green files into ``raw.green`` and return it."""
     store = TableStore.fresh(spark)
