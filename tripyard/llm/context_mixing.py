@@ -69,7 +69,7 @@ def _code() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         heapq.heappush(heap, (a + b, name, left + right))
     lengths = np.array([len(paths[s]) for s in range(257)])
     flat = np.array([step for s in range(257) for step in reversed(paths[s])])
-    return (np.cumsum(lengths) - lengths).astype(np.int32), lengths.astype(np.int32), flat[:, 0].astype(np.int32), flat[:, 1].astype(np.int8)
+    return np.cumsum(lengths) - lengths, lengths, flat[:, 0].copy(), flat[:, 1].astype(np.int8)
 
 
 _START, _LENGTH, _NODE, _YES = _code()
@@ -203,15 +203,18 @@ def text_costs(texts: list[bytes], tables: np.ndarray) -> list[float]:
     mixers, costs = [None] * len(texts), [0.0] * len(texts)
     for group in pieces(parts):
         places, symbols = contexts([parts[i] for i in group])
-        lengths = _LENGTH[symbols]
-        stops = np.cumsum(lengths, dtype=np.int32)
+        # Every index below is within bounds; "clip" spares numpy's own check and copy.
+        lengths = _LENGTH.take(symbols, mode="clip")
+        stops = np.cumsum(lengths)
         byte = np.repeat(np.arange(len(symbols)), lengths)
-        step = (_START[symbols] - (stops - lengths)).take(byte)
-        step += np.arange(len(byte), dtype=np.int32)
-        node, yes = _NODE.take(step), _YES.take(step)
+        step = (_START.take(symbols, mode="clip") - (stops - lengths)).take(byte, mode="clip")
+        step += np.arange(len(byte))
+        node, yes = _NODE.take(step, mode="clip"), _YES.take(step, mode="clip")
         inputs = np.empty((PREDICTORS, len(byte)), np.float32)
-        for k in range(PREDICTORS):
-            np.multiply(tables[k].take((places[k] * 256).take(byte) + node), STEP, out=inputs[k])
+        for k, context in enumerate(places.astype(np.intp) * 256):
+            cells = context.take(byte, mode="clip")
+            cells += node
+            np.multiply(tables[k].take(cells, mode="clip"), STEP, out=inputs[k])
         ends = stops[np.cumsum([len(parts[i]) + 1 for i in group]) - 1]
         start = 0
         for i, end in zip(group, ends.tolist()):
