@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "yellow_trips", "yellow_trips_legacy", "green_trips",
-    "landing_requests", "transfer_attempts", "landed_objects",
+    "landing_requests", "transfer_attempts", "landed_objects", "zone_lookup",
 )
 
 

@@ -43,6 +43,10 @@ REPORTS = {
     "top_pickup_zones_by_month": reports.top_pickup_zones_by_month,
     "fare_component_mismatches": reports.fare_component_mismatches,
     "payment_mix_by_month": reports.payment_mix_by_month,
+    "zone_demand_by_hour": reports.zone_demand_by_hour,
+    "zone_pair_flows_by_hour": reports.zone_pair_flows_by_hour,
+    "peak_trips_in_progress": reports.peak_trips_in_progress,
+    "trip_speed_by_hour": reports.trip_speed_by_hour,
     "cleaning_funnel": reports.cleaning_funnel,
     "file_row_reconciliation": quality.file_row_reconciliation,
     "late_trip_rows": quality.late_trip_rows,

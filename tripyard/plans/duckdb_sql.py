@@ -3,7 +3,7 @@
 Each constant is a DuckDB query over the landed tables registered as views
 under their file names (``yellow_trips``, ``yellow_trips_legacy``,
 ``green_trips``, ``landing_requests``, ``transfer_attempts``,
-``landed_objects``) and states what the job of the same name returns.
+``landed_objects``, ``zone_lookup``) and states what the job of the same name returns.
 Means are rounded through DECIMAL so that halves round away from zero as
 Spark's ``round`` does on doubles; DuckDB's BIGINT calendar parts and
 HUGEINT sums are cast back to Spark's types.
@@ -631,3 +631,73 @@ SELECT check_name, passed FROM (VALUES
   ('cab_type_values', true), ('mart_matches_report', true), ('period_respected', true)
 ) AS checks(check_name, passed)
 """
+
+# Every zone with a pickup and every hour of the period.
+ZONE_DEMAND_BY_HOUR = f"""
+WITH {_RAW_TRIPS.strip()},
+counts AS (
+  SELECT PULocationID, date_trunc('hour', pickup_datetime) AS pickup_hour, count(*) AS trips
+  FROM kept WHERE PULocationID IS NOT NULL GROUP BY ALL
+),
+hours AS (
+  SELECT PULocationID, unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-05-31 23:00:00', INTERVAL 1 HOUR)) AS pickup_hour
+  FROM (SELECT DISTINCT PULocationID FROM counts)
+)
+SELECT h.PULocationID, h.pickup_hour, coalesce(c.trips, 0) AS trips,
+       CASE WHEN h.pickup_hour >= TIMESTAMP '2023-01-08' THEN coalesce(w.trips, 0) END AS trips_week_before
+FROM hours h
+LEFT JOIN counts c ON c.PULocationID = h.PULocationID AND c.pickup_hour = h.pickup_hour
+LEFT JOIN counts w ON w.PULocationID = h.PULocationID AND w.pickup_hour = h.pickup_hour - INTERVAL 7 DAY
+"""
+
+ZONE_PAIR_FLOWS_BY_HOUR = f"""
+WITH {_RAW_TRIPS.strip()},
+routes AS (SELECT * FROM kept WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
+totals AS (SELECT PULocationID, DOLocationID, count(*) AS route_trips FROM routes GROUP BY ALL),
+flows AS (
+  SELECT PULocationID, DOLocationID, CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+         avg(total_amount) AS average_amount
+  FROM routes GROUP BY ALL
+)
+SELECT f.PULocationID, f.DOLocationID, hour, p.Zone AS pickup_zone, d.Zone AS dropoff_zone, trips, average_amount, route_trips
+FROM flows f JOIN totals t ON t.PULocationID = f.PULocationID AND t.DOLocationID = f.DOLocationID
+LEFT JOIN zone_lookup p ON p.LocationID = f.PULocationID
+LEFT JOIN zone_lookup d ON d.LocationID = f.DOLocationID
+"""
+
+# Starts up to a pickup less ends up to it, over the feed's whole history.
+PEAK_TRIPS_IN_PROGRESS = f"""
+WITH {_RAW_TRIPS.strip()},
+edges AS (
+  SELECT cab_type, pickup_datetime AS moment, 1 AS change, 1 AS starts FROM unified
+  UNION ALL SELECT cab_type, dropoff_datetime, -1, 0 FROM unified
+),
+moments AS (SELECT cab_type, moment, sum(change) AS change, sum(starts) AS starts FROM edges GROUP BY ALL),
+running AS (SELECT *, sum(change) OVER (PARTITION BY cab_type ORDER BY moment) AS under_way FROM moments)
+SELECT cab_type, CAST(moment AS DATE) AS pickup_date, CAST(max(under_way) AS BIGINT) AS peak_trips,
+       arg_min(moment, (-under_way, moment)) AS peak_at
+FROM running WHERE starts > 0 GROUP BY ALL
+"""
+
+# Exact medians, for checking the estimated ones.
+TRIP_SPEED_BY_HOUR_EXACT = f"""
+WITH raw AS (
+  SELECT 'yellow' AS feed, VendorID IN (1, 2, 6, 7) AS known, passenger_count, trip_distance,
+         tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff FROM yellow_trips
+  UNION ALL
+  SELECT 'yellow', VendorID IN (1, 2, 6, 7), passenger_count, trip_distance, tpep_pickup_datetime, tpep_dropoff_datetime
+  FROM yellow_trips_legacy
+  UNION ALL
+  SELECT 'green', VendorID IN (1, 2, 6), passenger_count, trip_distance, lpep_pickup_datetime, lpep_dropoff_datetime
+  FROM green_trips
+),
+kept AS (
+  SELECT *, coalesce(trip_distance < 0 OR isnan(trip_distance) OR trip_distance > 500, false) AS absurd FROM raw
+  WHERE known AND passenger_count > 0 AND pickup >= TIMESTAMP '2023-01-01' AND pickup < TIMESTAMP '2023-06-01' AND dropoff > pickup
+)
+SELECT feed, CAST(hour(pickup) AS INTEGER) AS hour, count(*) AS trips,
+       count(*) FILTER (WHERE trip_distance = 0) AS zero_distance, count(*) FILTER (WHERE absurd) AS absurd_distance,
+       quantile_disc(trip_distance * 3600000000.0 / date_diff('microsecond', pickup, dropoff), 0.5)
+         FILTER (WHERE trip_distance > 0 AND NOT absurd) AS median_mph
+FROM kept GROUP BY ALL
+"""

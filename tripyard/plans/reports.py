@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tripyard.feeds import DEFAULT_PERIOD, GREEN, YELLOW, Feed, Period
 from tripyard.functions.rules import keeps_row
-from tripyard.operators import reports
+from tripyard.operators import demand, reports
 from tripyard.operators.clean import funnel
 from tripyard.plans.build import raw_by_feed, unified_trips
+from tripyard.sources.landed import zone_lookup
 
 
 def kept_raw_rows(
@@ -25,7 +26,7 @@ def kept_raw_rows(
     columns: tuple[str, ...] = ("PULocationID", "DOLocationID"),
     period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
-    """Raw rows of both feeds that pass cleaning: feed, pickup_datetime and ``columns``.
+    """Raw rows of both feeds that pass cleaning: feed, pickup, drop-off and ``columns``.
 
     The column ``components`` is the sum of the feed's fare components.
     """
@@ -37,6 +38,7 @@ def kept_raw_rows(
             .select(
                 F.lit(feed.name).alias("feed"),
                 F.col(feed.pickup_col).alias("pickup_datetime"),
+                F.col(feed.dropoff_col).alias("dropoff_datetime"),
                 *[extra[c].alias(c) if c in extra else F.col(c) for c in columns],
             )
         )
@@ -129,3 +131,24 @@ def fare_component_mismatches(spark: SparkSession, landing: str, period: Period
 def payment_mix_by_month(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trips, share and mean tip per payment type among cleaned trips, per feed and month."""
     return reports.payment_mix_by_month(kept_raw_rows(spark, landing, ("payment_type", "tip_amount"), period))
+
+
+def zone_demand_by_hour(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Pickups per zone and hour without gaps, and those of the week before."""
+    return demand.zone_demand_by_hour(kept_raw_rows(spark, landing, ("PULocationID",), period), period)
+
+
+def zone_pair_flows_by_hour(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Trips and mean amount per zone pair and pickup hour, with zone names."""
+    kept = kept_raw_rows(spark, landing, ("PULocationID", "DOLocationID", "total_amount"), period)
+    return demand.zone_pair_flows_by_hour(kept, zone_lookup(spark, landing))
+
+
+def peak_trips_in_progress(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The most trips under way at once, per feed and day."""
+    return demand.peak_trips_in_progress(unified_trips(spark, landing, period))
+
+
+def trip_speed_by_hour(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Median speed by feed and pickup hour, with zero and absurd distances counted."""
+    return demand.trip_speed_by_hour(kept_raw_rows(spark, landing, ("trip_distance",), period))

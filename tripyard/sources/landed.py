@@ -21,6 +21,8 @@ FEED_FILE_GLOBS = {
 LANDING_REQUESTS = "landing_requests.parquet"
 TRANSFER_ATTEMPTS = "transfer_attempts.parquet"
 LANDED_OBJECTS = "landed_objects.parquet"
+# The publisher's names of the taxi zones.
+ZONE_LOOKUP = "zone_lookup.parquet"
 
 
 def feed_glob(feed: str) -> str:
@@ -41,3 +43,7 @@ def transfer_attempts(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_objects(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, folder, LANDED_OBJECTS)
+
+
+def zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return read_log(spark, folder, ZONE_LOOKUP)
