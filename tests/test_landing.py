@@ -123,6 +123,8 @@ def test_resume_copies_only_what_is_missing(spark, scratch):
     again = landing.resume(spark, requests, landing.read_copy_log(spark, log), root, store, 5, log).collect()
     assert sorted((r["feed"], r["status"]) for r in again) == [("green", "landed"), ("green", "landed")]
     assert os.stat(yellow_copy).st_mtime_ns == before
+    status = store.read("landing.file_status").collect()
+    assert sorted((r["feed"], r["status"]) for r in status) == [("green", "landed")] * 2 + [("yellow", "landed")] * 2
     requested = ops.requested_files(requests)
     left = ops.resume_list(requested, ops.file_status(landing.read_copy_log(spark, log)))
     assert left.count() == 0
@@ -249,6 +251,54 @@ def test_copier_does_not_retry_missing_files(monkeypatch, tmp_path):
     assert list(out["status"]) == ["failed"] and list(out["http_status"]) == [404] and list(out["is_last"]) == [True]
 
 
+def test_copier_gives_up_a_body_that_trickles(monkeypatch, tmp_path):
+    import io
+    import time
+    import urllib.request
+
+    import pandas as pd
+
+    from tripyard.plans.landing import _copier
+
+    class Trickle(io.BytesIO):
+        status, headers = 200, {}
+
+        def read1(self, n):
+            time.sleep(0.02)
+            return b"x"
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Trickle())
+    out = pd.concat(list(_copier(str(tmp_path), 5, 1024, limit_s=0.1)(iter([_one_file(tmp_path)]))))
+    assert list(out["status"]) == ["failed"] and "took over" in out["error"][0]
+    assert not [f for _, _, files in os.walk(tmp_path) for f in files]
+
+
+def test_copier_looks_a_host_up_again(monkeypatch, tmp_path):
+    import io
+    import socket
+    import urllib.request
+
+    import pandas as pd
+
+    from tripyard.plans.landing import _copier
+
+    tries = []
+
+    def lookup(*where):
+        tries.append(where)
+        if len(tries) <= 2:
+            raise socket.gaierror("made-up passing failure")
+
+    class Body(io.BytesIO):
+        status, headers = 200, {}
+
+    monkeypatch.setattr(socket, "getaddrinfo", lookup)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Body(b"abc"))
+    files = pd.concat([_one_file(tmp_path)] * 3).assign(url="http://trip-files.invalid/a.parquet")
+    out = pd.concat(list(_copier(str(tmp_path), 5, 1024, lookup_memory_s=0)(iter([files]))))
+    assert list(out["status"]) == ["failed", "landed", "landed"] and len(tries) == 3
+
+
 def test_copy_summary(spark):
     rows = [
         (1, "yellow", "2023-01", "u1", "k1", "landed", 10, None),

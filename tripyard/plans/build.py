@@ -8,7 +8,6 @@ earlier tables as they were.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,10 +232,10 @@ CHECK_NAMES = (
 
 
 def _input_rows(spark: SparkSession, landing: str | dict[str, str], feed: Feed) -> int:
-    """Rows in the feed's landed files, counted straight from each layout's scan."""
-    files = list_parquet_files(spark, *feed_folder(landing, feed))
-    counts = [df.select(F.lit(1).alias("one")) for df in scan_drifted(spark, files)]
-    return reduce(DataFrame.union, counts).count() if counts else 0
+    """Rows in the feed's landed files, by Spark's own listing and the files' footers."""
+    folder, pattern = feed_folder(landing, feed)
+    # Counting needs no column, so files of all layouts can be read as one.
+    return spark.read.schema("VendorID double").option("pathGlobFilter", pattern).parquet(folder).count()
 
 
 def invariant_checks(

@@ -35,20 +35,32 @@ BACKOFF_S = 1.0
 
 # Bytes read from a response and written to storage at a time.
 CHUNK_BYTES = 16 * 1024 * 1024
-# Seconds each request may wait on the remote side.
+# Seconds each request may wait on the remote side, and seconds it may take in all.
 REQUEST_TIMEOUT_S = 30.0
+REQUEST_LIMIT_S = 3600.0
+# Seconds for which a task takes a host's failed name lookup as final.
+LOOKUP_MEMORY_S = 30.0
 
 
 # Files that one task of the copy job fetches, about.
 FILES_PER_TASK = 16
 
 
-def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, backoff_s: float = 1.0):
+def _copier(
+    root: str,
+    timeout_s: float,
+    chunk_bytes: int,
+    retries: int = 0,
+    backoff_s: float = 1.0,
+    limit_s: float = REQUEST_LIMIT_S,
+    lookup_memory_s: float = LOOKUP_MEMORY_S,
+):
     """Build the executor-side copy function; self-contained, needing only pyarrow.
 
     A copy that fails for a passing reason (a timeout, a dropped connection,
     HTTP 429 or 5xx) is tried again up to ``retries`` times, waiting
     ``backoff_s`` and then twice as long each time; every try is one attempt row.
+    A try that takes over ``limit_s`` is given up, even if bytes still trickle in.
     """
 
     def copy_batches(batches):
@@ -73,21 +85,23 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, bac
                 return fs.LocalFileSystem(), uri
             return fs.FileSystem.from_uri(uri)
 
-        unreachable = {}
+        lookups = {}
 
         def host_error(url):
             """Why the URL's host cannot be resolved within the time limit, or None.
 
-            Socket timeouts do not cover name resolution, so each host is
-            resolved once per task under the same limit.
+            Socket timeouts do not cover name resolution, so a task resolves each
+            host under the same limit. A failure is looked up twice, and again
+            for files that come ``lookup_memory_s`` or more later.
             """
             parts = urllib.parse.urlsplit(url)
             if not parts.hostname:
                 return None
-            if parts.hostname not in unreachable:
+            error, until = lookups.get(parts.hostname, ("not looked up", 0.0))
+            for _ in range(2 if error and time.monotonic() >= until else 0):
                 outcome = {}
 
-                def resolve():
+                def resolve(outcome=outcome):
                     try:
                         socket.getaddrinfo(parts.hostname, parts.port or 443)
                     except Exception as exc:
@@ -98,8 +112,11 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, bac
                 probe.join(timeout_s)
                 if probe.is_alive():
                     outcome["error"] = f"TimeoutError: resolving {parts.hostname} took over {timeout_s} s"
-                unreachable[parts.hostname] = outcome.get("error")
-            return unreachable[parts.hostname]
+                error = outcome.get("error")
+                lookups[parts.hostname] = error, time.monotonic() + lookup_memory_s
+                if not error:
+                    break
+            return error
 
         def passing(exc, code):
             """Whether a failure may go away when the copy is tried again."""
@@ -118,6 +135,7 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, bac
             tmp = f"{path}.part-{uuid.uuid4().hex}"
             written = False
             code = header = None
+            deadline = time.monotonic() + limit_s
             try:
                 with urllib.request.urlopen(url, timeout=timeout_s) as response:
                     code = getattr(response, "status", None)
@@ -126,12 +144,16 @@ def _copier(root: str, timeout_s: float, chunk_bytes: int, retries: int = 0, bac
                         raise OSError(f"HTTP status {code}")
                     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     n = 0
+                    # read1 returns what has arrived, so the limit is checked while a slow body comes in.
+                    read = getattr(response, "read1", response.read)
                     with filesystem.open_output_stream(tmp) as out:
                         written = True
                         while True:
-                            chunk = response.read(chunk_bytes)
+                            chunk = read(chunk_bytes)
                             if not chunk:
                                 break
+                            if time.monotonic() > deadline:
+                                raise TimeoutError(f"the copy took over {limit_s} s")
                             out.write(chunk)
                             n += len(chunk)
                     # A connection that closes early reads like a normal end.
@@ -210,11 +232,20 @@ def copy_files(
     return spread.mapInPandas(copier, COPY_SCHEMA)
 
 
-def _record(spark: SparkSession, results: DataFrame, store: TableStore, log_path: str) -> DataFrame:
-    """Store a copy run's attempts once, then its per-file status; extend the copy log."""
+def _record(
+    spark: SparkSession, results: DataFrame, store: TableStore, log_path: str, keep_others: bool = False
+) -> DataFrame:
+    """Store a copy run's attempts once, then its per-file status; extend the copy log.
+
+    ``keep_others`` keeps the earlier status rows of files that this run did not copy.
+    """
     store.replace(results, "landing.copy_attempts")
     written = store.read("landing.copy_attempts")
-    store.replace(written.where("is_last").select(*STATUS_COLUMNS), "landing.file_status")
+    status = written.where("is_last").select(*STATUS_COLUMNS)
+    if keep_others and store.exists("landing.file_status"):
+        others = store.read("landing.file_status").join(status, ["run_id", "feed", "period", "url"], "left_anti")
+        status = status.unionByName(others)
+    store.replace(status, "landing.file_status")
     attempts = written.withColumn("bytes_written", F.col("n_bytes")).select(*ATTEMPT_COLUMNS)
     attempts.write.mode("append").partitionBy("run_id").parquet(log_path)
     return store.read("landing.file_status")
@@ -276,14 +307,16 @@ def resume(
 ) -> DataFrame:
     """Copy again exactly the requested files the copy log does not show as landed.
 
-    Landed files are not touched. Returns the status rows of the files copied.
+    Landed files are not touched and keep their rows in ``landing.file_status``.
+    Returns the status rows of the files copied.
     """
     to_copy = ops.resume_list(ops.requested_files(requests), ops.file_status(attempts))
     manifest = to_copy.select(
         "run_id", "feed", "period", "url", landing_key(trip_file_name("feed", "period")).alias("landing_key")
     )
     results = copy_files(spark, manifest, root, timeout_s)
-    return _record(spark, results, store, log_path or f"{root.rstrip('/')}/copy_log")
+    _record(spark, results, store, log_path or f"{root.rstrip('/')}/copy_log", keep_others=True)
+    return store.read("landing.copy_attempts").where("is_last").select(*STATUS_COLUMNS)
 
 
 def land_trip_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -327,9 +360,10 @@ def orphan_objects(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def resume_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """The requested files that must be copied again after a stopped or failed run."""
-    requested = ops.requested_files(landing_requests(spark, landing))
-    return ops.resume_list(requested, _status(spark, landing))
+    """Copy again the requested files that a stopped or failed run left out; return which and why."""
+    requests, attempts = landing_requests(spark, landing), transfer_attempts(spark, landing)
+    resume(spark, requests, attempts, run_folder(spark, "landing"), TableStore.fresh(spark))
+    return ops.resume_list(ops.requested_files(requests), ops.file_status(attempts))
 
 
 def landing_run_summary(spark: SparkSession, landing: str) -> DataFrame:
