@@ -54,11 +54,12 @@ def map_texts(
     """Add columns computed from one text column; every other column passes through.
 
     ``compute`` gets the UTF-8 texts of a slice and returns one array per column
-    of ``added`` (a DDL string). Names in ``added`` must not occur in ``df``.
+    of ``added`` (a DDL string). A column that has the name of an added one is replaced.
     """
     from pyspark.sql.types import StructType
 
     names = StructType.fromDDL(added).names
+    df = df.drop(*names)
 
     def run(batches):
         for batch in slices(batches, column):
@@ -71,6 +72,14 @@ def map_texts(
     return df.mapInArrow(run, schema)
 
 
+def free_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` begins with, for the names of helper columns."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def crc_remainder(key: str, modulus: int) -> Column:
     """``crc32`` of a key's text modulo ``modulus``; splits rows for training and testing."""
     return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")), F.lit(modulus))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import map_texts
+from tripyard.llm.batches import free_prefix, map_texts
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
@@ -243,7 +243,7 @@ def with_matches(
     """
     context, found, columns = docs.sparkSession.sparkContext, docs, []
     for block in blocks(benchmark, item, item_text, window, block_words):
-        columns.append(f"_{name}_{len(columns)}")
+        columns.append(f"{free_prefix(docs)}{name}_{len(columns)}")
         search = _search(context.broadcast(block), columns[-1])
         found = map_texts(found, text, search, f"`{columns[-1]}` {MATCHES}")
     return found.withColumn(name, _combined(columns)).drop(*columns)
@@ -251,5 +251,6 @@ def with_matches(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents in which no benchmark passage stands, all columns kept."""
-    found = with_matches(docs, benchmark, text, name="_matches", **options)
-    return found.where(F.size("_matches.items") == 0).drop("_matches")
+    matches = free_prefix(docs) + "matches"
+    found = with_matches(docs, benchmark, text, name=matches, **options)
+    return found.where(F.size(f"{matches}.items") == 0).drop(matches)

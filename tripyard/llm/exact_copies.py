@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import checkpointed
+from tripyard.llm.batches import checkpointed, free_prefix
 
 # Fingerprints per owner, on average; the number of owners follows the input.
 FINGERPRINTS_PER_OWNER = 1_000_000
@@ -197,6 +197,7 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without the copies that ``find_copies`` marks, all columns kept."""
+    digest, keep, several = (free_prefix(docs) + name for name in ("digest", "keep", "twins"))
     prints = fingerprints(docs, key, text)
     groups = copy_groups(docs, prints, text)
     # Rows that stay are told by digest and key. Where several rows of a group have
@@ -205,14 +206,14 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         prints.join(groups.select("digest", F.col("key").alias("keep")), "digest")
         .where(F.col("key").eqNullSafe(F.col("keep")))
         .groupBy("digest")
-        .agg((F.count(F.lit(1)) > 1).alias("_twins"))
+        .agg((F.count(F.lit(1)) > 1).alias(several))
     )
     marks = checkpointed(
-        groups.join(twins, "digest").select(F.col("digest").alias("_digest"), F.col("key").alias("_keep"), "_twins")
+        groups.join(twins, "digest").select(F.col("digest").alias(digest), F.col("key").alias(keep), several)
     )
-    marked = docs.withColumn("_digest", F.sha2(normalised(text), 256)).join(marks, "_digest", "left")
-    stays = marked.where(F.col("_twins").isNull() | (~F.col("_twins") & F.col(key).eqNullSafe(F.col("_keep"))))
-    if not marks.where("_twins").isEmpty():
-        again = marked.where(F.col("_twins") & F.col(key).eqNullSafe(F.col("_keep")))
-        stays = stays.unionByName(again.dropDuplicates(["_digest"]))
-    return stays.drop("_digest", "_keep", "_twins")
+    marked = docs.withColumn(digest, F.sha2(normalised(text), 256)).join(marks, digest, "left")
+    stays = marked.where(F.col(several).isNull() | (~F.col(several) & F.col(key).eqNullSafe(F.col(keep))))
+    if not marks.where(several).isEmpty():
+        again = marked.where(F.col(several) & F.col(key).eqNullSafe(F.col(keep)))
+        stays = stays.unionByName(again.dropDuplicates([digest]))
+    return stays.drop(digest, keep, several)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import crc_remainder, map_texts
+from tripyard.llm.batches import crc_remainder, free_prefix, map_texts
 
 # The most labelled rows that training uses; a larger set is sampled by a hash of the key.
 TRAINING_ROWS = 20_000
@@ -197,4 +197,5 @@ def held_out(key: str = "doc_id"):
 def drop_poor(docs: DataFrame, labels: DataFrame, text: str = "text", least: float = KEEP_SCORE) -> DataFrame:
     """The documents that score ``least`` or more, all columns kept."""
     trees = train(docs, labels.where(~held_out()), text=text)
-    return with_scores(docs, trees, text, "_score").where(F.col("_score") >= least).drop("_score")
+    score = free_prefix(docs) + "score"
+    return with_scores(docs, trees, text, score).where(F.col(score) >= least).drop(score)

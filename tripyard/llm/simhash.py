@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import checkpointed, map_texts
+from tripyard.llm.batches import checkpointed, free_prefix, map_texts
 from tripyard.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -180,14 +180,15 @@ def drop_near_copies(
     The document with the group's smallest key stays; of rows that repeat both
     this key and its fingerprint, one does.
     """
+    own, bits, least, twins = (free_prefix(docs) + name for name in ("own", "bits", "key", "twins"))
     stays = _grouped(_prints(docs, key, text, words), radius).select("stays.*").distinct()
     stays = checkpointed(
-        stays.select(F.col("bits").alias("_bits"), F.col("key").alias("_key"), (F.col("rows") > 1).alias("_twins"))
+        stays.select(F.col("bits").alias(bits), F.col("key").alias(least), (F.col("rows") > 1).alias(twins))
     )
-    marked = with_fingerprints(docs, text, words, "_own_bits").join(
-        stays, (F.col("_own_bits") == F.col("_bits")) & F.col(key).eqNullSafe(F.col("_key"))
+    marked = with_fingerprints(docs, text, words, own).join(
+        stays, (F.col(own) == F.col(bits)) & F.col(key).eqNullSafe(F.col(least))
     )
-    kept = marked.where("not _twins")
-    if not stays.where("_twins").isEmpty():
-        kept = kept.unionByName(marked.where("_twins").dropDuplicates(["_bits"]))
-    return kept.drop("_bits", "_own_bits", "_key", "_twins")
+    kept = marked.where(~F.col(twins))
+    if not stays.where(twins).isEmpty():
+        kept = kept.unionByName(marked.where(twins).dropDuplicates([bits]))
+    return kept.drop(own, bits, least, twins)
