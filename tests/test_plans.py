@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import os
 import re
 
 from tripyard.operators import reports as report_ops
@@ -48,4 +47,4 @@ def test_fact_table_prunes_partitions(spark, sf001):
     df = report_ops.monthly_average_amount(build.read_unified(store))
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(cab_type" in text and "(cab_type" in text
-    assert os.path.isdir(store.location("trusted.taxi_data_unified") + "/cab_type=yellow/month=1")
+    assert any("/cab_type=yellow/month=1/" in path for path in build.read_unified(store).inputFiles())
