@@ -51,8 +51,10 @@ def test_near_copies(spark):
     assert simhash.drop_near_copies(near).count() == len(set(root))
 
 
-def test_repeated_passages(docs, monkeypatch):
+@pytest.mark.parametrize("frequent", [2000, 3, 1])
+def test_repeated_passages(docs, monkeypatch, frequent):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent, raising=False)
     seen, want = set(), []
     for key, text in sorted((repeats.LAST if k is None else k, (t or "").encode()) for k, t in TEXTS):
         gone = bytearray(len(text))
@@ -65,6 +67,36 @@ def test_repeated_passages(docs, monkeypatch):
     assert sorted((repeats.LAST if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in found) == sorted(want)
 
 
+def test_different_ends_of_a_common_passage_are_spread(spark, monkeypatch):
+    """One bucket must not get what follows a passage in every text that has it."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 100_000)
+    total, squares, compare = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), repeats._compare
+
+    def counting(length):
+        def run(batches):
+            frames = list(batches)
+            held = sum(len(part or b"") for frame in frames for part in frame["part"])
+            total.add(held)
+            squares.add(held**2)
+            yield from compare(length)(frames)
+
+        return run
+
+    own = random.Random(3)
+    passage = "".join(own.choices("abcdefgh ", k=120))
+    rows = [(i, passage + "".join(own.choices("abcdefgh ", k=130))) for i in range(6000)]
+    monkeypatch.setattr(repeats, "_compare", counting)
+    kept = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "kept").collect()
+    seen, want = set(), {}
+    for key, text in rows:
+        again = [at for at in range(len(text) - 99) if text[at : at + 100] in seen]
+        seen.update(text[at : at + 100] for at in range(len(text) - 99))
+        want[key] = text[: again[0]] + text[again[-1] + 100 :] if again else text
+    assert {r.doc_id: bytes(r.kept).decode() for r in kept} == want
+    # Even shares of 16 buckets give a sixteenth; a bucket with half of all bytes gives a quarter or more.
+    assert 0 < squares.value < total.value**2 / 8
+
+
 def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame([(1, "same TEXT"), (2, ""), (3, None), (4, "null")], "item_id long, text string")
     for block_words in (1_000, 1):

@@ -14,14 +14,19 @@ is a segment.
    bytes are never separated, so no match spans two buckets.
 3. A bucket sorts its segments by multikey quicksort. Of equal segments the
    first stays; different ones under one anchor are compared window by window.
+4. Where a passage of very many texts ends, each goes on differently. Segments
+   of such frequent anchors are not sent: digests of their windows are, each to
+   the bucket that the digest names, where the earliest of equal ones stays.
 
 Texts are spread over blocks of bounded size by a hash. A segment that a block
 holds many times leaves it once, so a passage in a third of all texts is one
-row per block.
+row per block. The same holds for a window of a frequent anchor.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -33,10 +38,14 @@ from tripyard.llm.batches import checkpointed, slices, utf8
 LENGTH = 100
 ANCHOR = 32
 BLOCK_BYTES = 12 << 20
+# An anchor that occurs more often has its windows spread over all buckets.
+FREQUENT = 2000
 # Texts are read in steps of so many windows; a window's anchor is told by the lower 24 bits.
 STEP = 1 << 18
 PLACE = np.uint64((1 << 24) - 1)
 LAST = np.iinfo(np.int64).max
+# A window of a frequent anchor: its digest and where it stands.
+WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("place", "<i8"), ("number", "<u4"), ("start", "<u4")])
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -193,20 +202,31 @@ def _send(owners: int, length: int):
     return run
 
 
-def _answer(sent: pd.DataFrame) -> pd.DataFrame:
-    """An owner tells every block which of its anchors occur more than once."""
-    hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in sent["hashes"]])
-    blocks = np.concatenate([np.frombuffer(x, np.uint32) for x in sent["blocks"]])
-    order = np.lexsort((hashes, blocks)) if len(hashes) else np.zeros(0, np.int64)
-    _, where, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    order = order[counts[where[order]] > 1]
-    blocks, hashes = blocks[order], hashes[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(blocks) != 0) | (np.diff(hashes) != 0)
-    blocks, hashes = blocks[new], hashes[new]
-    each, cuts = np.unique(blocks, return_index=True)
-    parts = np.split(hashes, cuts[1:]) if len(each) else []
-    return pd.DataFrame({"block": each.astype(np.int64), "hashes": [p.tobytes() for p in parts]})
+def _answer(frequent: int):
+    """An owner tells every block which of its anchors occur more than once, and which more than ``frequent`` times."""
+
+    def run(sent: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in sent["hashes"]])
+        blocks = np.concatenate([np.frombuffer(x, np.uint32) for x in sent["blocks"]])
+        order = np.lexsort((hashes, blocks)) if len(hashes) else np.zeros(0, np.int64)
+        _, where, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = order[counts[where[order]] > 1]
+        often = counts[where[order]] > frequent
+        blocks, hashes = blocks[order], hashes[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(blocks) != 0) | (np.diff(hashes) != 0)
+        blocks, hashes, often = blocks[new], hashes[new], often[new]
+        each, cuts = np.unique(blocks, return_index=True)
+        parts = [slice(a, b) for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(blocks)])]
+        return pd.DataFrame(
+            {
+                "block": each.astype(np.int64),
+                "hashes": [hashes[p].tobytes() for p in parts],
+                "frequent": [hashes[p][often[p]].tobytes() for p in parts],
+            }
+        )
+
+    return run
 
 
 def _numbered(own: pd.DataFrame) -> pd.DataFrame:
@@ -215,20 +235,51 @@ def _numbered(own: pd.DataFrame) -> pd.DataFrame:
     return own.sort_values(["place", "content"], kind="stable", ignore_index=True)
 
 
+def _hashes_in(column: pd.Series) -> np.ndarray:
+    return np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in column] or [np.zeros(0, np.uint64)]))
+
+
+def _first_windows(windows: np.ndarray, *before: np.ndarray) -> np.ndarray:
+    """Which windows come first among those with the same digest; ``before`` orders equal places."""
+    order = np.lexsort((windows["start"], windows["number"], *before, windows["place"], windows["low"], windows["high"]))
+    high, low = windows["high"][order], windows["low"][order]
+    new = np.ones(len(order), bool)
+    new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    first = np.zeros(len(order), bool)
+    first[order[new]] = True
+    return first
+
+
+def _joined(texts: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of bytes as ``(text, start, stop)``, those of one text that touch as one; ``texts`` has a row per span."""
+    order = np.lexsort((starts, *texts.T[::-1]))
+    texts, starts, stops = texts[order], starts[order], stops[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(texts, axis=0) != 0).any(axis=1) | (np.diff(starts) > length)
+    first = np.flatnonzero(new)
+    return texts[first], starts[first], np.maximum.reduceat(stops, first) if len(first) else stops
+
+
 def _candidates(splitters: list[bytes], length: int):
-    """Segments of a block's texts whose anchors occur more than once, each distinct one once."""
+    """Segments of a block's texts whose anchors occur more than once, each distinct one once.
+
+    Of frequent anchors, the windows: a row has all those for one bucket, and start -1.
+    """
     edges = np.array(splitters, f"S{ANCHOR}")
+    buckets = len(edges) + 1
 
     def run(own: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
         own = _numbered(own)
-        known = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in repeated["hashes"]] or [np.zeros(0, np.uint64)]))
+        known, frequent = _hashes_in(repeated["hashes"]), _hashes_in(repeated["frequent"])
         rows, seen = [], set()
+        digests, runs = bytearray(), []
         for number, (place, block, text) in enumerate(zip(own["place"], own["block"], own["content"])):
             hashes, at, first, last = segments(text, length)
             place_in = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            due = np.flatnonzero(known[place_in] == hashes) if len(known) else []
+            due = np.flatnonzero(known[place_in] == hashes) if len(known) else np.zeros(0, np.int64)
+            often = np.isin(hashes[due], frequent)
             covered = None
-            for a, b, c in zip(at[due].tolist(), first[due].tolist(), last[due].tolist()):
+            for a, b, c, spread in zip(at[due].tolist(), first[due].tolist(), last[due].tolist(), often.tolist()):
                 part = text[b : c + length]
                 name = (a - b, part)
                 if name in seen:  # earlier in this block: all its windows are repeats
@@ -237,20 +288,51 @@ def _candidates(splitters: list[bytes], length: int):
                     else:
                         covered = [-1, place, block, number, b, c - b, None]
                         rows.append(covered)
+                    continue
+                seen.add(name)
+                if spread:
+                    for k in range(c - b + 1):
+                        digests += blake2b(part[k : k + length], digest_size=16).digest()
+                    runs.append((place, number, b, c - b + 1))
                 else:
-                    seen.add(name)
                     rows.append((0, place, block, number, b, a - b, part))
+        if runs:
+            windows, again = _windows(digests, runs, length)
+            block = own["block"].iloc[0]
+            rows += [(-1, LAST, block, number, start, last, None) for number, start, last in again]
         made = pd.DataFrame(rows, columns=["bucket", "place", "block", "number", "start", "before", "part"])
         fresh = made["bucket"] == 0
         leads = np.array([p[b : b + ANCHOR] for p, b in zip(made.loc[fresh, "part"], made.loc[fresh, "before"])], f"S{ANCHOR}")
         made.loc[fresh, "bucket"] = np.searchsorted(edges, leads, "right")
         # Repeats that are known already are spread evenly.
-        made.loc[~fresh, "bucket"] = made.loc[~fresh, "number"] % (len(edges) + 1)
+        made.loc[~fresh, "bucket"] = made.loc[~fresh, "number"] % buckets
+        if runs:
+            bucket = (windows["high"] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            each, cuts = np.unique(bucket[order], return_index=True)
+            packed = [(k, 0, block, 0, -1, 0, windows[p].tobytes()) for k, p in zip(each.tolist(), np.split(order, cuts[1:]))]
+            made = pd.concat([made, pd.DataFrame(packed, columns=made.columns)], ignore_index=True)
         return made
 
     return run
 
 
+def _windows(digests: bytearray, runs: list[tuple[int, int, int, int]], length: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """A block's windows, each distinct one where it stands first, and ``(text, first start, further starts)`` of the others.
+
+    ``runs`` are neighbouring windows: place and number of their text, first start, count.
+    """
+    place, number, start, counts = (np.array(column, np.int64) for column in zip(*runs))
+    windows = np.empty(len(digests) // 16, WINDOW)
+    windows["high"], windows["low"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    windows["place"], windows["number"] = np.repeat(place, counts), np.repeat(number, counts)
+    windows["start"] = np.repeat(start, counts) + _inside(counts)
+    first = _first_windows(windows)
+    starts = windows["start"][~first].astype(np.int64)
+    texts, starts, stops = _joined(windows["number"][~first].astype(np.int64)[:, None], starts, starts + length, length)
+    return windows[first], list(zip(texts[:, 0].tolist(), starts.tolist(), (stops - starts - length).tolist()))
+
+
 def _compare(length: int):
     """Find a bucket's repeats; returns removed spans of bytes per text."""
 
@@ -259,20 +341,20 @@ def _compare(length: int):
         rows = pd.concat(frames, ignore_index=True) if frames else None
         if rows is None or rows.empty:
             return
-        done = rows["part"].isna()
-        old, rows = rows[done], rows[~done].reset_index(drop=True)
+        done, packed = rows["part"].isna(), rows["start"] < 0
+        old, spread, rows = rows[done], rows[packed], rows[~done & ~packed].reset_index(drop=True)
         places = rows[["place", "block", "number", "start"]].to_numpy(np.int64)
         segment, inside = repeated_windows(rows["part"].tolist(), rows["before"].to_numpy(np.int64), places, length)
-        texts = np.concatenate([places[segment][:, 1:3], old[["block", "number"]].to_numpy(np.int64)])
-        starts = np.concatenate([places[segment][:, 3] + inside, old["start"].to_numpy(np.int64)])
-        stops = np.concatenate([places[segment][:, 3] + inside, (old["start"] + old["before"]).to_numpy(np.int64)]) + length
-        order = np.lexsort((starts, texts[:, 1], texts[:, 0]))
-        texts, starts, stops = texts[order], starts[order], stops[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(texts, axis=0) != 0).any(axis=1) | (np.diff(starts) > length)
-        first = np.flatnonzero(new)
-        ends = np.maximum.reduceat(stops, first) if len(first) else stops
-        yield pd.DataFrame({"block": texts[first, 0], "number": texts[first, 1], "start": starts[first], "stop": ends})
+        parts = [np.frombuffer(x, WINDOW) for x in spread["part"]]
+        windows = np.concatenate(parts or [np.zeros(0, WINDOW)])
+        blocks = np.repeat(spread["block"].to_numpy(np.int64), [len(x) for x in parts])
+        later = ~_first_windows(windows, blocks)
+        texts = [places[segment][:, 1:3], old[["block", "number"]].to_numpy(np.int64)]
+        texts.append(np.stack([blocks[later], windows["number"][later].astype(np.int64)], 1))
+        starts = [places[segment][:, 3] + inside, old["start"].to_numpy(np.int64), windows["start"][later].astype(np.int64)]
+        stops = np.concatenate([starts[0], (old["start"] + old["before"]).to_numpy(np.int64), starts[2]]) + length
+        texts, starts, stops = _joined(np.concatenate(texts), np.concatenate(starts), stops, length)
+        yield pd.DataFrame({"block": texts[:, 0], "number": texts[:, 1], "start": starts, "stop": stops})
 
     return run
 
@@ -319,7 +401,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     sample = sent.where("owner < 0").orderBy("rank", "hashes").limit(100 * blocks).select("hashes").collect()
     leads = sorted(bytes(r["hashes"]) for r in sample)
     splitters = sorted({leads[len(leads) * k // blocks] for k in range(1, blocks)}) if leads else []
-    repeated = sent.where("owner >= 0").groupBy("owner").applyInPandas(_answer, "block long, hashes binary")
+    repeated = sent.where("owner >= 0").groupBy("owner").applyInPandas(
+        _answer(FREQUENT), "block long, hashes binary, frequent binary"
+    )
     candidates = (
         source.groupBy("block")
         .cogroup(repeated.groupBy("block"))
