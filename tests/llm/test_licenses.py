@@ -1,4 +1,6 @@
 import re
+from itertools import product
+from re import _parser
 
 from tripyard.llm import licenses
 
@@ -20,6 +22,46 @@ def test_rules_are_many_and_their_keywords_can_occur():
         assert rule.keywords and 1 <= rule.strength <= 9
 
 
+def _examples(parsed):
+    """Texts that fit an expression: one for every alternative, and with and without every optional part."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "IN":
+                parts.append([{"CATEGORY": "1", "RANGE": "2"}.get(str(k)) or chr(v) for k, v in value])
+            case "ANY":
+                parts.append(["x"])
+            case "SUBPATTERN":
+                parts.append(_examples(value[-1]))
+            case "BRANCH":
+                parts.append([e for branch in value[1] for e in _examples(branch)])
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                parts.append([""] * (value[0] == 0) + [e * max(value[0], 1) for e in _examples(value[2])])
+            case "ASSERT":
+                pass
+            case _:
+                raise ValueError(kind)
+    return ["".join(chosen) for chosen in product(*parts)]
+
+
+def test_keywords_block_no_wording_that_the_expression_accepts():
+    for rule in licenses.default_rules():
+        scanner = licenses.Scanner([rule])
+        for example in _examples(_parser.parse(rule.pattern.pattern)):
+            text = example.encode("latin1")
+            assert rule.pattern.search(b" " + text + b" "), text
+            assert scanner.scan(text)["detections"], (rule.keywords, text)
+
+
+def test_other_wordings_and_spellings():
+    assert _labels("Creative Commons Attribution-NonCommercial-NoDerivs 3.0") == ["cc-by-nc-nd"]
+    assert _labels("the beerware license") == _labels("Beer-Ware Licence") == ["beerware"]
+    assert _labels("It may not be used to train AI models.") == ["no-ai-training"]
+    assert _labels("the Apache licence") == ["apache"]
+
+
 def test_stronger_rule_wins_and_inner_one_goes():
     assert _labels("Licensed under the Apache License, Version 2.0 (the License)") == ["apache-2.0"]
     assert _labels("SPDX-License-Identifier: GPL-2.0-or-later") == ["gpl-2.0-or-later"]
