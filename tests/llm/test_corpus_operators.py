@@ -153,6 +153,30 @@ def test_main_text(spark):
     assert found == {**{i: f"A & b {i}\nOne x{i}\nTwo{i}" for i in range(9)}, 10: "", 11: "a < b"}
 
 
+def _prose(seed):
+    """Three paragraphs of made-up words."""
+    own = random.Random(seed)
+    return ["".join(own.choices("abcdefgh ", k=200)).strip().replace("  ", " ").replace("  ", " ") for _ in range(3)]
+
+
+def test_near_copies_of_an_article_are_no_template():
+    page = "<body><div>Our town since 1900</div><h1>{}</h1>{}"
+    first, second = ("".join(f"<p>{p}</p>" for p in _prose(i)) for i in (1, 2))
+    copies = [page.format(f"Printed {i}", first) for i in range(20)]
+    own = [" ".join(p.split()) for p in _prose(1)]
+    for got in main_text.extract(copies):
+        assert got.split("\n")[-3:] == own
+    *many, other = main_text.extract([*copies, page.format("Other", second)])
+    assert [got.split("\n") for got in many] == [[f"Printed {i}", *own] for i in range(20)]
+    assert "Our town" not in other and other.startswith("Other\n")
+
+
+def test_two_pages_make_a_template():
+    page = "<body><div>Our town since 1900</div>{}<div>Write to us</div>"
+    found = main_text.extract([page.format("".join(f"<p>{p}</p>" for p in _prose(i))) for i in (1, 2)])
+    assert [got.split("\n") for got in found] == [[" ".join(p.split()) for p in _prose(i)] for i in (1, 2)]
+
+
 def test_empty_tables(docs):
     from pyspark.sql import functions as F
 

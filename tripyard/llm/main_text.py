@@ -2,8 +2,10 @@
 
 Pages of one host are aligned, tree by tree. What stands in the same place with
 the same text on nearly all of them is template; places whose text varies may
-hold content. From those, parts that the page itself marks as menus, sidebars,
-notices, adverts, forms or comments are left out, by element and by class.
+hold content. Near copies of a page count once, or their article would look
+like template. From what varies, parts that the page itself marks as menus,
+sidebars, notices, adverts, forms or comments are left out, by element and by
+class.
 
 Pages are grouped by host. A host with more than its share of all pages is
 spread over several groups, each with a wrapper of its own.
@@ -23,9 +25,10 @@ from tripyard.llm.pages import BLOCKS, Element, merge, own_text, parse, slots_of
 # Pages that one wrapper is made from (twice as many at the end of a host).
 WRAPPER_PAGES = 64
 WRAPPER_BYTES = 32 << 20
-# A text is template if at least so many pages, and this share of them, have it in its place.
-TEMPLATE_PAGES = 5
+# A text is template if this share of the pages, near copies counted once, have it in its place.
 TEMPLATE_SHARE = 0.9
+# Pages are near copies if they share more than this part of what may be content.
+COPY_SHARE = 0.7
 # Hosts are cut into groups of about this many pages, or a thousandth of all if that is more.
 GROUP_PAGES = 512
 
@@ -140,31 +143,45 @@ def blocks(root: Element) -> list[tuple[str, str]]:
     return found
 
 
-def _constant(slots, pages: int, found: set) -> set[tuple[str, str]]:
-    """Texts that stand in their slot on nearly all pages."""
+def _on_pages(slots, least: float, found: set) -> set[tuple[str, str]]:
+    """Texts that stand in their slot on at least so many pages."""
     for slot in slots:
-        found.update((slot.label, text) for text, n in slot.texts.items() if n >= TEMPLATE_SHARE * pages)
-        _constant(slot.slots, pages, found)
+        found.update((slot.label, text) for text, n in slot.texts.items() if n >= least)
+        _on_pages(slot.slots, least, found)
     return found
 
 
+def _different(found: list[list[tuple[str, str]]]) -> list[int]:
+    """Numbers of pages that are no near copies of one another, given the blocks of all."""
+    chosen: list[tuple[int, set, int]] = []
+    for i, own in enumerate(found):
+        texts = set(own)
+        size = sum(len(text) for _, text in texts)
+        if size and not any(
+            sum(len(text) for _, text in texts & other) > COPY_SHARE * max(size, other_size) for _, other, other_size in chosen
+        ):
+            chosen.append((i, texts, size))
+    return [i for i, _, _ in chosen]
+
+
 def extract(pages: list[str]) -> list[str]:
     """The main texts of pages that share a template.
 
-    If a page would lose all its text to the template (the pages are copies of
-    one another), its text stays.
+    The template comes from pages with different texts, from two on. If a page
+    would lose all its text to it, its text stays.
     """
     trees, constant = [parse(html) for html in pages], set()
-    if len(trees) >= TEMPLATE_PAGES:
-        template = slots_of(trees[0].elements())
-        for tree in trees[1:]:
-            template = merge(template, slots_of(tree.elements()))
-        constant = _constant(template, len(trees), set())
+    found = [blocks(tree) for tree in trees]
+    different = _different(found)
+    if len(different) > 1:
+        template = slots_of(trees[different[0]].elements())
+        for i in different[1:]:
+            template = merge(template, slots_of(trees[i].elements()))
+        constant = _on_pages(template, TEMPLATE_SHARE * len(different), set())
     texts = []
-    for tree in trees:
-        found = blocks(tree)
-        varying = [text for label, text in found if (label, text) not in constant]
-        texts.append("\n".join(varying or [text for _, text in found]))
+    for own in found:
+        varying = [text for label, text in own if (label, text) not in constant]
+        texts.append("\n".join(varying or [text for _, text in own]))
     return texts
 
 
