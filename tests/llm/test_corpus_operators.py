@@ -159,6 +159,23 @@ def _prose(seed):
     return ["".join(own.choices("abcdefgh ", k=200)).strip().replace("  ", " ").replace("  ", " ") for _ in range(3)]
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<form id=aspnetForm>{}</form>",
+        "<div class='site has-sidebar'>{}</div>",
+        "<article class='post tag-social-media'>{}</article>",
+        "<article class=teaser><p>Short</p></article><div class=sidebar-left>{}</div>",
+    ],
+)
+@pytest.mark.parametrize("count", [1, 2, 6])
+def test_names_do_not_drop_the_text_that_varies(around, count):
+    texts = [_prose(i) for i in range(count)]
+    pages = ["<body><nav><a href=/>Home</a></nav>" + around.format("".join(f"<p>{p}</p>" for p in t)) for t in texts]
+    for text, got in zip(texts, main_text.extract(pages)):
+        assert [" ".join(p.split()) for p in text] == [line for line in got.split("\n") if line != "Short"]
+
+
 def test_near_copies_of_an_article_are_no_template():
     page = "<body><div>Our town since 1900</div><h1>{}</h1>{}"
     first, second = ("".join(f"<p>{p}</p>" for p in _prose(i)) for i in (1, 2))

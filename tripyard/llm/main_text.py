@@ -3,7 +3,8 @@
 Pages of one host are aligned, tree by tree. What stands in the same place with
 the same text on nearly all of them is template; places whose text varies may
 hold content. Near copies of a page count once, or their article would look
-like template. From what varies, parts that the page itself marks as menus,
+like template. An element with most of a page's varying text is content,
+whatever its name. Of the others, parts that the page itself marks as menus,
 sidebars, notices, adverts, forms or comments are left out, by element and by
 class.
 
@@ -94,23 +95,60 @@ def _left_out(x: Element, inside: bool) -> bool:
     return False
 
 
-def _articles(root: Element) -> list[Element]:
-    """The outermost elements that the page marks as article, in page order; else the page itself."""
+def _weigh(x: Element, common: set[tuple[str, str]], links: bool, weights: dict[int, int]) -> int:
+    """Note for every element how much varying text it holds, with or without that of links.
+
+    Returns the part that an enclosing block does not count as its own text.
+    """
+    block = x.tag in BLOCKS or x.tag == "#page"
+    beneath = sum([_weigh(y, common, links, weights) for y in x.elements()])
+    own = 0
+    if links or x.tag != "a":
+        text = own_text(x)
+        if text and (f"{x.tag} {x.names}", text) not in common:
+            own = len(text) if links else max(0, len(text) - _linked(x))
+    weights[id(x)] = own + beneath
+    return beneath + own * block
+
+
+def _linked(x: Element) -> int:
+    """Characters of links in an element's own text."""
+    return sum([len(own_text(y)) if y.tag == "a" else _linked(y) for y in x.elements() if y.tag not in BLOCKS])
+
+
+class _Weights:
+    """How much of a page's varying text its elements hold. Text in links counts only if there is no other."""
+
+    def __init__(self, root: Element, common: set[tuple[str, str]]):
+        for links in (False, True):
+            self.of: dict[int, int] = {}
+            _weigh(root, common, links, self.of)
+            self.whole = self.of[id(root)]
+            if self.whole:
+                break
+
+    def most(self, *elements: Element) -> bool:
+        return 2 * sum(self.of[id(x)] for x in elements) > self.whole
+
+
+def _articles(root: Element, weights: _Weights) -> list[Element]:
+    """The outermost elements that the page marks as article, in page order; the page itself if most text is elsewhere."""
     found, stack = [], [root]
     while stack:
         x = stack.pop()
-        if x is not root and _left_out(x, False) and not _is_article(x):
+        if x is not root and not _is_article(x) and not weights.most(x) and _left_out(x, False):
             continue
         if _is_article(x):
-            if not _is_marked(x):
+            if weights.most(x) or not _is_marked(x):
                 found.append(x)
             continue
         stack.extend(reversed(x.elements()))
-    return found or [root]
+    return found if weights.most(*found) else [root]
 
 
-def blocks(root: Element) -> list[tuple[str, str]]:
-    """``(label, text)`` of the blocks that may be content, in page order."""
+def blocks(root: Element, common: set[tuple[str, str]] = frozenset()) -> list[tuple[str, str]]:
+    """``(label, text)`` of the blocks that may be content, in page order; ``common`` ones weigh nothing."""
+    weights = _Weights(root, common)
     found: list[tuple[str, str]] = []
     parts: list[str] = []
 
@@ -120,7 +158,7 @@ def blocks(root: Element) -> list[tuple[str, str]]:
         if text:
             found.append((label, text))
 
-    for top in _articles(root):
+    for top in _articles(root, weights):
         inside = top is not root
         stack = [(iter(top.content), f"{top.tag} {top.names}", True)]
         while stack:
@@ -130,7 +168,7 @@ def blocks(root: Element) -> list[tuple[str, str]]:
                     parts.append(x)
                 elif x.tag == "br":
                     parts.append(" ")
-                elif not _left_out(x, inside):
+                elif weights.most(x) or not _left_out(x, inside):
                     own = x.tag in BLOCKS
                     if own:
                         flush(label)
@@ -178,6 +216,9 @@ def extract(pages: list[str]) -> list[str]:
         for i in different[1:]:
             template = merge(template, slots_of(trees[i].elements()))
         constant = _on_pages(template, TEMPLATE_SHARE * len(different), set())
+        # A text on two different pages is no page's own, though it may be content.
+        common = _on_pages(template, 2, set())
+        found = [blocks(tree, common) for tree in trees]
     texts = []
     for own in found:
         varying = [text for label, text in own if (label, text) not in constant]
