@@ -7,18 +7,23 @@ reduce them to counts and digests that are easy to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import (
     byte_pairs,
+    centroids,
     context_mixing,
     decontaminate,
     exact_copies,
+    infill,
     licenses,
     main_text,
     quality,
     repeats,
+    similar_sets,
     simhash,
     warc,
 )
@@ -145,3 +150,33 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training, and rebuilt from that."""
+    made = infill.with_infill(table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("infill.n_units").alias("n"),
+        "infill.form",
+        "infill.prefix_chars",
+        "infill.middle_chars",
+        F.sha2("infill.output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable vector, how far it lies from the centroid, and the inertia."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    members, found = centroids.clusters(vectors)
+    digests = [F.lit(hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for c in found]
+    digest = F.array(*digests)[F.col("cluster")] if digests else F.lit(None).cast("string")
+    placed = centroids.with_inertia(members.select("vec_id", "cluster", "distance"))
+    return placed.withColumn("centroid_sha256", digest)
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word shingles of every document, and its group of documents that share most of them."""
+    groups = similar_sets.similar_groups(table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
