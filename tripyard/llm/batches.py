@@ -29,6 +29,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows, which the caller knows to be short; else as it is.
+
+    Checkpointed tables have no statistics by which Spark could tell. ``df`` should be cheap to count.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The column's UTF-8 bytes, null as empty."""
     return [x or b"" for x in texts.cast(pa.large_binary()).to_pylist()]

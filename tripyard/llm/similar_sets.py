@@ -27,15 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripyard.llm.batches import checkpointed, slices, utf8
+from tripyard.llm.batches import checkpointed, slices, small_side, utf8
 from tripyard.llm.components import components
 
 SHINGLE_WORDS = 5
 # Sets link if their intersection has this share of their union, in hundredths.
 SIMILARITY = 80
 # Hashes that a task gathers before it sends them, and that an owner gets, about.
-SENT_HASHES = 4_000_000
-OWNED_BYTES = 48 << 20
+SENT_HASHES = 2_000_000
+OWNED_BYTES = 16 << 20
 # A block of a neighbourhood holds at most so many sets, and hashes unless one set alone has more.
 BLOCK_SETS = 512
 BLOCK_HASHES = 500_000
@@ -377,9 +377,10 @@ def _compare(similarity: int):
 
 def _met(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
     """The data of pairs ``(block, other)`` of blocks, side by side."""
-    data = blocks.drop("hood")
+    pairs, data = small_side(pairs), blocks.drop("hood")
     others = data.select(*(F.col(c).alias("other" if c == "block" else f"other_{c}") for c in data.columns))
-    return pairs.join(data, "block").join(others, "other").drop("block", "other")
+    others = others.join(small_side(pairs.select("other").distinct()), "other", "left_semi")
+    return data.join(pairs, "block").join(others, "other").drop("block", "other")
 
 
 def _links(rows: DataFrame, similarity: int) -> DataFrame:
@@ -389,7 +390,7 @@ def _links(rows: DataFrame, similarity: int) -> DataFrame:
 
 def _set_links(sets: DataFrame, similarity: int) -> DataFrame:
     """Links that connect what similar sets ``(set, n, tokens)`` connect."""
-    members = sets.join(_neighbourhoods(sets, similarity), "set")
+    members = sets.join(small_side(_neighbourhoods(sets, similarity)), "set")
     blocks = _blocks(members.withColumn("root", F.col("set")), "hood", F.element_at("tokens", 1))
     heads = blocks.groupBy("hood").agg(F.min("block").alias("other"), F.max("block").alias("last")).where("other < last")
     to_head = blocks.join(heads, "hood").where("block > other").select("block", "other")
@@ -447,6 +448,7 @@ def similar_groups(
         .select("key")
         .distinct()
     )
+    likely = small_side(checkpointed(likely))
     few = texts.alias("t").join(likely.alias("l"), F.col("t.key").eqNullSafe(F.col("l.key")), "left_semi")
 
     def sets_of(batches):
