@@ -43,7 +43,7 @@ FANOUT = 8
 # Words of bitmaps that are compared at once.
 COMPARED_WORDS = 1 << 20
 # Distinct words whose hashes a task keeps.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 
 _ODD = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64
