@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripyard.feeds import DEFAULT_PERIOD, GREEN, YELLOW, Feed, Period
 from tripyard.operators import reports
-from tripyard.functions.rules import first_failed_rule, in_period
+from tripyard.functions.rules import first_failed_rule, in_period, keeps_row
 from tripyard.operators.clean import clean
 from tripyard.operators.reconcile import order_columns, reconcile_feed
 from tripyard.operators.unify import FACT_COLUMNS, unify
@@ -36,6 +36,7 @@ def side_by_side(*jobs):
         return [f.result() for f in futures]
 
 
+SOURCE_FILE = "source_file"
 UNIFIED = "taxi_data_unified"
 MART = "passenger_by_hour"
 MART_COLUMNS = ("month", "hour", "average_count")
@@ -104,18 +105,39 @@ def build_raw(
     rows = raw_rows(spark, folder, feed, name_glob, by)
     if rows is None:
         return False
-    store.replace(rows, store.raw(feed.name), location=location)
+    name = store.raw(feed.name)
+    store.replace(rows, name, by_file(rows), location or store.location(name))
     return True
 
 
+def by_file(rows: DataFrame) -> tuple[str, ...]:
+    """Partition columns of a feed's tables: one part per source file, which a later delivery can replace."""
+    return (SOURCE_FILE,) if SOURCE_FILE in rows.columns else ()
+
+
+def read_raw(store: TableStore, feed: Feed) -> DataFrame:
+    """``raw.<feed>`` in the published column order."""
+    return order_columns(store.read(store.raw(feed.name)), (*feed.layout, SOURCE_FILE))
+
+
+def trusted_rows(raw: DataFrame, feed: Feed, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The rows that pass cleaning, with the source file that the table is partitioned by."""
+    return raw.where(keeps_row(feed, period)).select(*feed.core_columns, *by_file(raw))
+
+
 def build_trusted(store: TableStore, feed: Feed, period: Period = DEFAULT_PERIOD) -> None:
     """Write ``trusted.<feed>``: the rows of ``raw.<feed>`` that pass cleaning."""
-    store.replace(clean(store.read(store.raw(feed.name)), feed, period), store.trusted(feed.name))
+    rows = trusted_rows(store.read(store.raw(feed.name)), feed, period)
+    store.replace(rows, store.trusted(feed.name), by_file(rows))
+
+
+def read_trusted(store: TableStore, feed: Feed) -> DataFrame:
+    return store.read(store.trusted(feed.name), feed.core_columns)
 
 
 def build_unified(store: TableStore, feeds: tuple[Feed, ...] = (YELLOW, GREEN)) -> None:
     """Write the unified fact, partitioned by feed and month for pruning."""
-    fact = unify([(f, store.read(store.trusted(f.name))) for f in feeds])
+    fact = unify([(f, read_trusted(store, f)) for f in feeds])
     store.replace(fact, store.trusted(UNIFIED), partition_by=("cab_type", "month"))
 
 
@@ -162,7 +184,7 @@ def build_raw_yellow(spark: SparkSession, landing: str) -> DataFrame:
     """Reconcile the yellow files' drifting layouts into ``raw.yellow`` and return it."""
     store = TableStore.fresh(spark)
     build_raw(spark, store, YELLOW, landing, feed_glob("yellow"))
-    return store.read(store.raw("yellow"))
+    return read_raw(store, YELLOW)
 
 
 def stack_renamed_green(spark: SparkSession, landing: str) -> DataFrame:
@@ -174,14 +196,14 @@ def build_raw_green(spark: SparkSession, landing: str) -> DataFrame:
     """Normalise the green files into ``raw.green`` and return it."""
     store = TableStore.fresh(spark)
     build_raw(spark, store, GREEN, landing, feed_glob("green"))
-    return store.read(store.raw("green"))
+    return read_raw(store, GREEN)
 
 
 def _clean_job(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     store = TableStore.fresh(spark)
     build_raw(spark, store, feed, landing, feed_glob(feed.name))
     build_trusted(store, feed)
-    return store.read(store.trusted(feed.name))
+    return read_trusted(store, feed)
 
 
 def clean_yellow(spark: SparkSession, landing: str) -> DataFrame:
