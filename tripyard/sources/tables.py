@@ -204,6 +204,32 @@ class TableStore:
         df = self.spark.table(name)
         return df.select(*columns) if columns else df
 
+    def partition_columns(self, name: str) -> tuple[str, ...]:
+        return self._described(name)[1]
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder if it is missing."""
+        files, folder = self._files(path)
+        files.mkdirs(folder)
+
+    def files(self, name: str) -> dict[Part, dict[str, int]]:
+        """Name and size of the data files in each part that the table shows now."""
+        return {part: self._data_files(path) for part, path in self._current_parts(name).items()}
+
+    def files_written(self, written: Written) -> dict[Part, dict[str, int]]:
+        return {part: self._data_files(path) for part, path in written.parts.items()}
+
+    def _data_files(self, path: str) -> dict[str, int]:
+        files, folder = self._files(self._found(path))
+        listed = ((s.getPath().getName(), s.getLen()) for s in files.listStatus(folder) if s.isFile())
+        return {name: size for name, size in listed if not name.startswith(("_", "."))}
+
+    def discard(self, written: Written) -> None:
+        """Delete rows that this store wrote and no table has shown."""
+        if written.folder in self._made:
+            files, folder = self._files(written.folder)
+            files.delete(folder, True)
+
     # Versions -----------------------------------------------------------------------------
 
     def versions(self, name: str) -> list[Version]:
