@@ -224,7 +224,7 @@ _BLOCK = {
 
 
 def _pack(most_sets: int, most_hashes: int):
-    """Pack sets, sorted by neighbourhood, into blocks."""
+    """Pack sets that follow each other and are dealt to the same block, or to several if they are many."""
     longs = pa.list_(pa.int64())
     types = [pa.int64(), pa.int64(), longs, longs, pa.list_(pa.int32()), pa.binary()]
 
@@ -235,26 +235,40 @@ def _pack(most_sets: int, most_hashes: int):
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
-        held, hood, size = [], None, 0
+        held, place, size = [], None, 0
         for batch in batches:
-            for row_hood, one, root, tokens in zip(*(batch.column(i) for i in range(4))):
-                row_hood, tokens = row_hood.as_py(), tokens.values.to_numpy()
-                if held and (row_hood != hood or len(held) == most_sets or size + len(tokens) > most_hashes):
-                    yield block(hood, number, held)
+            for hood, dealt, one, root, tokens in zip(*(batch.column(i) for i in range(5))):
+                here, tokens = (hood.as_py(), dealt.as_py()), tokens.values.to_numpy()
+                if held and (here != place or len(held) == most_sets or size + len(tokens) > most_hashes):
+                    yield block(place[0], number, held)
                     held, size, number = [], 0, number + 1
-                hood = row_hood
+                place = here
                 held.append((one.as_py(), root.as_py(), tokens))
                 size += len(tokens)
         if held:
-            yield block(hood, number, held)
+            yield block(place[0], number, held)
 
     return run
 
 
-def _blocks(members: DataFrame, *near) -> DataFrame:
-    """Blocks of sets ``(hood, set, root, tokens)``, which lie in the order ``near``."""
-    dealt = members.select("hood", "set", "root", "tokens").repartitionByRange(*near).sortWithinPartitions(*near)
-    return checkpointed(dealt.mapInArrow(_pack(BLOCK_SETS, BLOCK_HASHES), ", ".join(map(" ".join, _BLOCK.items()))))
+def _blocks(members: DataFrame) -> DataFrame:
+    """Blocks of sets ``(hood, set, root, tokens)`` of the same neighbourhood, as few as their bounds allow.
+
+    A component that fills blocks has some to itself. Sets are dealt to a
+    neighbourhood's blocks by hash, so that a large one is packed by many tasks.
+    """
+    sizes = members.groupBy("hood", "root").agg(F.count(F.lit(1)).alias("sets"))
+    large = small_side(sizes.where(F.col("sets") >= BLOCK_SETS).select("hood", "root", F.lit(True).alias("own")))
+    owner = F.when(F.col("own"), F.col("root")).alias("owner")
+    members = members.join(large, ["hood", "root"], "left").select("hood", "set", "root", "tokens", owner)
+    sizes = sizes.join(large, ["hood", "root"], "left").groupBy("hood", owner).agg(F.sum("sets").alias("sets"))
+    several = sizes.where(F.col("sets") > BLOCK_SETS).select(F.col("hood").alias("h"), F.col("owner").alias("o"), "sets")
+    placed = members.join(small_side(several), (F.col("hood") == F.col("h")) & F.col("owner").eqNullSafe(F.col("o")), "left")
+    blocks = F.coalesce(F.ceil(F.col("sets") / BLOCK_SETS), F.lit(1))
+    dealt = F.xxhash64("owner", F.pmod(F.xxhash64("set"), blocks)).alias("dealt")
+    rows = placed.select("hood", dealt, "set", "root", "tokens").repartition("hood", "dealt")
+    rows = rows.sortWithinPartitions("hood", "dealt", F.element_at("tokens", 1))
+    return checkpointed(rows.mapInArrow(_pack(BLOCK_SETS, BLOCK_HASHES), ", ".join(map(" ".join, _BLOCK.items()))))
 
 
 class SignatureTree:
@@ -391,7 +405,7 @@ def _links(rows: DataFrame, similarity: int) -> DataFrame:
 def _set_links(sets: DataFrame, similarity: int) -> DataFrame:
     """Links that connect what similar sets ``(set, n, tokens)`` connect."""
     members = sets.join(small_side(_neighbourhoods(sets, similarity)), "set")
-    blocks = _blocks(members.withColumn("root", F.col("set")), "hood", F.element_at("tokens", 1))
+    blocks = _blocks(members.withColumn("root", F.col("set")))
     heads = blocks.groupBy("hood").agg(F.min("block").alias("other"), F.max("block").alias("last")).where("other < last")
     to_head = blocks.join(heads, "hood").where("block > other").select("block", "other")
     links = checkpointed(_links(blocks, similarity).union(_links(_met(blocks, to_head), similarity)))
@@ -401,7 +415,7 @@ def _set_links(sets: DataFrame, similarity: int) -> DataFrame:
     roots = components(links).toDF("set", "root")
     members = members.join(heads, "hood").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     several = members.groupBy("hood").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    blocks = _blocks(members.join(several.select("hood"), "hood"), "hood", "root", F.element_at("tokens", 1))
+    blocks = _blocks(members.join(several.select("hood"), "hood"))
     about = blocks.select(
         "hood",
         "block",
