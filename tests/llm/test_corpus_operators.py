@@ -188,6 +188,21 @@ def test_near_copies_of_an_article_are_no_template():
     assert "Our town" not in other and other.startswith("Other\n")
 
 
+@pytest.mark.parametrize("tag", ['<a href="x"">', "<a title=it's>", '<a title="1 > 0" rel=\'>\'>', "<a b='c'd\">"])
+def test_stray_quotes_in_tags_neither_show_nor_swallow(tag):
+    page = f"<body><p>One {tag}two</a> three.</p><p>It's four, isn't it?</p>"
+    assert main_text.extract([page]) == ["One two three.\nIt's four, isn't it?"]
+
+
+def test_articles_keep_a_paragraph_they_share():
+    intro = "This is a part of our series on made-up towns."
+    page = "<body><div>Our town since 1900</div><article>{}</article><div>Write to us</div>"
+    for title in ("", "<h1>Part {}</h1>"):
+        pages = [page.format(title.format(i) + f"<p>{intro}</p>" + "".join(f"<p>{p}</p>" for p in _prose(i))) for i in (1, 2)]
+        for text in main_text.extract(pages):
+            assert intro in text and "Our town" not in text and "Write to us" not in text
+
+
 def test_two_pages_make_a_template():
     page = "<body><div>Our town since 1900</div>{}<div>Write to us</div>"
     found = main_text.extract([page.format("".join(f"<p>{p}</p>" for p in _prose(i))) for i in (1, 2)])

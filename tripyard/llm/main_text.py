@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import slices
+from tripyard.llm.batches import checkpointed, slices, small_side
 from tripyard.llm.pages import BLOCKS, Element, merge, own_text, parse, slots_of
 
 # Pages that one wrapper is made from (twice as many at the end of a host).
@@ -28,6 +28,8 @@ WRAPPER_PAGES = 64
 WRAPPER_BYTES = 32 << 20
 # A text is template if this share of the pages, near copies counted once, have it in its place.
 TEMPLATE_SHARE = 0.9
+# With fewer different pages, texts they share may be content: inside marked articles and between other content they stay.
+SURE_PAGES = 5
 # Pages are near copies if they share more than this part of what may be content.
 COPY_SHARE = 0.7
 # Hosts are cut into groups of about this many pages, or a thousandth of all if that is more.
@@ -146,17 +148,17 @@ def _articles(root: Element, weights: _Weights) -> list[Element]:
     return found if weights.most(*found) else [root]
 
 
-def blocks(root: Element, common: set[tuple[str, str]] = frozenset()) -> list[tuple[str, str]]:
-    """``(label, text)`` of the blocks that may be content, in page order; ``common`` ones weigh nothing."""
+def blocks(root: Element, common: set[tuple[str, str]] = frozenset()) -> list[tuple[str, str, bool]]:
+    """``(label, text, in an article)`` of blocks that may be content, in page order; ``common`` ones weigh nothing."""
     weights = _Weights(root, common)
-    found: list[tuple[str, str]] = []
+    found: list[tuple[str, str, bool]] = []
     parts: list[str] = []
 
     def flush(label: str) -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            found.append((label, text))
+            found.append((label, text, inside))
 
     for top in _articles(root, weights):
         inside = top is not root
@@ -189,14 +191,14 @@ def _on_pages(slots, least: float, found: set) -> set[tuple[str, str]]:
     return found
 
 
-def _different(found: list[list[tuple[str, str]]]) -> list[int]:
+def _different(found: list[list[tuple[str, str, bool]]]) -> list[int]:
     """Numbers of pages that are no near copies of one another, given the blocks of all."""
     chosen: list[tuple[int, set, int]] = []
     for i, own in enumerate(found):
         texts = set(own)
-        size = sum(len(text) for _, text in texts)
+        size = sum(len(text) for _, text, _ in texts)
         if size and not any(
-            sum(len(text) for _, text in texts & other) > COPY_SHARE * max(size, other_size) for _, other, other_size in chosen
+            sum(len(text) for _, text, _ in texts & other) > COPY_SHARE * max(size, other_size) for _, other, other_size in chosen
         ):
             chosen.append((i, texts, size))
     return [i for i, _, _ in chosen]
@@ -221,8 +223,10 @@ def extract(pages: list[str]) -> list[str]:
         found = [blocks(tree, common) for tree in trees]
     texts = []
     for own in found:
-        varying = [text for label, text in own if (label, text) not in constant]
-        texts.append("\n".join(varying or [text for _, text in own]))
+        varies = [i for i, (label, text, _) in enumerate(own) if (label, text) not in constant]
+        if len(different) < SURE_PAGES:
+            varies = [i for i, (_, _, marked) in enumerate(own) if varies and (marked or varies[0] <= i <= varies[-1])]
+        texts.append("\n".join(own[i][1] for i in varies or range(len(own))))
     return texts
 
 
@@ -237,13 +241,11 @@ def with_main_text(
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#\s]*)", 1)), F.lit(""))
     own = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    counts = own.groupBy("host").count()
-    limit = max(GROUP_PAGES, (counts.agg(F.sum("count")).first()[0] or 0) // 1000)
-    # At most a thousand hosts can have more than a thousandth of all pages.
-    large = counts.where(F.col("count") > limit).select("host", F.ceil(F.col("count") / limit).alias("groups"))
+    counts = own.groupBy("host").count().where(F.col("count") > GROUP_PAGES)
+    large = checkpointed(counts.select("host", F.ceil(F.col("count") / GROUP_PAGES).alias("groups")))
     order = F.xxhash64("key", "url")
     placed = (
-        own.join(F.broadcast(large), "host", "left")
+        own.join(small_side(large), "host", "left")
         .withColumn("group", F.pmod(order, F.coalesce("groups", F.lit(1))))
         .withColumn("order", F.xxhash64("url", "key"))
         .drop("groups")

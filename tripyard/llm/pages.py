@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from html import unescape
 
-# Comments, elements whose content is no markup, tags, declarations.
+# Comments, elements whose content is no markup, tags, declarations. In a tag, quotes
+# hold a value together only right after the equals sign; elsewhere they are plain characters.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object|math)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)>"
     r"|<[!?/][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
