@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 # Sets link if their intersection has this share of their union, in hundredths.
 SIMILARITY = 80
 # Hashes that a task gathers before it sends them, and that an owner gets, about.
-SENT_HASHES = 2_000_000
+SENT_HASHES = 500_000
 OWNED_BYTES = 16 << 20
 # A block of a neighbourhood holds at most so many sets, and hashes unless one set alone has more.
 BLOCK_SETS = 512
