@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import bag
 from tripyard.feeds import GREEN, YELLOW
 from tripyard.operators.checksums import changed_rows, row_checksum
-from tripyard.plans import build, compaction, deliveries, history, intake
+from tripyard.plans import build, compaction, deliveries, history, intake, revisions
 from tripyard.sources.tables import TableStore
 
 PREFIX = {"yellow": "tpep", "green": "lpep"}
@@ -188,3 +188,21 @@ def test_builds_are_kept_compared_and_restored(spark, store, scratch):
     assert tables(store) == second
     states = {(r.version, r.state, r.restored_from) for r in history.version_list(store).collect()}
     assert states == {(1, "removed", None), (2, "removed", None), (3, "kept", None), (4, "current", 2)}
+
+
+def test_repeated_and_failed_deliveries_change_no_published_figure(spark, store, scratch):
+    write_month(f"{scratch}/1", "yellow", "01", JANUARY)
+    write_month(f"{scratch}/2", "yellow", "03", MARCH)
+    for number in (1, 2):
+        revisions.publish_delivery(spark, store, f"{scratch}/{number}", number)
+    want = bag(revisions.published_reports(store).collect())
+    means = {tuple(r)[:4]: tuple(r)[4:] for r in revisions.published_reports(store).collect()}
+    assert means[2, "monthly_average_amount", 1, None] == (9.33, 10.0)
+    assert means[2, "passenger_by_hour", 1, 10] == (2.67, 1.0) and means[2, "passenger_by_hour", 3, 0] == (1.0, None)
+    revisions.publish_delivery(spark, store, f"{scratch}/2", 2)
+    assert bag(revisions.published_reports(store).collect()) == want
+    with open(f"{scratch}/2/yellow_tripdata_2023-04.parquet", "w") as damaged:
+        damaged.write("made-up bytes that are no Parquet")
+    with pytest.raises(Exception, match="2023-04"):
+        revisions.publish_delivery(spark, store, f"{scratch}/2", 3)
+    assert bag(revisions.published_reports(store).collect()) == want
