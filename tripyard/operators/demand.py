@@ -14,6 +14,12 @@ from tripyard.functions.calendar import duration_minutes
 from tripyard.functions.rules import wall_clock
 
 WEEK_HOURS = 7 * 24
+# Pickups at most so many seconds apart can share a cab.
+SHARE_WITHIN_S = 5 * 60
+# How many weeks of its own a zone's hour of the week must have to count as much as the common pattern.
+PATTERN_WEEKS = 4
+# Days before the forecast that set a zone's level.
+LEVEL_DAYS = 56
 # Speeds are counted in classes this much wider than the one before, so a median is within 1%.
 SPEED_CLASS = 1.01
 
@@ -144,3 +150,69 @@ def trip_speed_by_hour(kept: DataFrame, longest_miles: float = 500.0) -> DataFra
             F.min(F.when(F.col("upper"), F.col("mph"))).alias("median_mph"),
         )
     )
+
+
+def shareable_trips_by_zone(kept: DataFrame, within_s: int = SHARE_WITHIN_S) -> DataFrame:
+    """Trips per pickup zone, and the most pairs of them that could have shared a cab.
+
+    Two trips can share one if they agree in both zones and their pickups are at
+    most ``within_s`` seconds apart. ``kept`` has ``feed``, both times and both
+    zones; rows that agree in all of these are one trip, rows without a zone are
+    left out. On a route, pickups that each follow the one before closely enough
+    form a chain, and neighbours in a chain can always be paired, so a chain of n
+    trips gives n / 2 pairs, rounded down, and no pair joins two chains.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    moments = (
+        kept.select("feed", "pickup_datetime", "dropoff_datetime", *route)
+        .dropna(subset=route)
+        .distinct()
+        .groupBy(*route, "pickup_datetime")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    in_order = Window.partitionBy(*route).orderBy("pickup_datetime")
+    apart = F.timestamp_diff("MICROSECOND", F.lag("pickup_datetime").over(in_order), F.col("pickup_datetime"))
+    chains = (
+        moments.withColumn("starts", F.coalesce(apart > within_s * 1_000_000, F.lit(True)).cast("long"))
+        .withColumn("chain", F.sum("starts").over(in_order))
+        .groupBy(*route, "chain")
+        .agg(F.sum("trips").alias("trips"))
+    )
+    return chains.groupBy("PULocationID").agg(F.sum("trips").alias("trips"), F.sum(F.expr("trips div 2")).alias("shared_pairs"))
+
+
+def forecast_zone_demand(kept: DataFrame, first_day: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Expected and actual pickups per zone and hour from ``first_day`` to the period's end.
+
+    Only trips before ``first_day`` enter a forecast. It is the zone's own mean in
+    that hour of the week, drawn towards the common pattern of all zones at the
+    zone's recent level; the fewer weeks there are, the more the pattern counts.
+    Zones without an earlier trip are left out.
+    """
+    start = wall_clock(f"{first_day} 00:00:00")
+    hours = zone_demand_by_hour(kept, period).select(
+        "PULocationID", "pickup_hour", "trips", (F.weekday("pickup_hour") * 24 + F.hour("pickup_hour")).alias("slot")
+    )
+    recent = F.col("pickup_hour") >= start - F.make_dt_interval(F.lit(LEVEL_DAYS))
+    slots = (
+        hours.where(F.col("pickup_hour") < start)
+        .groupBy("PULocationID", "slot")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.count(F.lit(1)).alias("weeks"),
+            F.sum(F.when(recent, F.col("trips"))).alias("recent_trips"),
+            F.count_if(recent).alias("recent_weeks"),
+        )
+    )
+    # One row per zone and hour of the week is left: small, however many trips there are.
+    zone, slot, everywhere = Window.partitionBy("PULocationID"), Window.partitionBy("slot"), Window.partitionBy(F.lit(0))
+    level = F.sum("recent_trips").over(zone) / F.sum("recent_weeks").over(zone)
+    pattern = (F.sum("trips").over(slot) / F.sum("weeks").over(slot)) / (F.sum("trips").over(everywhere) / F.sum("weeks").over(everywhere))
+    expected = slots.withColumn("earlier", F.sum("trips").over(zone)).where("earlier > 0").select(
+        "PULocationID", "slot", ((F.col("trips") + PATTERN_WEEKS * level * pattern) / (F.col("weeks") + PATTERN_WEEKS)).alias("forecast")
+    )
+    return (
+        hours.where(F.col("pickup_hour") >= start)
+        .join(expected, ["PULocationID", "slot"])
+        .select("PULocationID", "pickup_hour", "forecast", "trips")
+    )

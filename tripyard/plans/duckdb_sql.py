@@ -701,3 +701,21 @@ SELECT feed, CAST(hour(pickup) AS INTEGER) AS hour, count(*) AS trips,
          FILTER (WHERE trip_distance > 0 AND NOT absurd) AS median_mph
 FROM kept GROUP BY ALL
 """
+
+# Pickups of a route in order; a new chain starts where one comes over five minutes after the last.
+SHAREABLE_TRIPS_BY_ZONE = f"""
+WITH {_RAW_TRIPS.strip()},
+rides AS (
+  SELECT DISTINCT feed, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID
+  FROM kept WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime, feed, dropoff_datetime) AS n FROM rides),
+chained AS (
+  SELECT r.*, count(*) FILTER (p.n IS NULL OR r.pickup_datetime > p.pickup_datetime + INTERVAL 5 MINUTE)
+         OVER (PARTITION BY r.PULocationID, r.DOLocationID ORDER BY r.n) AS chain
+  FROM numbered r LEFT JOIN numbered p ON p.PULocationID = r.PULocationID AND p.DOLocationID = r.DOLocationID AND p.n = r.n - 1
+),
+chains AS (SELECT PULocationID, DOLocationID, chain, count(*) AS trips FROM chained GROUP BY ALL)
+SELECT PULocationID, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(trips // 2) AS BIGINT) AS shared_pairs
+FROM chains GROUP BY PULocationID
+"""

@@ -152,3 +152,15 @@ def peak_trips_in_progress(spark: SparkSession, landing: str, period: Period = D
 def trip_speed_by_hour(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Median speed by feed and pickup hour, with zero and absurd distances counted."""
     return demand.trip_speed_by_hour(kept_raw_rows(spark, landing, ("trip_distance",), period))
+
+
+def shareable_trips_by_zone(spark: SparkSession, landing: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Trips per pickup zone and how many pairs of them could have shared a cab."""
+    return demand.shareable_trips_by_zone(kept_raw_rows(spark, landing, period=period))
+
+
+def forecast_zone_demand(
+    spark: SparkSession, landing: str, first_day: str = "2023-05-01", period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Expected pickups per zone and hour of the last month, from the months before, beside the actual ones."""
+    return demand.forecast_zone_demand(kept_raw_rows(spark, landing, ("PULocationID",), period), first_day, period)
