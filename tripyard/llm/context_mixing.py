@@ -21,6 +21,7 @@ import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,12 +40,13 @@ SYMBOLS = 257
 STEP = np.float32(1 / 12)
 # The tables are cut into so many shares, each summed by a task of its own.
 SHARES = 32
-# Bytes before a text, so that its first contexts are empty.
-BEFORE = 4
-# Texts are worked on so many bytes at a time, which keeps the arrays in the processor's cache.
+# A word's last so many bytes are its context. What is coded starts behind as many bytes of what precedes it.
+BEFORE = 24
+# Texts are worked on so many bytes at a time, which keeps the arrays in the processor's cache. No result depends on it.
 CHUNK = 1 << 15
 RATE = np.float32(0.8)
-BLOCKS = (1024, 3072, 8192)
+# Decisions between changes of a text's weights: often at first, then ever more rarely.
+BLOCKS = (256, 256, 512, 1024, 2048, 4096, 8192)
 FREQUENT_TOKENS = 100_000
 # Tokens counted in a task before they are handed on.
 HELD_TOKENS = 300_000
@@ -79,28 +81,47 @@ _BACK = np.cumprod(np.full(CHUNK + (1 << 12), pow(0x01000193, -1, 1 << 32), np.u
 
 
 def _words_so_far(data: np.ndarray) -> np.ndarray:
-    """A hash of the bytes since the last one that is no letter, before each position."""
+    """A hash of the letters directly before each position, ``BEFORE`` of them at most."""
     sums = np.zeros(len(data) + 1, np.uint32)
     np.cumsum((data + np.uint32(1)) * _POWERS[: len(data)], dtype=np.uint32, out=sums[1:])
     letter = ((data >= 97) & (data <= 122)) | (data >= 128)
     start = np.zeros(len(data) + 1, np.int64)
     np.maximum.accumulate(np.where(letter, 0, np.arange(1, len(data) + 1)), out=start[1:])
+    np.maximum(start, np.arange(len(start)) - BEFORE, out=start)
     return ((sums - sums[start]) * _BACK[start])[:-1]
 
 
-def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+class Part(NamedTuple):
+    """A stretch of a text: the bytes before it, its own, and whether the text ends with it."""
+
+    before: bytes
+    body: bytes
+    last: bool
+
+    def symbols(self) -> int:
+        return len(self.body) + self.last
+
+
+def parts_of(text: bytes) -> list[Part]:
+    """A text in parts that fit into a chunk, each with the context that the one before leaves."""
+    limit = CHUNK - BEFORE - 1
+    return [
+        Part(text[max(at - BEFORE, 0) : at], text[at : at + limit], at + limit >= len(text))
+        for at in range(0, max(len(text), 1), limit)
+    ]
+
+
+def contexts(parts: list[Part]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte and text end: its context in each predictor's table, and the symbol itself.
 
-    ``texts`` hold about ``CHUNK`` bytes in all at most; see ``pieces``.
+    ``parts`` hold about ``CHUNK`` bytes in all at most; see ``pieces``.
     """
-    data = np.frombuffer(b"".join(b"\0" * BEFORE + t + b"\0" for t in texts), np.uint8).astype(np.uint32)
-    sizes = np.array([len(t) for t in texts])
-    ends = np.cumsum(sizes + BEFORE + 1)
-    coded = np.ones(len(data), bool)
-    for k in range(BEFORE):
-        coded[ends - sizes - 1 - BEFORE + k] = False
+    joined = b"".join(p.before.rjust(BEFORE, b"\0") + p.body + b"\0" * p.last for p in parts)
+    data = np.frombuffer(joined, np.uint8).astype(np.uint32)
+    sizes = np.array([(BEFORE, p.symbols()) for p in parts])
+    coded = np.repeat(np.tile([False, True], len(parts)), sizes.ravel())
     symbols = data.astype(np.int32)
-    symbols[ends - 1] = END
+    symbols[np.cumsum(sizes.sum(axis=1))[[p.last for p in parts]] - 1] = END
     one = np.zeros(len(data), np.uint32)
     one[1:] = data[:-1]
     two, three = one.copy(), one.copy()
@@ -114,25 +135,20 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return places, symbols[coded]
 
 
-def pieces(texts: list[bytes]) -> list[list[int]]:
-    """Numbers of neighbouring texts that fit into one chunk; a longer text stands alone."""
+def pieces(parts: list[Part]) -> list[list[int]]:
+    """Numbers of neighbouring parts that fit into one chunk."""
     groups: list[list[int]] = []
     size = CHUNK
-    for i, text in enumerate(texts):
-        if size + len(text) + BEFORE + 1 > CHUNK:
+    for i, part in enumerate(parts):
+        own = BEFORE + part.symbols()
+        if size + own > CHUNK:
             groups.append([])
             size = 0
         groups[-1].append(i)
-        size += len(text) + BEFORE + 1
+        size += own
     return groups
 
 
-def parts_of(text: bytes) -> list[bytes]:
-    """A text in parts of at most ``CHUNK`` bytes, each scored with the weights that the one before left."""
-    limit = CHUNK - BEFORE - 1
-    return [text[i : i + limit] for i in range(0, len(text), limit)] or [b""]
-
-
 def count_symbols(texts: list[bytes], counts: np.ndarray) -> None:
     """Add the texts to the tables ``counts[predictor, context * SYMBOLS + symbol]``."""
     parts = [part for text in texts for part in parts_of(text)]
@@ -160,7 +176,7 @@ def predictions(counts: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """Weights of one text, refined block by block.
+    """Weights of one text, refined block by block; a block may span several calls.
 
     There are two sets: the first for decisions that the word so far says
     nothing about, its sum with the second for the others.
@@ -169,13 +185,15 @@ class Mixer:
     def __init__(self):
         self.weights = np.zeros((2, PREDICTORS), np.float32)
         self.weights[0] = 1.4 / PREDICTORS
-        self.block = 0
+        self.errors = np.zeros((2, PREDICTORS), np.float32)
+        self.block = self.seen = 0
 
     def cost(self, inputs: np.ndarray, yes: np.ndarray) -> float:
         """Natural-log cost of decisions given the predictors' log-odds."""
         total, at = 0.0, 0
         while at < len(yes):
-            part = slice(at, at + BLOCKS[min(self.block, len(BLOCKS) - 1)])
+            size = BLOCKS[min(self.block, len(BLOCKS) - 1)]
+            part = slice(at, at + size - self.seen)
             x, side = inputs[:, part], 1 - 2 * yes[part].astype(np.float32)
             gate = (x[3] != 0).astype(np.float32)
             plain, known = self.weights @ x
@@ -187,9 +205,13 @@ class Mixer:
             wrong = odds / above
             wrong *= side
             total += float(np.log(above, out=above).sum(dtype=np.float64))
-            self.weights[0] -= RATE * (x @ wrong) / len(side)
-            self.weights[1] -= RATE * (x @ (wrong * gate)) / len(side)
-            at, self.block = at + len(side), self.block + 1
+            at, self.seen = at + len(side), self.seen + len(side)
+            self.errors[0] += x @ wrong
+            self.errors[1] += x @ (wrong * gate)
+            if self.seen == size:
+                self.weights -= RATE / size * self.errors
+                self.errors[:] = 0
+                self.block, self.seen = self.block + 1, 0
         return total
 
 
@@ -215,7 +237,7 @@ def text_costs(texts: list[bytes], tables: np.ndarray) -> list[float]:
             cells = context.take(byte, mode="clip")
             cells += node
             np.multiply(tables[k].take(cells, mode="clip"), STEP, out=inputs[k])
-        ends = stops[np.cumsum([len(parts[i]) + 1 for i in group]) - 1]
+        ends = stops[np.cumsum([parts[i].symbols() for i in group]) - 1]
         start = 0
         for i, end in zip(group, ends.tolist()):
             text = owner[i]
