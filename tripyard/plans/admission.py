@@ -19,7 +19,7 @@ from tripyard.feeds import FEEDS, GREEN, YELLOW, Feed
 from tripyard.operators.reconcile import order_columns, reconcile_feed
 from tripyard.plans.build import SOURCE_FILE, by_file
 from tripyard.session import run_folder
-from tripyard.sources.files import arrow_filesystem, list_parquet_files, scan_drifted
+from tripyard.sources.files import arrow_filesystem, landed_name, list_parquet_files, scan_drifted
 from tripyard.sources.tables import TableStore
 
 # Row groups that one task decodes, about.
@@ -131,10 +131,12 @@ def _mover(quarantine: str):
         for files in batches:
             for feed, path in zip(files["feed"], files["path"]):
                 filesystem, source = arrow_filesystem(path)
-                folder = f"{arrow_filesystem(quarantine)[1]}/{feed}"
+                folder, name = f"{arrow_filesystem(quarantine)[1]}/{feed}", source.rsplit("/", 1)[1]
+                if landed_name(source) != name:  # part files of two tables may have the same name
+                    folder = f"{folder}/{landed_name(source)}"
                 filesystem.create_dir(folder, recursive=True)
                 if filesystem.get_file_info(source).is_file:
-                    filesystem.move(source, f"{folder}/{source.rsplit('/', 1)[1]}")
+                    filesystem.move(source, f"{folder}/{name}")
             yield files[["path"]]
 
     return move
@@ -169,4 +171,4 @@ def admit_and_build(
             rows = order_columns(reconcile_feed(frames, feed), (*feed.layout, SOURCE_FILE))
             name = store.raw(feed.name)
             store.replace(rows, name, by_file(rows), store.location(name))
-    return checked.select("feed", F.regexp_extract("path", "[^/]*$", 0).alias("file_name"), "verdict", "row_count")
+    return checked.select("feed", F.regexp_extract("path", "([^/]*[.]parquet/)?[^/]*$", 0).alias("file_name"), "verdict", "row_count")

@@ -29,7 +29,7 @@ from tripyard.plans.build import (
     side_by_side,
     trusted_rows,
 )
-from tripyard.sources.files import list_parquet_files, path_exists
+from tripyard.sources.files import landed_name, list_parquet_files, path_exists
 from tripyard.sources.tables import Part, TableStore, Version, Written
 
 
@@ -49,7 +49,7 @@ def _write_feed(
     clean = trusted_rows(store.read_written(raw), feed, period)
     trusted = store.write(clean, store.trusted(feed.name), (SOURCE_FILE,))
     # An empty file has no rows to tell its name, and a file of several months names others.
-    return raw, trusted, {r.path.rsplit("/", 1)[1] for r in listed.collect()} | {part[0] for part in raw.parts}
+    return raw, trusted, {landed_name(r.path) for r in listed.collect()} | {part[0] for part in raw.parts}
 
 
 def _months(trips: DataFrame, feed: Feed) -> set[int]:

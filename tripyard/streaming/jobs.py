@@ -88,7 +88,9 @@ def stream_landing_status(spark: SparkSession, landing: str) -> DataFrame:
     """Keep the landing summary by feed and state current as copy-log rows arrive."""
     root = run_folder(spark, "stream")
     out = f"{root}/reports/landing_status"
+    # Spark streams a single file only where the path is a pattern, hence the braces.
+    log = f"{landing.rstrip('/')}/{{{TRANSFER_ATTEMPTS}}}"
     landing_stream.start_landing_status(
-        spark, landing, out, f"{root}/checkpoints/landing", TRANSFER_ATTEMPTS, available_now=True
+        spark, log, out, f"{root}/checkpoints/landing", available_now=True
     ).awaitTermination()
     return spark.read.parquet(out).orderBy("feed", "state")

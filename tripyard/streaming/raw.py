@@ -19,7 +19,7 @@ from tripyard.streaming import NEVER_TOO_OLD
 from tripyard.feeds import Feed
 from tripyard.operators.reconcile import reconcile_feed
 from tripyard.plans.incremental import read_batched_table
-from tripyard.sources.files import directly_in, empty_files, move_path, path_exists, scan_drifted
+from tripyard.sources.files import empty_files, move_path, path_exists, scan_drifted
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_COLUMN = "batch"
@@ -30,20 +30,20 @@ def arriving_files(
 ) -> DataFrame:
     """A stream of ``(path, length, modification_time)`` for files arriving directly in ``folder``.
 
-    As in ``list_parquet_files``, lookup is recursive (so partition discovery
-    cannot hide files) and only the folder's own files are kept.
+    The pattern is matched against the names in the folder, as in ``list_parquet_files``,
+    so a table that Spark wrote as a folder arrives with its part files. Lookup is
+    recursive, so that partition discovery cannot hide files. Braces make a plain name a
+    pattern too: Spark streams a single file only by one.
     """
-    files = (
+    return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", name_glob)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", NEVER_TOO_OLD)
-        .load(folder)
+        .load(f"{folder.rstrip('/')}/{{{name_glob}}}")
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
-    return directly_in(files, folder)
 
 
 class RawStream:
