@@ -44,6 +44,7 @@ def _rows(df):
 
 @pytest.mark.parametrize("job", [
     reports.amount_anomalies_by_month,
+    reports.amount_quantiles_by_month,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
