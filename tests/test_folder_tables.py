@@ -45,6 +45,7 @@ def _rows(df):
 @pytest.mark.parametrize("job", [
     reports.amount_anomalies_by_month,
     reports.amount_quantiles_by_month,
+    reports.fare_component_mismatches,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
