@@ -48,6 +48,7 @@ def _rows(df):
     reports.fare_component_mismatches,
     reports.approx_distinct_routes_by_month,
     reports.duration_quantiles_by_hour,
+    reports.daily_trip_counts,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
