@@ -49,6 +49,7 @@ def _rows(df):
     reports.approx_distinct_routes_by_month,
     reports.duration_quantiles_by_hour,
     reports.daily_trip_counts,
+    quality.duplicate_trip_rows,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
