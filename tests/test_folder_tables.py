@@ -50,6 +50,7 @@ def _rows(df):
     reports.duration_quantiles_by_hour,
     reports.daily_trip_counts,
     quality.duplicate_trip_rows,
+    reports.cleaning_funnel,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
