@@ -51,6 +51,7 @@ def _rows(df):
     reports.daily_trip_counts,
     quality.duplicate_trip_rows,
     reports.cleaning_funnel,
+    quality.file_row_reconciliation,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
