@@ -52,6 +52,7 @@ def _rows(df):
     quality.duplicate_trip_rows,
     reports.cleaning_funnel,
     quality.file_row_reconciliation,
+    reports.hourly_average_passengers,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
