@@ -53,6 +53,7 @@ def _rows(df):
     reports.cleaning_funnel,
     quality.file_row_reconciliation,
     reports.hourly_average_passengers,
+    reports.hourly_average_passengers_by_feed,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
