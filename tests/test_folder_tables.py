@@ -54,6 +54,7 @@ def _rows(df):
     quality.file_row_reconciliation,
     reports.hourly_average_passengers,
     reports.hourly_average_passengers_by_feed,
+    reports.forecast_zone_demand,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
