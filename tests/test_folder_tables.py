@@ -56,6 +56,7 @@ def _rows(df):
     reports.hourly_average_passengers_by_feed,
     reports.forecast_zone_demand,
     quality.late_trip_rows,
+    reports.monthly_average_amount_by_feed,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
