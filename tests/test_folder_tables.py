@@ -57,6 +57,7 @@ def _rows(df):
     reports.forecast_zone_demand,
     quality.late_trip_rows,
     reports.monthly_average_amount_by_feed,
+    reports.monthly_average_amount,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
