@@ -58,6 +58,7 @@ def _rows(df):
     quality.late_trip_rows,
     reports.monthly_average_amount_by_feed,
     reports.monthly_average_amount,
+    reports.monthly_trip_counts,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
