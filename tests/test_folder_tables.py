@@ -60,6 +60,7 @@ def _rows(df):
     reports.monthly_average_amount,
     reports.monthly_trip_counts,
     reports.peak_trips_in_progress,
+    quality.pickup_month_coverage,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
