@@ -61,6 +61,7 @@ def _rows(df):
     reports.monthly_trip_counts,
     reports.peak_trips_in_progress,
     quality.pickup_month_coverage,
+    quality.rejected_trips,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
