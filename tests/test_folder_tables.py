@@ -62,6 +62,7 @@ def _rows(df):
     reports.peak_trips_in_progress,
     quality.pickup_month_coverage,
     quality.rejected_trips,
+    reports.payment_mix_by_month,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
