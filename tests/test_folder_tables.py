@@ -63,6 +63,7 @@ def _rows(df):
     quality.pickup_month_coverage,
     quality.rejected_trips,
     reports.payment_mix_by_month,
+    quality.raw_column_profile,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
