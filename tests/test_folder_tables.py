@@ -64,6 +64,7 @@ def _rows(df):
     quality.rejected_trips,
     reports.payment_mix_by_month,
     quality.raw_column_profile,
+    reports.shareable_trips_by_zone,
 ])
 def test_job_reads_folders(spark, landed, job):
     found = job(spark, str(landed / "folders"))
