@@ -10,7 +10,7 @@ from tripyard.feeds import YELLOW
 from tripyard.operators import landing as ops
 from tripyard.operators.clean import clean
 from tripyard.operators.unify import unify
-from tripyard.plans.incremental import FactRefresh, LandingStatusTable, RawIncrement
+from tripyard.plans.incremental import RUN_PARTS, FactRefresh, LandingStatusTable, RawIncrement
 
 RAW = (
     "VendorID double, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
@@ -101,3 +101,16 @@ def test_batches_may_change_a_column_type(spark, scratch):
     rows = table.read()
     assert rows.schema["trip_distance"].dataType.simpleString() == "double"
     assert bag(rows.select("source_file", "trip_distance").collect()) == bag([("a", 3.0), ("b", 2.5)])
+
+
+def test_many_runs_do_not_make_many_status_files(spark, scratch):
+    log = spark.range(600).selectExpr(
+        "id AS attempt_id", "id % 300 AS run_id", "concat('https://files.example/', id) AS url", "200 AS http_status",
+        "1L AS bytes_written", "timestamp_ntz'2023-06-01' AS started_at", "timestamp_ntz'2023-06-02' AS finished_at",
+    )
+    table = LandingStatusTable(spark, scratch)
+    table.merge(log.where("run_id < 200"))
+    table.merge(log.where("run_id >= 100"))
+    assert bag(table.read().collect()) == bag(ops.file_status(log).select(*table.read().columns).collect())
+    written = [f for _, _, names in os.walk(scratch) for f in names if f.startswith("part-")]
+    assert len(written) <= 3 * RUN_PARTS

@@ -10,7 +10,7 @@ arrive in any order.
   source file and rewrites just the parts of the batch's files.
 - ``LandingStatusTable`` upserts per-file landing status as copy-log rows
   arrive, keeping the attempts seen so far so that copies count once; it
-  reads and rewrites only the runs a batch names.
+  reads and rewrites only the parts that hold a batch's runs.
 
 Parts are swapped with Spark's dynamic partition overwrite, which stages
 a batch's files and moves them into place when the write commits.
@@ -176,15 +176,19 @@ class FactRefresh:
         return self.spark.read.parquet(self.mart_path).select("month", "hour", "average_count").orderBy("month", "hour")
 
 
+# Parts that the landing status and its attempts are dealt to by run: their number bounds the files of a merge.
+RUN_PARTS = 32
+RUN_PART = "run_part"
 STATUS_COLUMNS = ("run_id", "file_url", "attempts", "last_attempt_id", "http_status", "bytes_written", "state")
 
 
 class LandingStatusTable:
     """Per-file landing status, kept current by merging copy-log batches.
 
-    Both the attempts seen so far and the status rows are partitioned by
-    run, and a batch only reads and rewrites the runs it names, so merging
-    costs what the batch's runs cost, whatever the size of the whole log.
+    The attempts seen so far and the status rows are dealt to a fixed number of
+    parts by run. A batch only reads and rewrites the parts of its runs, each as
+    one file, so merging never costs more than the log's size, however many
+    runs it names.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -193,31 +197,33 @@ class LandingStatusTable:
         self.seen_path = f"{self.root}/attempts_seen"
         self.status_path = f"{self.root}/file_status"
 
-    def _seen(self, runs: list[int]) -> DataFrame:
-        seen = self.spark.read.parquet(self.seen_path).withColumn("run_id", F.col("run_id").cast("bigint"))
-        return seen.where(F.col("run_id").isin(runs))
+    def _seen(self, parts: list[int]) -> DataFrame:
+        return self.spark.read.parquet(self.seen_path).where(F.col(RUN_PART).isin(parts))
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert the files of ``batch`` (copy-log rows, possibly repeated, any order).
 
         Attempts not seen before are appended to the seen attempts; the status
-        of every file of the batch's runs is then recomputed from them and
-        replaces those runs' earlier status rows.
+        of every file in the parts of the batch's runs is then recomputed from
+        them and replaces those parts' earlier status rows.
         """
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = _with_run_part(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            runs = sorted(r[0] for r in batch.select("run_id").distinct().collect())
-            if not runs:
+            parts = sorted(r[0] for r in batch.select(RUN_PART).distinct().collect())
+            if not parts:
                 return
             fresh = batch.dropDuplicates(["attempt_id"])
             if path_exists(self.seen_path):
-                fresh = fresh.join(self._seen(runs).select("attempt_id"), "attempt_id", "left_anti")
-            fresh.write.mode("append").partitionBy("run_id").parquet(self.seen_path)
+                fresh = fresh.join(self._seen(parts).select("attempt_id"), "attempt_id", "left_anti")
+            fresh.repartition(RUN_PART).write.mode("append").partitionBy(RUN_PART).parquet(self.seen_path)
         finally:
             batch.unpersist()
-        status = landing_ops.file_status(self._seen(runs)).select(*STATUS_COLUMNS)
-        _overwrite_parts(status, self.status_path, ("run_id",))
+        status = _with_run_part(landing_ops.file_status(self._seen(parts)).select(*STATUS_COLUMNS))
+        _overwrite_parts(status.repartition(RUN_PART), self.status_path, (RUN_PART,))
 
     def read(self) -> DataFrame:
-        status = self.spark.read.parquet(self.status_path).withColumn("run_id", F.col("run_id").cast("bigint"))
-        return status.select(*STATUS_COLUMNS)
+        return self.spark.read.parquet(self.status_path).select(*STATUS_COLUMNS)
+
+
+def _with_run_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(RUN_PART, F.pmod(F.xxhash64("run_id"), F.lit(RUN_PARTS)).cast("int"))
