@@ -311,3 +311,13 @@ def test_copy_summary(spark):
     )
     got = [tuple(r) for r in ops.copy_summary(statuses).collect()]
     assert got == [("fhv", "failed", 1, 0), ("yellow", "failed", 1, 0), ("yellow", "landed", 2, 15)]
+
+
+def test_copy_log_does_not_get_a_file_for_every_run(spark, scratch):
+    when = dt.datetime(2023, 6, 1)
+    # Nothing is published there: every copy fails and is logged.
+    requests = _requests(spark, [(n, when, ["yellow"], "2023-01", "2023-01", f"file://{scratch}/none") for n in range(40)])
+    log = os.path.join(scratch, "log")
+    landing.land(spark, requests, os.path.join(scratch, "landing"), TableStore(spark, f"{scratch}/tables"), 5, log)
+    assert landing.read_copy_log(spark, log).select("run_id").distinct().count() == 40
+    assert sum(f.startswith("part-") for _, _, names in os.walk(log) for f in names) < 10

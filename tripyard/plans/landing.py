@@ -247,13 +247,14 @@ def _record(
         status = status.unionByName(others)
     store.replace(status, "landing.file_status")
     attempts = written.withColumn("bytes_written", F.col("n_bytes")).select(*ATTEMPT_COLUMNS)
-    attempts.write.mode("append").partitionBy("run_id").parquet(log_path)
+    # Not partitioned by run: every task would write a file for each of its runs.
+    attempts.write.mode("append").parquet(log_path)
     return store.read("landing.file_status")
 
 
 def read_copy_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The copy log the copy runs appended to, in the landing log's columns."""
-    return spark.read.parquet(log_path).withColumn("run_id", F.col("run_id").cast("bigint")).select(*ATTEMPT_COLUMNS)
+    return spark.read.parquet(log_path).select(*ATTEMPT_COLUMNS)
 
 
 def land(
