@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tripyard.sources.tables import TableStore
+from tripyard.streaming.trips import register_sink_table
 
 
 @pytest.fixture()
@@ -44,6 +45,20 @@ def test_replacing_partitions_leaves_the_others(spark, store):
     assert left == {(7, "c"), (8, "a b%"), (3, None)} and reader.count() == 0
 
 
+def test_a_table_that_a_stream_wrote_takes_new_rows(spark, store, scratch):
+    _rows(spark, (1, "a"), (2, "b")).write.parquet(f"{scratch}/source")
+    stream = spark.readStream.schema("id long, file string").parquet(f"{scratch}/source").writeStream.partitionBy("file")
+    stream = stream.format("parquet").option("checkpointLocation", f"{scratch}/log").trigger(availableNow=True)
+    name = store.trusted("streamed")
+    stream.start(f"{scratch}/sink").awaitTermination()
+    register_sink_table(spark, name, f"{scratch}/sink")
+    store.show({name: store.write(_rows(spark, (3, "b")), name, ("file",))}, {name: [("b",)]})
+    assert _read(store, name) == [(1, "a"), (3, "b")]
+    register_sink_table(spark, name, f"{scratch}/sink")
+    store.replace(_rows(spark, (4, "a")), name, ("file",))
+    assert _read(store, name) == [(4, "a")]
+
+
 def test_new_columns_join_and_other_types_are_refused(spark, store):
     name = store.raw("columns")
     store.replace(_rows(spark, (1, "a")), name, ("file",))
