@@ -59,6 +59,14 @@ def test_a_table_that_a_stream_wrote_takes_new_rows(spark, store, scratch):
     assert _read(store, name) == [(4, "a")]
 
 
+def test_rows_are_not_sorted_to_split_them_into_parts(spark, store):
+    name = store.trusted("unsorted")
+    store.replace(_rows(spark, (1, "a"), (2, "b"), (3, "a")), name, ("file",))
+    assert _read(store, name) == [(1, "a"), (2, "b"), (3, "a")]
+    plan = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, concat('f', id) FROM range(9)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_new_columns_join_and_other_types_are_refused(spark, store):
     name = store.raw("columns")
     store.replace(_rows(spark, (1, "a")), name, ("file",))
