@@ -93,3 +93,10 @@ def test_partitioned_folder_is_refused(spark, scratch):
     spark.range(4).withColumn("month", F.lit(1)).write.partitionBy("month").parquet(f"{scratch}/yellow_trips.parquet")
     with pytest.raises(ValueError, match="has subfolders"):
         files.list_parquet_files(spark, scratch)
+
+
+def test_rows_are_named_after_their_folder_without_a_regular_expression(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/a+b c.parquet")
+    rows = files.scan_drifted(spark, files.list_parquet_files(spark, str(tmp_path)), name_files=True)[0]
+    assert {r.source_file for r in rows.collect()} == {"a+b c.parquet"}
+    assert "regexp" not in rows._jdf.queryExecution().toString()
