@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tripyard.llm import similar_sets
+from pyspark.sql import functions as F
 
 random.seed(6)
 
@@ -71,3 +72,13 @@ def test_trees_lose_no_pair_and_leave_out_most():
     pairs = set(zip(*(x.tolist() for x in similar_sets.candidate_pairs(*trees, 80))))
     want = {(i, j) for i, a in enumerate(base) for j, b in enumerate(near) if similar_sets.similar(a, b, 80)}
     assert want and want <= pairs and len(pairs) < len(base) * len(near) / 10
+
+
+def test_each_set_gets_one_answer_from_all_owners(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "OWNED_BYTES", 2000)
+    # Made up for the test: every text of the first task has a near copy in the second.
+    words = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda j: F.concat(F.lit("w"), F.col("id") % 20 * 1000 + j))
+    texts = spark.range(0, 40, 1, 2).select(F.expr("nullif(id, -1)").alias("key"), F.concat_ws(" ", words, F.col("id")).alias("content"))
+    rows = similar_sets._shared_counts(texts, 5).collect()
+    assert sorted(r.shared for r in rows if r.shared) == [96] * 40 and len(rows) == 80
+

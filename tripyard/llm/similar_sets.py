@@ -85,7 +85,10 @@ def set_id(hashes: np.ndarray) -> int:
 # 1. What documents share ------------------------------------------------------------------
 
 _SENT = "set long, n_shingles long, shared long, owner int, tokens binary, places binary, senders binary"
+_ANSWERED = "set long, n_shingles long, shared long, home long, sets binary, counts binary"
 _NOBODY = np.uint64(0)
+# Documents' own rows are dealt to so many groups for each owner of hashes.
+SPREAD = 64
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -114,7 +117,7 @@ def _messages(held: dict[int, np.ndarray], owners: int):
     several = np.diff(np.append(starts, len(token))) > 1
     own = np.bincount(place[np.repeat(several, np.diff(np.append(starts, len(token))))], minlength=len(held))
     for at in np.flatnonzero(own):
-        yield int(senders[at].astype(np.int64)), int(own[at]), int(at) % owners, None, None, None
+        yield int(senders[at].astype(np.int64)), int(own[at]), ~(int(at) % (SPREAD * owners)), None, None, None
     token, place = token[starts], np.where(several, len(held), place[starts])
     ends = np.searchsorted((token >> np.uint64(16)) * np.uint64(owners) >> np.uint64(32), np.arange(owners + 1))
     for owner in np.flatnonzero(np.diff(ends)):
@@ -137,7 +140,8 @@ def _send(owners: int, words: int, sent_hashes: int):
         return pa.RecordBatch.from_arrays([pa.nulls(len(found), key_type), *arrays], names=["key", *names])
 
     def run(batches):
-        known, held, size, dealt, key_type = _WordHashes(), {}, 0, 0, None
+        known, held, size, key_type = _WordHashes(), {}, 0, None
+        dealt = TaskContext.get().partitionId() * SPREAD
         for batch in slices(batches, "content"):
             key_type = batch.column(0).type
             sets, counts = [], []
@@ -149,7 +153,7 @@ def _send(owners: int, words: int, sent_hashes: int):
                     held[sets[-1]] = found
                     size += len(found)
             n = len(sets)
-            owner = pa.array(((np.arange(n) + dealt) % owners).astype(np.int32))
+            owner = pa.array((~((np.arange(n) + dealt) % (SPREAD * owners))).astype(np.int32))
             nothing = pa.nulls(n, pa.binary())
             own = [pa.array(sets, pa.int64()), pa.array(counts, pa.int64()), pa.nulls(n, pa.int64()), owner]
             yield pa.RecordBatch.from_arrays([batch.column(0), *own, *[nothing] * 3], names=["key", *names])
@@ -163,26 +167,48 @@ def _send(owners: int, words: int, sent_hashes: int):
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Of an owner's hashes, how many of each set's are in other sets too; other rows pass through."""
-    plain = table.filter(table["tokens"].is_null()).select(["key", "set", "n_shingles", "shared"])
-    sent = table.filter(table["tokens"].is_valid())
-    if not sent.num_rows:
-        return plain
-    token = np.concatenate([np.cumsum(_values(t), dtype=np.uint64) for t in sent["tokens"].to_pylist()])
-    pairs = zip(sent["senders"].to_pylist(), sent["places"].to_pylist())
-    sender = np.concatenate([np.frombuffer(s, np.uint64)[_values(p).astype(np.int64)] for s, p in pairs])
-    order = np.lexsort((sender, token))
-    token, sender = token[order], sender[order]
-    once = _distinct(token) | _distinct(sender)  # copies of a set in several tasks count once
-    token, sender = token[once], sender[once]
-    starts = np.flatnonzero(_distinct(token))
-    length = np.diff(np.append(starts, len(token)))
-    shared = np.repeat(length > 1, length) & (sender != _NOBODY)
-    sets, counts = np.unique(sender[shared], return_counts=True)
-    answers = [pa.nulls(len(sets), plain.schema.field("key").type), pa.array(sets.view(np.int64))]
-    answers += [pa.nulls(len(sets), pa.int64()), pa.array(counts.astype(np.int64))]
-    return pa.concat_tables([plain, pa.Table.from_arrays(answers, schema=plain.schema)])
+def _answer(homes: int):
+    """Of an owner's hashes, how many of each set's are in other sets too; other rows pass through.
+
+    The counts are packed, one row for each of ``homes`` groups of sets, where those of all owners meet.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        plain = table.filter(table["tokens"].is_null()).select(["key", "set", "n_shingles", "shared"])
+        for name, kind in (("home", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary())):
+            plain = plain.append_column(name, pa.nulls(plain.num_rows, kind))
+        sent = table.filter(table["tokens"].is_valid())
+        if not sent.num_rows:
+            return plain
+        token = np.concatenate([np.cumsum(_values(t), dtype=np.uint64) for t in sent["tokens"].to_pylist()])
+        pairs = zip(sent["senders"].to_pylist(), sent["places"].to_pylist())
+        sender = np.concatenate([np.frombuffer(s, np.uint64)[_values(p).astype(np.int64)] for s, p in pairs])
+        order = np.lexsort((sender, token))
+        token, sender = token[order], sender[order]
+        once = _distinct(token) | _distinct(sender)  # copies of a set in several tasks count once
+        token, sender = token[once], sender[once]
+        starts = np.flatnonzero(_distinct(token))
+        length = np.diff(np.append(starts, len(token)))
+        shared = np.repeat(length > 1, length) & (sender != _NOBODY)
+        sets, counts = np.unique(sender[shared], return_counts=True)
+        home = (sets % np.uint64(homes)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        found, starts = np.unique(home[order], return_index=True)
+        packed = [[v.tobytes() for v in np.split(x[order], starts[1:])][: len(found)] for x in (sets, counts.astype(np.int64))]
+        values = {"home": pa.array(found, pa.int64())} | {n: pa.array(v, pa.binary()) for n, v in zip(("sets", "counts"), packed)}
+        rows = [values.get(f.name, pa.nulls(len(found), f.type)) for f in plain.schema]
+        return pa.concat_tables([plain, pa.Table.from_arrays(rows, schema=plain.schema)])
+
+    return run
+
+
+def _total(table: pa.Table) -> pa.Table:
+    """The sums of all owners' counts, one row per set."""
+    sets, counts = (np.concatenate([np.frombuffer(v, np.int64) for v in table[c].to_pylist()]) for c in ("sets", "counts"))
+    order = np.argsort(sets)
+    sets, counts = sets[order], counts[order]
+    starts = np.flatnonzero(_distinct(sets))
+    return pa.table({"set": sets[starts], "shared": np.add.reduceat(counts, starts)})
 
 
 def _shared_counts(texts: DataFrame, words: int) -> DataFrame:
@@ -191,8 +217,11 @@ def _shared_counts(texts: DataFrame, words: int) -> DataFrame:
     owners = 1 + size // OWNED_BYTES
     key = StructType([texts.schema["key"]])
     sent = texts.mapInArrow(_send(owners, words, SENT_HASHES), StructType([*key, *StructType.fromDDL(_SENT)]))
-    answers = StructType([*key, *StructType.fromDDL("set long, n_shingles long, shared long")])
-    return checkpointed(sent.groupBy("owner").applyInArrow(_answer, answers))
+    answers = sent.groupBy("owner").applyInArrow(_answer(owners), StructType([*key, *StructType.fromDDL(_ANSWERED)]))
+    answers = checkpointed(answers)
+    totals = answers.where("home is not null").groupBy("home").applyInArrow(_total, "set long, shared long")
+    plain = answers.where("home is null").select("key", "set", "n_shingles", "shared")
+    return plain.unionByName(totals, allowMissingColumns=True)
 
 
 # 2. Neighbourhoods ------------------------------------------------------------------------
