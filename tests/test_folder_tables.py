@@ -1,6 +1,7 @@
 """Tables that Spark wrote as folders of part files give what single files of the same rows give."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,19 @@ def test_rows_are_named_after_their_folder_without_a_regular_expression(spark, t
     rows = files.scan_drifted(spark, files.list_parquet_files(spark, str(tmp_path)), name_files=True)[0]
     assert {r.source_file for r in rows.collect()} == {"a+b c.parquet"}
     assert "regexp" not in rows._jdf.queryExecution().toString()
+
+
+@pytest.fixture(scope="module")
+def store(spark, landed):
+    """The landed tables under a path that only Spark's readers can open."""
+    name = f"landed-{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", landed.as_uri())
+    return f"viewfs://{name}/in"
+
+
+@pytest.mark.parametrize("job", [
+    reports.amount_quantiles_by_month,
+])
+def test_job_reads_any_store(spark, landed, store, job):
+    found = job(spark, f"{store}/folders")
+    assert found.columns and _rows(found) == _rows(job(spark, str(landed / "files")))
