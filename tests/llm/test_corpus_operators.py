@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tripyard.llm import byte_pairs, context_mixing, decontaminate, exact_copies, main_text, quality, repeats, simhash
@@ -216,3 +218,19 @@ def test_empty_tables(docs):
     assert exact_copies.find_copies(none).count() == exact_copies.drop_copies(none).count() == 0
     assert simhash.near_groups(none).count() == repeats.without_repeats(none).count() == 0
     assert context_mixing.with_scores(none, F.lit(True)).count() == 0
+
+
+def test_repeated_windows_are_compared_in_little_memory():
+    # 1,000 anchors with two made-up segments each, which differ at their end: 136,000 windows.
+    rng = np.random.default_rng(3)
+    leads = [rng.integers(0, 256, 130, np.uint8).tobytes() for _ in range(1000)]
+    texts = [lead + bytes([end]) + rng.integers(0, 256, 36, np.uint8).tobytes() for lead in leads for end in range(2)]
+    places = np.array([(n, 0, n, 0) for n in range(len(texts))])
+    tracemalloc.start()
+    try:
+        segment, inside = repeats.repeated_windows(texts, np.zeros(len(texts), np.int64), places, 100)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(zip(segment.tolist(), inside.tolist())) == [(n, k) for n in range(1, 2000, 2) for k in range(31)]
+    assert peak < 60e6

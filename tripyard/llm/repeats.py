@@ -40,6 +40,8 @@ ANCHOR = 32
 BLOCK_BYTES = 12 << 20
 # An anchor that occurs more often has its windows spread over all buckets.
 FREQUENT = 2000
+# Windows that a bucket compares at once; those of one anchor are always compared together.
+COMPARED = 50_000
 # Texts are read in steps of so many windows; a window's anchor is told by the lower 24 bits.
 STEP = 1 << 18
 PLACE = np.uint64((1 << 24) - 1)
@@ -132,7 +134,7 @@ def repeated_windows(texts: list[bytes], before: np.ndarray, places: np.ndarray,
     data = np.frombuffer(b"".join(texts), np.uint8)
     starts = np.cumsum(sizes) - sizes
     whole = np.zeros((len(texts), sizes.max() + 8), np.uint8)
-    whole[np.repeat(np.arange(len(texts)), sizes), np.arange(len(data)) - np.repeat(starts, sizes)] = data
+    whole[:, :-8][np.arange(sizes.max()) < sizes[:, None]] = data
     whole[:, -8:] = np.stack([sizes, before], 1).astype(">u4").view(np.uint8).reshape(-1, 8)
     order, run = multikey_order(_words(whole))
     first = _first_of(run, order, places)
@@ -140,19 +142,19 @@ def repeated_windows(texts: list[bytes], before: np.ndarray, places: np.ndarray,
     copies = np.flatnonzero(~first)
     # Segments that are the first of their kind meet the others with the same anchor.
     own = np.flatnonzero(first)
-    leads = data[(starts + before)[own][:, None] + np.arange(ANCHOR)]
+    leads = np.lib.stride_tricks.sliding_window_view(data, ANCHOR)[(starts + before)[own]]
     lead_order, lead_run = multikey_order(_words(leads))
     several = np.bincount(lead_run)[lead_run] > 1
     groups, runs = own[lead_order[several]], lead_run[several]
     found = [(np.repeat(copies, counts[copies]), _inside(counts[copies]))]
     # Bounded steps that never cut through the segments of one anchor.
     cuts = np.flatnonzero(np.diff(runs, prepend=-1)) if len(runs) else np.zeros(0, np.int64)
-    step = np.cumsum(counts[groups])[cuts] // 200_000 if len(cuts) else cuts
+    step = np.cumsum(counts[groups])[cuts] // COMPARED if len(cuts) else cuts
+    strings = np.lib.stride_tricks.sliding_window_view(data, length)
     for a, b in _spans_of(step, cuts, len(groups)):
         part = groups[a:b]
         segment, inside = np.repeat(part, counts[part]), _inside(counts[part])
-        windows = data[(starts[segment] + inside)[:, None] + np.arange(length)]
-        own_order, own_run = multikey_order(_words(windows))
+        own_order, own_run = multikey_order(_words(strings[starts[segment] + inside]))
         where = places[segment].copy()
         where[:, -1] += inside
         again = ~_first_of(own_run, own_order, where)
