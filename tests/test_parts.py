@@ -90,3 +90,16 @@ def test_a_publisher_without_ranges_sends_the_whole_file(monkeypatch):
     found = published.look_up(url, 1)
     assert not found.ranges
     assert b"".join(published.read_range(url, found, 0, None, 1)) == body
+
+
+def test_small_parts_share_tasks(spark, scratch):
+    body = random.Random(6).randbytes(60_000)
+    open(f"{scratch}/file", "wb").write(body)
+    manifest = spark.createDataFrame([(f"{scratch}/file", "green/file")], "url string, landing_key string")
+    copy = PartLanding(spark, f"{scratch}/to", part_bytes=100)
+    _, copied = copy.copy_parts(manifest, which=F.expr("part % 2 = 0"))
+    # Every task that copied parts has written a file about them.
+    assert copied.count() == 300 and len(copied.inputFiles()) <= 3
+    (row,) = copy.land(manifest).collect()
+    assert (row.status, row.parts, row.parts_reused) == ("landed", 600, 300)
+    assert open(f"{scratch}/to/green/file", "rb").read() == body

@@ -21,7 +21,9 @@ from tripyard.sources.files import arrow_filesystem
 from tripyard.sources.published import CHUNK_BYTES, Published, look_up, read_range
 
 PART_BYTES = 15 * 1024 * 1024
+# A task copies about as many bytes whatever the part size, but no more than so many parts.
 PARTS_PER_TASK = 8
+SMALL_PARTS_PER_TASK = 256
 FILES_PER_TASK = 4
 # Folder below the landing root in which parts wait.
 WAITING = "_parts"
@@ -79,27 +81,39 @@ def _looker(part_bytes: int, timeout_s: float):
     return look
 
 
+def _lister(root: str, run: str, part_bytes: int):
+    """The parts of each file that runs before ``run`` copied; a folder is listed once, however many tasks copy the rest."""
+
+    def there(batches):
+        for files in batches:
+            rows = []
+            for key, version in zip(files["landing_key"], files["version"]):
+                found = _parts_in(*_waiting(root, key, version, part_bytes))
+                rows += {(key, number, size) for number, copies in found.items() for _, by, size in copies if by != run}
+            yield pd.DataFrame(rows, columns=["landing_key", "part", "size"])
+
+    return there
+
+
 def _copier(root: str, run: str, part_bytes: int, timeout_s: float):
     def copy(batches):
         for parts in batches:
-            rows, waiting = [], {}
+            rows, folders = [], set()
             for p in parts.itertuples(index=False):
                 filesystem, folder = _waiting(root, p.landing_key, p.version, part_bytes)
-                if folder not in waiting:
+                if folder not in folders:
                     filesystem.create_dir(folder, recursive=True)
-                    waiting[folder] = _parts_in(filesystem, folder)
+                    folders.add(folder)
                 start, stop = (p.part * part_bytes, min((p.part + 1) * part_bytes, p.n_bytes)) if p.ranges else (0, None)
-                # Only a file that can be read in ranges has a version that tells its parts belong to it.
-                kept = [r for _, r, size in waiting[folder].get(p.part, ()) if p.ranges and size == stop - start]
                 error = None
-                if not kept:
+                if not p.reused:
                     published = Published(p.version, None if pd.isna(p.n_bytes) else int(p.n_bytes), bool(p.ranges))
                     try:
                         chunks = read_range(p.url, published, start, stop, timeout_s)
                         _write(filesystem, f"{folder}/{p.part}-{run}", chunks)
                     except Exception as failure:  # The other parts are copied all the same.
                         error = f"{type(failure).__name__}: {failure}"
-                rows.append((p.landing_key, p.part, bool(kept) and run not in kept, error))
+                rows.append((p.landing_key, p.part, bool(p.reused), error))
             yield pd.DataFrame(rows, columns=["landing_key", "part", "reused", "error"])
 
     return copy
@@ -181,9 +195,20 @@ class PartLanding:
         )
         n_parts = files.agg(F.coalesce(F.sum("parts"), F.lit(0))).first()[0]
         parts = files.where("parts > 0").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        copied = (
+        # Only a file that can be read in ranges has a version that tells its parts belong to it.
+        there = files.where("ranges AND parts > 0").select("landing_key", "version").mapInPandas(
+            _lister(self.root, run, self.part_bytes), "landing_key string, part long, size long"
+        )
+        size = F.least(F.lit(self.part_bytes), F.col("n_bytes") - F.col("part") * self.part_bytes).cast("long")
+        parts = (
             (parts if which is None else parts.where(which))
-            .repartition(1 + n_parts // PARTS_PER_TASK)
+            .withColumn("size", size)
+            .join(there.withColumn("reused", F.lit(True)), ["landing_key", "part", "size"], "left")
+            .withColumn("reused", F.col("reused").isNotNull())
+        )
+        per_task = max(PARTS_PER_TASK, min(SMALL_PARTS_PER_TASK, PARTS_PER_TASK * PART_BYTES // self.part_bytes))
+        copied = (
+            parts.repartition(1 + n_parts // per_task)
             .mapInPandas(
                 _copier(self.root, run, self.part_bytes, self.timeout_s), "landing_key string, part long, reused boolean, error string"
             )
